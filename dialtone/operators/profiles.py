@@ -41,14 +41,19 @@ def bucket_profile(events: DataFrame, bucket: str, value: Column | None, domain:
 
 
 class ProfileSpec:
-    """One profile: bucket column, summed value (None counts rows), domain, name prefix, statistics."""
+    """One profile: bucket column, summed value (None counts rows; a string is a SQL expression), domain, name prefix, statistics."""
 
-    def __init__(self, bucket: str, value: Column | None, domain: Sequence[int], prefix: str,
+    def __init__(self, bucket: str, value: Column | str | None, domain: Sequence[int], prefix: str,
                  stats: Sequence[str] = DEFAULT_STATS):
         self.bucket, self.value, self.domain, self.prefix, self.stats = bucket, value, list(domain), prefix, tuple(stats)
 
     def cells(self) -> list[Column]:
-        v = F.lit(1) if self.value is None else self.value
+        if self.value is None:
+            v = F.lit(1)
+        elif isinstance(self.value, str):
+            v = F.expr(self.value)
+        else:
+            v = self.value
         return [F.coalesce(F.sum(F.when(F.col(self.bucket) == F.lit(b), v)), F.lit(0)).cast("double")
                 .alias(f"{self.prefix}_{b}") for b in self.domain]
 
