@@ -2,60 +2,68 @@
 
 A profile has one column per bucket (day, hour, week, ...).  Its summary
 statistics are taken over all cells, empty ones included, with population
-variance and an exact median.  The mean is computed in one projection and
-reused by the variance in the next, so the cell list is not repeated
-inside itself.
+variance and an exact median.  The expressions are generated as SQL text
+and applied in two projections (means first, then the statistics that
+use them), so a wide profile costs two plan steps however many cells it
+has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 SUPPORTED = ("mean", "max", "min", "median", "std", "var", "sum")
 
 
-def _sum(cols: Sequence[Column]) -> Column:
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
-def cell_statistics(df: DataFrame, cells: Sequence[str], prefix: str,
-                    stats: Sequence[str] = ("mean", "max", "std", "var")) -> DataFrame:
-    """Append ``<prefix>_<stat>`` columns computed across ``cells``.
+def stat_sql(cells: Sequence[str], stat: str, mean_col: str) -> str:
+    """SQL for one statistic across ``cells``; ``mean_col`` names their precomputed mean."""
+    n = len(cells)
+    qs = [_q(c) for c in cells]
+    if stat == "mean":
+        return _q(mean_col)
+    if stat == "sum":
+        return "(" + " + ".join(qs) + ")"
+    if stat == "max":
+        return f"greatest({', '.join(qs)})" if n > 1 else qs[0]
+    if stat == "min":
+        return f"least({', '.join(qs)})" if n > 1 else qs[0]
+    if stat == "median":
+        lo, hi = (n + 1) // 2, n // 2 + 1
+        arr = f"array_sort(array({', '.join(qs)}))"
+        return f"(element_at({arr}, {lo}) + element_at({arr}, {hi})) / 2.0"
+    if stat in ("var", "std"):
+        m = _q(mean_col)
+        var = "(" + " + ".join(f"({c} - {m}) * ({c} - {m})" for c in qs) + f") / {float(n)}"
+        return var if stat == "var" else f"sqrt({var})"
+    raise ValueError(f"unsupported statistic {stat!r}")
+
+
+def profile_statistics(df: DataFrame, groups: Sequence[tuple[Sequence[str], str, Sequence[str]]]) -> DataFrame:
+    """Append ``<prefix>_<stat>`` for each ``(cells, prefix, stats)`` group.
 
     Rows whose cells are NULL (a user absent from the scope) get NULL
     statistics.
     """
-    unknown = set(stats) - set(SUPPORTED)
-    if unknown:
-        raise ValueError(f"unsupported statistics: {sorted(unknown)}")
-    n = float(len(cells))
-    cols = [F.col(c) for c in cells]
-    mean_name = f"__{prefix}_mean"
-    out = df.withColumn(mean_name, _sum(cols) / F.lit(n))
-    exprs = []
-    for s in stats:
-        name = f"{prefix}_{s}"
-        if s == "mean":
-            e = F.col(mean_name)
-        elif s == "sum":
-            e = _sum(cols)
-        elif s == "max":
-            e = F.greatest(*cols) if len(cols) > 1 else cols[0]
-        elif s == "min":
-            e = F.least(*cols) if len(cols) > 1 else cols[0]
-        elif s == "median":
-            arr = F.array_sort(F.array(*cols))
-            k = len(cols)
-            lo, hi = (k + 1) // 2, k // 2 + 1
-            e = (F.element_at(arr, lo) + F.element_at(arr, hi)) / F.lit(2.0)
-        else:
-            sq = _sum([(c - F.col(mean_name)) * (c - F.col(mean_name)) for c in cols]) / F.lit(n)
-            e = F.sqrt(sq) if s == "std" else sq
-        exprs.append(e.cast("double").alias(name))
-    return out.select("*", *exprs).drop(mean_name)
+    for _, _, stats in groups:
+        unknown = set(stats) - set(SUPPORTED)
+        if unknown:
+            raise ValueError(f"unsupported statistics: {sorted(unknown)}")
+    means = [f"({' + '.join(_q(c) for c in cells)}) / {float(len(cells))} AS {_q('__mean_' + prefix)}"
+             for cells, prefix, _ in groups]
+    with_means = df.selectExpr("*", *means)
+    stats = [f"CAST({stat_sql(cells, s, '__mean_' + prefix)} AS DOUBLE) AS {_q(prefix + '_' + s)}"
+             for cells, prefix, st in groups for s in st]
+    keep = [_q(c) for c in df.columns]
+    return with_means.selectExpr(*keep, *stats)
+
+
+def cell_statistics(df: DataFrame, cells: Sequence[str], prefix: str,
+                    stats: Sequence[str] = ("mean", "max", "std", "var")) -> DataFrame:
+    """Append ``<prefix>_<stat>`` columns computed across ``cells``."""
+    return profile_statistics(df, [(cells, prefix, stats)])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.rowstats import cell_statistics
+from dialtone.functions.rowstats import profile_statistics
 
 DAYS = list(range(1, 46))
 HOURS = list(range(24))
@@ -23,7 +23,7 @@ WEEKDAYS = list(range(1, 8))
 DEFAULT_STATS = ("mean", "max", "std", "var")
 
 
-def bucket_profile(events: DataFrame, bucket: str, value: Column | None, domain: Sequence[int], prefix: str,
+def bucket_profile(events: DataFrame, bucket: str, value: Column | str | None, domain: Sequence[int], prefix: str,
                    stats: Sequence[str] = DEFAULT_STATS, key: str = "uid") -> DataFrame:
     """One ``<prefix>_<b>`` cell per bucket ``b`` plus ``<prefix>_<stat>`` columns.
 
@@ -31,13 +31,7 @@ def bucket_profile(events: DataFrame, bucket: str, value: Column | None, domain:
     row in ``events`` is present, including users whose rows all fall
     outside the domain.
     """
-    v = F.lit(1) if value is None else value
-    cells = [
-        F.coalesce(F.sum(F.when(F.col(bucket) == F.lit(b), v)), F.lit(0)).cast("double").alias(f"{prefix}_{b}")
-        for b in domain
-    ]
-    wide = events.groupBy(key).agg(*cells)
-    return cell_statistics(wide, [f"{prefix}_{b}" for b in domain], prefix, stats)
+    return multi_profile(events, [ProfileSpec(bucket, value, domain, prefix, stats)], key)
 
 
 class ProfileSpec:
@@ -48,14 +42,13 @@ class ProfileSpec:
         self.bucket, self.value, self.domain, self.prefix, self.stats = bucket, value, list(domain), prefix, tuple(stats)
 
     def cells(self) -> list[Column]:
-        if self.value is None:
-            v = F.lit(1)
-        elif isinstance(self.value, str):
-            v = F.expr(self.value)
-        else:
+        if isinstance(self.value, Column):
             v = self.value
-        return [F.coalesce(F.sum(F.when(F.col(self.bucket) == F.lit(b), v)), F.lit(0)).cast("double")
-                .alias(f"{self.prefix}_{b}") for b in self.domain]
+            return [F.coalesce(F.sum(F.when(F.col(self.bucket) == F.lit(b), v)), F.lit(0)).cast("double")
+                    .alias(f"{self.prefix}_{b}") for b in self.domain]
+        v = "1" if self.value is None else f"({self.value})"
+        return [F.expr(f"CAST(coalesce(sum(CASE WHEN `{self.bucket}` = {b} THEN {v} END), 0) AS DOUBLE)"
+                       f" AS `{self.prefix}_{b}`") for b in self.domain]
 
     def cell_names(self) -> list[str]:
         return [f"{self.prefix}_{b}" for b in self.domain]
@@ -68,8 +61,7 @@ def multi_profile(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "u
     """Several profiles over the same rows from a single aggregation pass."""
     cells = [c for s in specs for c in s.cells()]
     out = events.groupBy(key).agg(*cells)
-    for s in specs:
-        out = cell_statistics(out, s.cell_names(), s.prefix, s.stats)
+    out = profile_statistics(out, [(s.cell_names(), s.prefix, s.stats) for s in specs])
     return out.select(key, *[c for s in specs for c in s.columns()])
 
 

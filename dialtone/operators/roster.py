@@ -32,7 +32,7 @@ def melt_features(wide: DataFrame, id_cols: Sequence[str] = ("uid",), feature_co
     """Turn a wide feature table into ``(id..., feature, value)`` rows, NULLs kept."""
     ids = list(id_cols)
     feats = list(feature_cols) if feature_cols is not None else [c for c in wide.columns if c not in ids]
-    casted = wide.select(*ids, *[F.col(c).cast(value_type).alias(c) for c in feats])
+    casted = wide.selectExpr(*[f"`{c}`" for c in ids], *[f"CAST(`{c}` AS {value_type}) AS `{c}`" for c in feats])
     return casted.unpivot(ids, feats, "feature", "value")
 
 

@@ -109,9 +109,9 @@ def _daily_specs():
     specs = []
     for scope in (WEB, APP):
         specs.append((scope, ProfileSpec("date", None, DAYS, f"{P}{scope}_num_at_day")))
-        specs.append((scope, ProfileSpec("date", _measure("visit_dura"), DAYS, f"{P}{scope}_time_at_day")))
-        specs.append((scope, ProfileSpec("date", _measure("down_flow"), DAYS, f"{P}{scope}_flow_at_day")))
-    specs.append((None, ProfileSpec("date", _measure("up_flow"), DAYS, f"{P}2_up_flow_at_day")))
+        specs.append((scope, ProfileSpec("date", "coalesce(visit_dura, 0)", DAYS, f"{P}{scope}_time_at_day")))
+        specs.append((scope, ProfileSpec("date", "coalesce(down_flow, 0)", DAYS, f"{P}{scope}_flow_at_day")))
+    specs.append((None, ProfileSpec("date", "coalesce(up_flow, 0)", DAYS, f"{P}2_up_flow_at_day")))
     return specs
 
 
