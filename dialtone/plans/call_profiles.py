@@ -22,7 +22,7 @@ DAILY_COUNT = ProfileSpec("day", None, DAYS, P + "num_at_day")
 HOURLY_COUNT = ProfileSpec("hour", None, HOURS, P + "num_at_hour")
 WEEKLY_COUNT = ProfileSpec("week", None, WEEKS, P + "num_at_week", ("median", "max", "std", "var"))
 WEEKDAY_COUNT = ProfileSpec("weekday", None, WEEKDAYS, P + "num_at_weekday")
-DAILY_MINUTES = ProfileSpec("day", "duration / 60.0", DAYS, P + "time_at_day")
+DAILY_MINUTES = ProfileSpec("day", "CAST(duration AS DOUBLE) / 60", DAYS, P + "time_at_day")
 DAILY_LONG_NUMBER = ProfileSpec("day", "CASE WHEN len = 12 THEN 1 ELSE 0 END", DAYS, P + "opp_len_12_at_day")
 DAILY_CONTACTS = ProfileSpec("day", "v", DAYS, P + "different_people_num_at_day")
 DAILY_ACTIVE_HOURS = ProfileSpec("day", "v", DAYS, P + "hour_num_at_day")

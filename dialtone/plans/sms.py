@@ -58,14 +58,14 @@ class SmsAggregates:
     def per_user(self) -> DataFrame:
         c = self.cube
         days = c.groupBy("uid", "day").agg(
-            F.sum("n_in").alias("d_in"), F.sum("n_len").alias("d_len"),
+            F.sum("n_out").alias("d_out"), F.sum("n_in").alias("d_in"), F.sum("n_len").alias("d_len"),
             F.sum("n_len_out").alias("d_len_out"), F.sum("n_len_in").alias("d_len_in"))
         per_days = days.groupBy("uid").agg(
             F.count(F.lit(1)).alias("day_num"),
             F.count(F.when(F.col("d_in") > 0, 1)).alias("in_day_num"),
-            F.max(F.when(F.col("d_len") > 0, F.col("d_len"))).alias("max_num_one_day"),
-            F.max(F.when(F.col("d_len_out") > 0, F.col("d_len_out"))).alias("out_max_num_one_day"),
-            F.max(F.when(F.col("d_len_in") > 0, F.col("d_len_in"))).alias("in_max_num_one_day"))
+            F.max("d_len").alias("max_num_one_day"),
+            F.max(F.when(F.col("d_out") > 0, F.col("d_len_out"))).alias("out_max_num_one_day"),
+            F.max(F.when(F.col("d_in") > 0, F.col("d_len_in"))).alias("in_max_num_one_day"))
         def nz(col):
             return F.when(F.sum(col) > 0, F.sum(col))
 
@@ -174,8 +174,8 @@ def contact_features(a: SmsAggregates) -> DataFrame:
 
 def peak_counts(a: SmsAggregates) -> DataFrame:
     per_time = (a.ev.groupBy("uid", "t").agg(F.count("len").alias("n"))
-                  .groupBy("uid").agg(F.max(F.when(F.col("n") > 0, F.col("n"))).alias("max_time")))
-    heads = a.head_pairs.where(F.col("n_len") > 0).groupBy("uid").agg(
+                  .groupBy("uid").agg(F.max("n").alias("max_time")))
+    heads = a.head_pairs.groupBy("uid").agg(
         F.max("n_len").alias("max_head"), F.min("n_len").alias("min_head"))
     u = a.per_user.select("uid", "max_num_one_day", "out_max_num_one_day", "in_max_num_one_day", "max_num_one_hour")
     j = u.join(per_time, "uid", "left").join(heads, "uid", "left")
