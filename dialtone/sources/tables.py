@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
@@ -34,3 +35,19 @@ def write_feature_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataF
 def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
     """Delimited text; a globally sorted ``df`` keeps its order across part files."""
     df.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
+
+
+def read_delimited_in_file_order(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read headerless delimited text back as rows sorted in file order.
+
+    Part files of a globally sorted write are named in order, and each
+    file split is read by one task in offset order, so (file name, split
+    start, position within the task) reproduces the written order without
+    funnelling the rows through a single task.
+    """
+    raw = spark.read.schema(schema).option("sep", sep).csv(path)
+    cols = raw.columns
+    tagged = raw.select("*", F.col("_metadata.file_name").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    return tagged.orderBy("_file", "_start", "_pos").select(*cols)
