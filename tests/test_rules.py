@@ -198,3 +198,16 @@ def test_older_ratios_use_the_other_epsilon(spark, tiny_dir):
     assert got["u3"]["user_call_out_num_ratio"] == 0.0
     assert got["u1"]["user_call_out_in_ratio"] == pytest.approx(3 / 1.1)
     assert math.isfinite(got["u2"]["user_call_mean_time"])
+
+
+def test_streaming_ingest_matches_batch_ingest(spark, tiny_dir, tmp_path):
+    from dialtone.sources import ingest
+    from dialtone.sources.readers import TableSource
+    from dialtone.streaming.ingest import ingest_stream
+
+    query = ingest_stream(spark, "call_log", f"{tiny_dir}/call_log.parquet", str(tmp_path / "valid"),
+                          str(tmp_path / "bad"), str(tmp_path / "checkpoint"))
+    query.awaitTermination(120)
+    streamed = spark.read.parquet(str(tmp_path / "valid"))
+    batch, _ = ingest.validate_call_log(TableSource(spark, tiny_dir).calls())
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
