@@ -10,7 +10,7 @@ ordinary shuffle join in which no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10000
@@ -21,7 +21,10 @@ def lookup_join(facts: DataFrame, dictionary: DataFrame, key: str, fact_rows: st
     """Left-join ``dictionary`` (one row per key) onto ``facts`` by ``key``.
 
     ``fact_rows`` is the dictionary column counting fact rows per key; it
-    decides which keys are hot.  ``total`` may pass its precomputed sum.
+    decides which keys are hot.  ``total`` may pass its sum, or any upper
+    bound of it (such as the number of raw rows with a non-null key): a
+    key is hot when it holds at least ``total / max_hot_keys`` fact rows,
+    so there are never more than ``max_hot_keys`` hot keys.
     """
     if total is None:
         total = dictionary.select(F.sum(fact_rows)).scalar()
@@ -33,6 +36,15 @@ def lookup_join(facts: DataFrame, dictionary: DataFrame, key: str, fact_rows: st
     return via_broadcast.unionByName(rest)
 
 
+def row_totals(events: DataFrame, *conditions: Column) -> list[Column]:
+    """Scalar subqueries: how many event rows satisfy each condition (share denominators).
+
+    They are taken from the rows themselves, a scan with a one-row partial
+    aggregate per task, so a denominator never recomputes a dictionary.
+    """
+    return [events.select(F.sum(F.when(c, 1).otherwise(0)).cast("double")).scalar() for c in conditions]
+
+
 def key_totals(dictionary: DataFrame, *cols: str):
     """Column sums of a dictionary (share denominators) from one scalar subquery."""
     packed = dictionary.select(F.struct(*[F.sum(c).cast("double").alias(c) for c in cols])).scalar()

@@ -1,9 +1,11 @@
 """Dense per-user time profiles (pivots) with summary statistics.
 
 A profile has a fixed bucket domain (days 1..45, hours 0..23, ...).
-Cells are built by conditional aggregation in one ``groupBy``, so the
-pivot costs a single shuffle with map-side partial aggregation and no
-second pivot pass.  Users present in the input get 0 in empty cells;
+Events are first reduced to one row per (user, bucket) with map-side
+partial aggregation, so the per-event work is a handful of sums however
+many cells the profiles have.  The cells are then conditional sums over
+those few rows per user, one ``groupBy`` for all profiles together, with
+no separate pivot pass.  Users present in the input get 0 in empty cells;
 users absent from it get NULL after the roster join.
 """
 
@@ -41,13 +43,17 @@ class ProfileSpec:
                  stats: Sequence[str] = DEFAULT_STATS):
         self.bucket, self.value, self.domain, self.prefix, self.stats = bucket, value, list(domain), prefix, tuple(stats)
 
-    def cells(self) -> list[Column]:
+    def value_aggregate(self) -> Column:
+        """The per-(user, bucket) aggregate feeding the cells: a row count or a sum of the value."""
+        if self.value is None:
+            return F.count(F.lit(1))
         if isinstance(self.value, Column):
-            v = self.value
-            return [F.coalesce(F.sum(F.when(F.col(self.bucket) == F.lit(b), v)), F.lit(0)).cast("double")
-                    .alias(f"{self.prefix}_{b}") for b in self.domain]
-        v = "1" if self.value is None else f"({self.value})"
-        return [F.expr(f"CAST(coalesce(sum(CASE WHEN `{self.bucket}` = {b} THEN {v} END), 0) AS DOUBLE)"
+            return F.sum(self.value)
+        return F.expr(f"sum({self.value})")
+
+    def cells(self, value_col: str) -> list[Column]:
+        """One cell per bucket: the per-(user, bucket) value of that bucket, 0 when absent."""
+        return [F.expr(f"CAST(coalesce(sum(CASE WHEN `{self.bucket}` = {b} THEN `{value_col}` END), 0) AS DOUBLE)"
                        f" AS `{self.prefix}_{b}`") for b in self.domain]
 
     def cell_names(self) -> list[str]:
@@ -59,8 +65,11 @@ class ProfileSpec:
 
 def multi_profile(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "uid") -> DataFrame:
     """Several profiles over the same rows from a single aggregation pass."""
-    cells = [c for s in specs for c in s.cells()]
-    out = events.groupBy(key).agg(*cells)
+    buckets = sorted({s.bucket for s in specs})
+    per_bucket = events.groupBy(key, *buckets).agg(
+        *[s.value_aggregate().alias(f"_v{i}") for i, s in enumerate(specs)])
+    cells = [c for i, s in enumerate(specs) for c in s.cells(f"_v{i}")]
+    out = per_bucket.groupBy(key).agg(*cells)
     out = profile_statistics(out, [(s.cell_names(), s.prefix, s.stats) for s in specs])
     return out.select(key, *[c for s in specs for c in s.columns()])
 

@@ -29,11 +29,18 @@ def fill_missing(df: DataFrame, value: float = 0, exclude: Sequence[str] = ("uid
 
 def melt_features(wide: DataFrame, id_cols: Sequence[str] = ("uid",), feature_cols: Sequence[str] | None = None,
                   value_type: str = "double") -> DataFrame:
-    """Turn a wide feature table into ``(id..., feature, value)`` rows, NULLs kept."""
+    """Turn a wide feature table into ``(id..., feature, value)`` rows, NULLs kept.
+
+    The values of a row become one array that is exploded with positions,
+    and each position looks up its feature name: a single generator over
+    a narrow projection, which stays fast for hundreds of columns.
+    """
     ids = list(id_cols)
     feats = list(feature_cols) if feature_cols is not None else [c for c in wide.columns if c not in ids]
-    casted = wide.selectExpr(*[f"`{c}`" for c in ids], *[f"CAST(`{c}` AS {value_type}) AS `{c}`" for c in feats])
-    return casted.unpivot(ids, feats, "feature", "value")
+    names = F.array(*[F.lit(c) for c in feats])
+    values = F.array(*[F.col(f"`{c}`").cast(value_type) for c in feats])
+    exploded = wide.select(*ids, F.posexplode(values).alias("_pos", "value"))
+    return exploded.select(*ids, F.element_at(names, F.col("_pos") + 1).alias("feature"), "value")
 
 
 def widen_features(long: DataFrame, feature_names: Sequence[str], key: str = "uid") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import null_safe_total, ratio_a
 from dialtone.operators.events import MINUTES, call_events
-from dialtone.operators.popularity import key_totals, lookup_join
+from dialtone.operators.popularity import lookup_join, row_totals
 from dialtone.operators.roster import attach_features
 
 P = "user_call_"
@@ -30,8 +30,8 @@ def raw_count_popularity(ev: DataFrame, key: str, name: str) -> DataFrame:
     """``<name>``, ``out_<name>``, ``in_<name>``: sums of global key counts over distinct keys per scope."""
     pairs = _key_pairs(ev, key)
     dic = pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users"))
-    (t_users,) = key_totals(dic, "users")
-    e = lookup_join(pairs, dic, key, "users", total=t_users)
+    (t_rows,) = row_totals(ev, F.col(key).isNotNull())
+    e = lookup_join(pairs, dic, key, "users", total=t_rows)
     return e.groupBy("uid").agg(
         F.sum("cnt").cast("bigint").alias(P + name),
         F.sum(F.when(F.col("n_out") > 0, F.col("cnt"))).cast("bigint").alias(P + "out_" + name),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events
 from dialtone.operators.gaps import active_day_gaps
-from dialtone.operators.popularity import key_totals, lookup_join
+from dialtone.operators.popularity import lookup_join, row_totals
 from dialtone.operators.profiles import DAYS, HOURS, WEEKDAYS, WEEKS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
 
@@ -44,7 +44,7 @@ def daily_popularity_profile(ev: DataFrame) -> DataFrame:
     per = ev.groupBy("uid", "day", "opp").agg(F.count(F.lit(1)).alias("n"))
     dic = (per.where(F.col("opp").isNotNull()).groupBy("opp")
               .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("rows")))
-    (t_rows,) = key_totals(dic, "rows")
+    (t_rows,) = row_totals(ev, F.col("opp").isNotNull())
     enriched = lookup_join(per, dic, "opp", "rows", total=t_rows)
     per_day = enriched.groupBy("uid", "day").agg(
         F.coalesce(F.sum(F.col("n") * F.col("cnt")), F.lit(0)).alias("v"))

@@ -18,7 +18,7 @@ from dialtone.functions.ratios import ratio_b
 from dialtone.operators.distribution import histogram, histogram_stats
 from dialtone.operators.events import call_events
 from dialtone.operators.gaps import inter_event_gaps
-from dialtone.operators.popularity import key_totals, lookup_join
+from dialtone.operators.popularity import lookup_join, row_totals
 from dialtone.operators.roster import attach_features
 
 P = "user_call_"
@@ -160,8 +160,10 @@ def contact_diversity(agg: CallAggregates) -> DataFrame:
 def popularity_features(agg: CallAggregates) -> DataFrame:
     """Global counterparty and prefix popularity summed over each user's calls."""
     dic = agg.opp_dictionary
-    t_all, t_out, t_in, t_users = key_totals(dic, "cnt", "cnt_out", "cnt_in", "users")
-    enriched = lookup_join(agg.pairs, dic, "opp", "users", total=t_users)
+    has_opp, io = F.col("opp").isNotNull(), F.col("io")
+    t_all, t_out, t_in, t_head = row_totals(agg.ev, has_opp, has_opp & (io == OUT), has_opp & (io == IN),
+                                            F.col("head").isNotNull())
+    enriched = lookup_join(agg.pairs, dic, "opp", "users", total=t_all)
     opp = enriched.groupBy("uid").agg(
         F.sum(F.col("n") * F.col("cnt") / t_all).alias("hot_all"),
         F.sum(F.col("n") * F.col("cnt_out") / t_out).alias("hot_out"),
@@ -171,8 +173,7 @@ def popularity_features(agg: CallAggregates) -> DataFrame:
         F.max(F.when(F.col("days_in") > 0, F.col("days_in"))).alias("days_in"),
     )
     hdic = agg.head_dictionary
-    t_head, t_head_users = key_totals(hdic, "cnt", "users")
-    henr = lookup_join(agg.head_pairs, hdic, "head", "users", total=t_head_users)
+    henr = lookup_join(agg.head_pairs, hdic, "head", "users", total=t_head)
     head = henr.groupBy("uid").agg(
         F.sum(F.col("n") * F.col("cnt") / t_head).alias("h_all"),
         F.sum(F.col("n_out") * F.col("cnt") / t_head).alias("h_out"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.timecode import packed_day
 from dialtone.operators.events import decode_call_times, decode_sms_times
-from dialtone.operators.popularity import key_totals
+from dialtone.operators.popularity import row_totals
 
 
 def counterparty_popularity(calls: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def counterparty_popularity(calls: DataFrame) -> DataFrame:
     users = (c.select("call_opp_num", "uid").distinct()
               .groupBy("call_opp_num").agg(F.count(F.lit(1)).alias("users")))
     d = per_key.join(users, "call_opp_num")
-    (total,) = key_totals(d, "calls")
+    (total,) = row_totals(c, F.col("call_opp_num").isNotNull())
     return d.select(
         "call_opp_num",
         F.col("calls").cast("bigint").alias("calls"),

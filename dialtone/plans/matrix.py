@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,12 @@ def build_feature_tables(spark: SparkSession, src: TableSource, with_profiles: b
     }
     if with_profiles:
         tables["call_profile_features"] = call_profile_features(src.calls(), roster)
-    return {name: write_feature_table(df, table_path(spark, name)) for name, df in tables.items()}
+    # The channel tables are independent jobs; submitting them together lets the scheduler fill the
+    # cluster with one channel's tasks while another waits on a shuffle.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = pool.map(lambda item: (item[0], write_feature_table(item[1], table_path(spark, item[0]))),
+                           tables.items())
+        return dict(written)
 
 
 def user_feature_matrix(roster: DataFrame, tables: list[DataFrame]) -> DataFrame:

@@ -123,6 +123,15 @@ def fit_all(estimator, data: DataFrame):
     return estimator.fit(data)
 
 
+def fit_concurrently(estimators: Sequence, data: DataFrame) -> list:
+    """Fit several estimators on the same data from a thread pool; returns the models in order."""
+    data = data.persist()
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        fitted = list(pool.map(lambda e: e.fit(data), estimators))
+    data.unpersist()
+    return fitted
+
+
 def score_with(model, data: DataFrame) -> DataFrame:
     return probability_of_one(model.transform(data)).select("uid", "proba")
 

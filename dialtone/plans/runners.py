@@ -324,8 +324,8 @@ def model_comparison_job(spark, base_dir):
 
 
 def _fit_blend_and_score(spark, train_data, cohort_data):
-    w = models.weighted_boosted_trees().fit(train_data)
-    d = models.boosted_trees().fit(train_data)
+    """Fit both boosters (concurrently; each fit is a distributed job) and blend their scores."""
+    w, d = models.fit_concurrently([models.weighted_boosted_trees(), models.boosted_trees()], train_data)
     return evaluation.weighted_blend(models.score_with(w, cohort_data), models.score_with(d, cohort_data))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.ratios import null_safe_total, ratio_a, ratio_b
 from dialtone.operators.events import sms_events
 from dialtone.operators.gaps import inter_event_gaps
-from dialtone.operators.popularity import key_totals, lookup_join
+from dialtone.operators.popularity import lookup_join, row_totals
 from dialtone.operators.profiles import DAYS, HOURS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
 
@@ -101,8 +101,8 @@ class SmsAggregates:
     def share_enriched(self, pairs: DataFrame, key: str) -> DataFrame:
         """Pairs with ``share`` = the key's rows over all rows with a non-null key, and raw ``cnt``."""
         dic = pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users"))
-        t_cnt, t_users = key_totals(dic, "cnt", "users")
-        e = lookup_join(pairs, dic, key, "users", total=t_users)
+        (t_cnt,) = row_totals(self.ev, F.col(key).isNotNull())
+        e = lookup_join(pairs, dic, key, "users", total=t_cnt)
         return e.withColumn("share", F.col("cnt") / t_cnt)
 
 

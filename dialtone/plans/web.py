@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import ratio_b
-from dialtone.operators.popularity import key_totals, lookup_join
+from dialtone.operators.popularity import lookup_join, row_totals
 from dialtone.operators.profiles import DAYS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
 
@@ -97,7 +97,8 @@ def name_hot_values(web: DataFrame, per_name: DataFrame) -> DataFrame:
     dic = per_name.groupBy("wa_name").agg(*[e for s, v in SCOPES.items() for e in (
         F.sum(F.when(F.col("wa_type") == v, F.col("n"))).alias(f"{s}_cnt"),)],
         F.count(F.lit(1)).alias("pairs"))
-    t_app, t_web, t_pairs = key_totals(dic, "app_cnt", "web_cnt", "pairs")
+    named, t = F.col("wa_name").isNotNull(), F.col("wa_type")
+    t_app, t_web, t_pairs = row_totals(web, named & (t == APP), named & (t == WEB), named)
     rows = web.where(F.col("wa_name").isNotNull()).groupBy("uid", "wa_name").agg(F.count(F.lit(1)).alias("rows"))
     e = lookup_join(rows, dic, "wa_name", "pairs", total=t_pairs)
     return e.groupBy("uid").agg(
