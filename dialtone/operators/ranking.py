@@ -36,6 +36,26 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return ranked.select(*df.columns, (F.col("_offset") + local + 1).cast("bigint").alias(name))
 
 
+def total_before(df: DataFrame, order: str, measure: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``measure`` over all rows that come strictly before each row by ``order``.
+
+    ``order`` must be unique per row.  The rows are range-partitioned and
+    sorted (sampling keeps the partitions even), materialized once; each
+    partition's total becomes an offset (a window over one row per
+    partition) and a running sum inside the partition does the rest.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(order).checkpoint(eager=True)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"))
+    totals = tagged.groupBy("_pid").agg(F.sum(measure).alias("_part"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_part").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tagged.select("*", F.coalesce(F.sum(measure).over(inside), F.lit(0)).alias("_inside"))
+    return (ranked.join(F.broadcast(offsets), "_pid")
+                  .select(*df.columns, (F.col("_offset") + F.col("_inside")).alias(name)))
+
+
 def hash_bucket(*parts: Column | str, buckets_bits: int = 16) -> Column:
     """Reproducible bucket from an md5 of the parts."""
     h = F.md5(F.concat_ws(":", *[F.col(p).cast("string") if isinstance(p, str) else p.cast("string") for p in parts]))

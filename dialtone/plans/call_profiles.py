@@ -29,6 +29,21 @@ DAILY_ACTIVE_HOURS = ProfileSpec("day", "v", DAYS, P + "hour_num_at_day")
 DAILY_POPULARITY = ProfileSpec("day", "v", DAYS, P + "opp_num_hot_value_at_day")
 
 
+OUT_DAILY = ProfileSpec("day", None, DAYS, "user_call_0_num_at_day")
+IN_DAILY = ProfileSpec("day", None, DAYS, "user_call_1_num_at_day")
+
+
+def direction_daily_profiles(calls: DataFrame, roster: DataFrame) -> DataFrame:
+    """Calls per day by direction (0 outgoing, 1 incoming), one row per roster user.
+
+    A direction's columns are NULL for a user without calls in it.
+    """
+    ev = call_events(calls)
+    out = multi_profile(ev.where(F.col("io") == 0), [OUT_DAILY])
+    inc = multi_profile(ev.where(F.col("io") == 1), [IN_DAILY])
+    return attach_features(roster.select("uid"), [out, inc])
+
+
 def count_profiles(ev: DataFrame, specs) -> DataFrame:
     return multi_profile(ev, specs)
 

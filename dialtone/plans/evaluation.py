@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtone.operators.ranking import BUCKETS, global_rank, hash_bucket, shuffle_key
+from dialtone.operators.ranking import global_rank, hash_bucket, shuffle_key, total_before
 
 BLEND_WEIGHTS = (0.55, 0.45)
 BLEND_THRESHOLD = 0.5
@@ -65,23 +65,18 @@ def confusion(scored: DataFrame, pred: str = "pred") -> DataFrame:
 def roc_auc(scores: DataFrame, col: str = "proba") -> DataFrame:
     """One row: exact ROC AUC (ties count one half), positives, negatives.
 
-    Scores are reduced to one row per distinct value; the count of
-    negatives below each value combines per-bucket offsets (a window over
-    at most 65536 bucket rows) with a running count inside each bucket.
+    Scores are reduced to one row per distinct value with its positives
+    and negatives; each positive then scores the negatives strictly below
+    its value plus half the negatives tied with it.  The count of
+    negatives below comes from a global running total over the distinct
+    scores, computed by range partitions rather than one window.
     """
     per_score = scores.groupBy(col).agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg"))
-    b = F.least(F.greatest(F.floor(F.col(col) * BUCKETS), F.lit(0)), F.lit(BUCKETS - 1)).cast("int")
-    per_score = per_score.withColumn("_b", b)
-    per_bucket = per_score.groupBy("_b").agg(F.sum("neg").alias("neg_b"))
-    offsets = per_bucket.select("_b", F.coalesce(F.sum("neg_b").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("neg_before_b"))
-    inside = Window.partitionBy("_b").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.select("*", F.coalesce(F.sum("neg").over(inside), F.lit(0)).alias("neg_before_in"))
-    j = ranked.join(offsets, "_b")
-    agg = j.agg(
-        F.sum(F.col("pos") * (F.col("neg_before_b") + F.col("neg_before_in") + F.col("neg") * 0.5)).alias("_num"),
+    below = total_before(per_score, col, "neg", "neg_below")
+    agg = below.agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_num"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

@@ -104,6 +104,18 @@ def call_features_older_recipe(spark, base_dir):
     return call_older.older_call_features(src.calls(), _roster(src))
 
 
+def call_features_older_extended(spark, base_dir):
+    """The older call recipe with its extra features: direction ratios, type and length splits (46 columns)."""
+    src = _src(spark, base_dir)
+    return call_older.older_call_features(src.calls(), _roster(src), extended=True)
+
+
+def call_direction_daily_profiles(spark, base_dir):
+    """Outgoing and incoming calls per day 1..45 per subscriber, summarized, as feature rows."""
+    src = _src(spark, base_dir)
+    return melt_features(call_profiles.direction_daily_profiles(src.calls(), _roster(src)))
+
+
 def counterparty_popularity(spark, base_dir):
     return contacts.counterparty_popularity(_src(spark, base_dir).calls())
 
@@ -147,6 +159,12 @@ def sms_features_job(spark, base_dir):
     return melt_features(wide)
 
 
+def sms_features_older_extended(spark, base_dir):
+    """The older SMS recipe with its extra features: distinct lengths, active days and hours, messages per day."""
+    src = _src(spark, base_dir)
+    return sms.older_sms_features(src.sms(), _roster(src), extended=True)
+
+
 def sms_time_decode(spark, base_dir):
     return contacts.sms_time_decode(_src(spark, base_dir).sms())
 

@@ -93,3 +93,29 @@ def test_folds_are_balanced_and_reproducible(spark, mid_dir):
     a = {r["uid"]: r["fold"] for r in folds.collect()}
     b = {r["uid"]: r["fold"] for r in again.collect()}
     assert a == b
+
+
+def test_older_extended_recipes_extend_the_base_ones(spark, odd_dir):
+    base = runners.call_features_older_recipe(spark, odd_dir)
+    ext = runners.call_features_older_extended(spark, odd_dir)
+    assert len(base.columns) == 29 and len(ext.columns) == 47
+    assert ext.columns[:29] == base.columns
+    assert frame_differences(ext.select(*base.columns).toPandas(), base.toPandas()) == []
+    ratios = runners.call_direction_ratios_older(spark, odd_dir)
+    shared = [c for c in ratios.columns if c in ext.columns]
+    assert len(shared) >= 6
+    assert frame_differences(ext.select(*shared).toPandas(), ratios.select(*shared).toPandas()) == []
+    sms_base = runners.sms_features_older_recipe(spark, odd_dir)
+    sms_ext = runners.sms_features_older_extended(spark, odd_dir)
+    assert len(sms_base.columns) == 22 and sms_ext.columns[:22] == sms_base.columns
+    assert frame_differences(sms_ext.select(*sms_base.columns).toPandas(), sms_base.toPandas()) == []
+
+
+def test_older_call_recipe_agrees_with_the_current_counts(spark, odd_dir):
+    older = runners.call_features_older_recipe(spark, odd_dir).select(
+        "uid", "user_call_num", "user_call_out_num", "user_call_opp_len_11", "user_call_different_people_num")
+    current = runners.call_activity_counts(spark, odd_dir).join(
+        runners.call_contact_diversity(spark, odd_dir), "uid").select(
+        "uid", "user_call_num", "user_call_out_num", "user_call_opp_len_11",
+        F.col("user_call_different_opp_num").alias("user_call_different_people_num"))
+    assert frame_differences(older.toPandas(), current.toPandas()) == []
