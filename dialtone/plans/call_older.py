@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import null_safe_total, ratio_a
 from dialtone.operators.events import MINUTES, call_events
-from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.popularity import lookup_join
 from dialtone.operators.roster import attach_features
+from dialtone.session import materialize
 
 P = "user_call_"
 OUT, IN = 0, 1
@@ -28,9 +29,9 @@ def _key_pairs(ev: DataFrame, key: str) -> DataFrame:
 
 def raw_count_popularity(ev: DataFrame, key: str, name: str) -> DataFrame:
     """``<name>``, ``out_<name>``, ``in_<name>``: sums of global key counts over distinct keys per scope."""
-    pairs = _key_pairs(ev, key)
-    dic = pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users"))
-    (t_rows,) = row_totals(ev, F.col(key).isNotNull())
+    pairs = materialize(_key_pairs(ev, key))
+    dic = materialize(pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users")))
+    t_rows = pairs.select(F.sum("n").cast("double")).scalar()
     e = lookup_join(pairs, dic, key, "users", total=t_rows)
     return e.groupBy("uid").agg(
         F.sum("cnt").cast("bigint").alias(P + name),

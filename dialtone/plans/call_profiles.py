@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events
 from dialtone.operators.gaps import active_day_gaps
-from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.popularity import lookup_join
 from dialtone.operators.profiles import DAYS, HOURS, WEEKDAYS, WEEKS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
+from dialtone.session import materialize
 
 P = "user_call_2_"
 GAP_PREFIX = "user_call_"
@@ -56,10 +57,10 @@ def daily_distinct_profile(ev: DataFrame, col: str, spec: ProfileSpec) -> DataFr
 
 def daily_popularity_profile(ev: DataFrame) -> DataFrame:
     """Per day, the sum over the user's calls of the counterparty's global call count."""
-    per = ev.groupBy("uid", "day", "opp").agg(F.count(F.lit(1)).alias("n"))
-    dic = (per.where(F.col("opp").isNotNull()).groupBy("opp")
-              .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("rows")))
-    (t_rows,) = row_totals(ev, F.col("opp").isNotNull())
+    per = materialize(ev.groupBy("uid", "day", "opp").agg(F.count(F.lit(1)).alias("n")))
+    dic = materialize(per.where(F.col("opp").isNotNull()).groupBy("opp")
+                      .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("rows")))
+    t_rows = dic.select(F.sum("cnt").cast("double")).scalar()
     enriched = lookup_join(per, dic, "opp", "rows", total=t_rows)
     per_day = enriched.groupBy("uid", "day").agg(
         F.coalesce(F.sum(F.col("n") * F.col("cnt")), F.lit(0)).alias("v"))

@@ -18,7 +18,8 @@ from dialtone.functions.ratios import ratio_b
 from dialtone.operators.distribution import histogram, histogram_stats
 from dialtone.operators.events import call_events
 from dialtone.operators.gaps import inter_event_gaps
-from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.popularity import lookup_join
+from dialtone.session import materialize
 from dialtone.operators.roster import attach_features
 
 P = "user_call_"
@@ -38,7 +39,8 @@ class CallAggregates:
     @cached_property
     def per_user(self) -> DataFrame:
         io, ln, d = F.col("io"), F.col("len"), F.col("duration")
-        return self.ev.groupBy("uid").agg(
+        has_opp = F.col("opp").isNotNull()
+        return materialize(self.ev.groupBy("uid").agg(
             F.count(F.lit(1)).alias("num"),
             F.sum(_when(io == OUT)).alias("out_num"),
             F.sum(_when(io == IN)).alias("in_num"),
@@ -57,7 +59,11 @@ class CallAggregates:
             F.sum(_when(io == OUT, d)).alias("out_total_time"),
             F.sum(_when(io == IN, d)).alias("in_total_time"),
             F.max(d).alias("max_time"),
-        )
+            F.count("opp").alias("opp_rows"),
+            F.count(F.when(has_opp & (io == OUT), 1)).alias("opp_rows_out"),
+            F.count(F.when(has_opp & (io == IN), 1)).alias("opp_rows_in"),
+            F.count("head").alias("head_rows"),
+        ))
 
     @cached_property
     def per_day(self) -> DataFrame:
@@ -73,20 +79,20 @@ class CallAggregates:
     def pairs(self) -> DataFrame:
         """``(uid, opp)`` with calls in each direction; null numbers dropped."""
         io = F.col("io")
-        return (self.ev.where(F.col("opp").isNotNull())
-                .groupBy("uid", "opp").agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.sum(_when(io == OUT)).alias("n_out"),
-                    F.sum(_when(io == IN)).alias("n_in")))
+        return materialize(self.ev.where(F.col("opp").isNotNull())
+                           .groupBy("uid", "opp").agg(
+                               F.count(F.lit(1)).alias("n"),
+                               F.sum(_when(io == OUT)).alias("n_out"),
+                               F.sum(_when(io == IN)).alias("n_in")))
 
     @cached_property
     def head_pairs(self) -> DataFrame:
         io = F.col("io")
-        return (self.ev.where(F.col("head").isNotNull())
-                .groupBy("uid", "head").agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.sum(_when(io == OUT)).alias("n_out"),
-                    F.sum(_when(io == IN)).alias("n_in")))
+        return materialize(self.ev.where(F.col("head").isNotNull())
+                           .groupBy("uid", "head").agg(
+                               F.count(F.lit(1)).alias("n"),
+                               F.sum(_when(io == OUT)).alias("n_out"),
+                               F.sum(_when(io == IN)).alias("n_in")))
 
     @cached_property
     def opp_dictionary(self) -> DataFrame:
@@ -106,12 +112,16 @@ class CallAggregates:
             F.count("n_in").alias("days_in"),
         )
         users = self.pairs.groupBy("opp").agg(F.count(F.lit(1)).alias("users"))
-        return per_key.join(users, "opp")
+        return materialize(per_key.join(users, "opp"))
 
     @cached_property
     def head_dictionary(self) -> DataFrame:
         d = self.head_pairs.groupBy("head").agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users"))
-        return d
+        return materialize(d)
+
+    def totals(self, *cols: str) -> list:
+        """Scalar subqueries summing per-user columns over all users (share denominators)."""
+        return [self.per_user.select(F.sum(c).cast("double")).scalar() for c in cols]
 
 
 def activity_counts(agg: CallAggregates) -> DataFrame:
@@ -160,9 +170,7 @@ def contact_diversity(agg: CallAggregates) -> DataFrame:
 def popularity_features(agg: CallAggregates) -> DataFrame:
     """Global counterparty and prefix popularity summed over each user's calls."""
     dic = agg.opp_dictionary
-    has_opp, io = F.col("opp").isNotNull(), F.col("io")
-    t_all, t_out, t_in, t_head = row_totals(agg.ev, has_opp, has_opp & (io == OUT), has_opp & (io == IN),
-                                            F.col("head").isNotNull())
+    t_all, t_out, t_in, t_head = agg.totals("opp_rows", "opp_rows_out", "opp_rows_in", "head_rows")
     enriched = lookup_join(agg.pairs, dic, "opp", "users", total=t_all)
     opp = enriched.groupBy("uid").agg(
         F.sum(F.col("n") * F.col("cnt") / t_all).alias("hot_all"),

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from dialtone.functions.ratios import null_safe_total, ratio_a, ratio_b
 from dialtone.operators.events import sms_events
 from dialtone.operators.gaps import inter_event_gaps
-from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.popularity import lookup_join
 from dialtone.operators.profiles import DAYS, HOURS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
+from dialtone.session import materialize
 
 P = "user_sms_"
 OUT, IN = 0, 1
@@ -40,7 +41,7 @@ class SmsAggregates:
         """Per (user, day, hour): message counts by direction, length and prefix."""
         io, ln, hd = F.col("io"), F.col("len"), F.col("head")
         has_len = ln.isNotNull()
-        return self.ev.groupBy("uid", "day", "hour").agg(
+        return materialize(self.ev.groupBy("uid", "day", "hour").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.when(io == OUT, 1).otherwise(0)).alias("n_out"),
             F.sum(F.when(io == IN, 1).otherwise(0)).alias("n_in"),
@@ -52,7 +53,9 @@ class SmsAggregates:
             F.sum(F.when(ln == 13, 1).otherwise(0)).alias("len13"),
             F.sum(F.when(ln == 9, 1).otherwise(0)).alias("len9"),
             F.sum(F.when(ln.isNull() | ~ln.isin(11, 13, 9), 1).otherwise(0)).alias("len_other"),
-        )
+            F.count("opp").alias("opp_rows"),
+            F.count("head").alias("head_rows"),
+        ))
 
     @cached_property
     def per_user(self) -> DataFrame:
@@ -80,7 +83,7 @@ class SmsAggregates:
 
     def pairs(self, key: str) -> DataFrame:
         io = F.col("io")
-        return (self.ev.where(F.col(key).isNotNull()).groupBy("uid", key).agg(
+        return materialize(self.ev.where(F.col(key).isNotNull()).groupBy("uid", key).agg(
             F.count(F.lit(1)).alias("n"),
             F.count("len").alias("n_len"),
             F.sum(F.when(io == OUT, 1)).alias("n_out"),
@@ -100,8 +103,9 @@ class SmsAggregates:
 
     def share_enriched(self, pairs: DataFrame, key: str) -> DataFrame:
         """Pairs with ``share`` = the key's rows over all rows with a non-null key, and raw ``cnt``."""
-        dic = pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users"))
-        (t_cnt,) = row_totals(self.ev, F.col(key).isNotNull())
+        dic = materialize(pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users")))
+        rows_col = {"opp": "opp_rows", "head": "head_rows", "len": "n_len"}[key]
+        t_cnt = self.cube.select(F.sum(rows_col).cast("double")).scalar()
         e = lookup_join(pairs, dic, key, "users", total=t_cnt)
         return e.withColumn("share", F.col("cnt") / t_cnt)
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import ratio_b
-from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.popularity import lookup_join
 from dialtone.operators.profiles import DAYS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
+from dialtone.session import materialize
 
 P = "user_visit_"
 WEB, APP = 0, 1
@@ -47,10 +48,10 @@ def usage_features(web: DataFrame) -> DataFrame:
     typed_u = typed.groupBy("uid").agg(*[e for s, v in SCOPES.items() for e in (
         F.max(F.when(F.col("wa_type") == v, F.col("days"))).alias(f"{s}_day_num"),
         F.max(F.when(F.col("wa_type") == v, F.col("names"))).alias(f"{s}_cate_num"))])
-    per_name = (web.where(t.isin(WEB, APP) & F.col("wa_name").isNotNull())
-                   .groupBy("uid", "wa_type", "wa_name").agg(
-                       F.sum(_measure("visit_cnt")).alias("c"), F.sum(_measure("visit_dura")).alias("d"),
-                       F.sum(_measure("down_flow")).alias("f"), F.count(F.lit(1)).alias("n")))
+    per_name = materialize(web.where(t.isin(WEB, APP) & F.col("wa_name").isNotNull())
+                           .groupBy("uid", "wa_type", "wa_name").agg(
+                               F.sum(_measure("visit_cnt")).alias("c"), F.sum(_measure("visit_dura")).alias("d"),
+                               F.sum(_measure("down_flow")).alias("f"), F.count(F.lit(1)).alias("n")))
     peaks = per_name.groupBy("uid").agg(*[e for s, v in SCOPES.items() for e in (
         F.max(F.when(F.col("wa_type") == v, F.col("c"))).alias(f"{s}_max_cnt"),
         F.max(F.when(F.col("wa_type") == v, F.col("d"))).alias(f"{s}_max_time"),
@@ -94,11 +95,12 @@ def name_hot_values(web: DataFrame, per_name: DataFrame) -> DataFrame:
     when the name never occurs as an app (web) row; the type of the row
     itself does not matter.
     """
-    dic = per_name.groupBy("wa_name").agg(*[e for s, v in SCOPES.items() for e in (
+    dic = materialize(per_name.groupBy("wa_name").agg(*[e for s, v in SCOPES.items() for e in (
         F.sum(F.when(F.col("wa_type") == v, F.col("n"))).alias(f"{s}_cnt"),)],
-        F.count(F.lit(1)).alias("pairs"))
-    named, t = F.col("wa_name").isNotNull(), F.col("wa_type")
-    t_app, t_web, t_pairs = row_totals(web, named & (t == APP), named & (t == WEB), named)
+        F.count(F.lit(1)).alias("pairs")))
+    # Denominators: named rows per type; their sum bounds the pair count that decides hot names.
+    t_app, t_web, t_pairs = [per_name.select(F.sum(e).cast("double")).scalar() for e in (
+        F.when(F.col("wa_type") == APP, F.col("n")), F.when(F.col("wa_type") == WEB, F.col("n")), F.col("n"))]
     rows = web.where(F.col("wa_name").isNotNull()).groupBy("uid", "wa_name").agg(F.count(F.lit(1)).alias("rows"))
     e = lookup_join(rows, dic, "wa_name", "pairs", total=t_pairs)
     return e.groupBy("uid").agg(

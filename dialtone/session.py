@@ -73,3 +73,16 @@ def table_path(spark: SparkSession, name: str) -> str:
     """Folder under the shared storage where the job writes table ``name``."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{TABLES_SUBDIR}/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it with its lineage cut.
+
+    Feature recipes use this for intermediate aggregates that several
+    blocks read (per-user counts, user-counterparty pairs, popularity
+    dictionaries): every block then reads the small stored aggregate
+    instead of re-deriving it from the raw log, and a lost executor never
+    recomputes anything upstream of it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
