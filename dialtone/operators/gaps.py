@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.operators.distribution import histogram_stats
+from dialtone.session import materialize
 
 
 def gap_histogram(events: DataFrame, key: str = "uid", day: str = "day", sec: str = "sec") -> tuple[DataFrame, DataFrame]:
     """Return ``(hist, counts)``: gap histogram per user and events per user."""
-    times = events.groupBy(key, day, sec).agg(F.count(F.lit(1)).alias("c"))
+    # The distinct times feed three branches (pairs within a day, day edges, event counts), so they
+    # are stored once rather than re-derived from the log by each.
+    times = materialize(events.groupBy(key, day, sec).agg(F.count(F.lit(1)).alias("c")))
     in_day = Window.partitionBy(key, day).orderBy(sec)
     times = times.withColumn("prev", F.lag(sec).over(in_day))
     edges = times.groupBy(key, day).agg(F.max(sec).alias("last"))

@@ -46,3 +46,18 @@ def melt_features(wide: DataFrame, id_cols: Sequence[str] = ("uid",), feature_co
 def widen_features(long: DataFrame, feature_names: Sequence[str], key: str = "uid") -> DataFrame:
     """Pivot ``(key, feature, value)`` rows back to one column per feature."""
     return long.groupBy(key).pivot("feature", list(feature_names)).agg(F.first("value"))
+
+
+def split_cohorts(features: DataFrame, roster: DataFrame, key: str = "uid",
+                  cohorts: Sequence[str] = ("train", "test_a", "test_b")) -> dict[str, DataFrame]:
+    """Feature rows of each cohort, chosen by the roster's ``split`` column (a join, not row positions)."""
+    tagged = features.join(roster.select(key, "split"), key, "inner")
+    return {c: tagged.where(F.col("split") == c).drop("split") for c in cohorts}
+
+
+def union_logs(*logs: DataFrame) -> DataFrame:
+    """UNION ALL of several exports of one log (for example the training and test periods)."""
+    out = logs[0]
+    for log in logs[1:]:
+        out = out.unionByName(log)
+    return out

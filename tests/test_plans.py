@@ -33,3 +33,18 @@ def test_direction_filter_reaches_the_scan(spark, small_dir):
     from pyspark.sql import functions as F
     df = TableSource(spark, small_dir).calls().where(F.col("call_in_out") == 0).select("uid")
     assert "PushedFilters: [IsNotNull(call_in_out), EqualTo(call_in_out,0)]" in _plan(df)
+
+
+@pytest.mark.parametrize("build, table, most", [
+    (lambda src: calls.call_features(src.calls(), src.subscribers()), "call_log.parquet", 8),
+    (lambda src: sms.sms_features(src.sms(), src.subscribers()), "sms_log.parquet", 10),
+    (lambda src: web.web_features(src.web(), src.subscribers()), "web_log.parquet", 9),
+])
+def test_shared_aggregates_are_not_rederived(spark, small_dir, build, table, most):
+    df = build(TableSource(spark, small_dir))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and table in line]
+    assert 0 < len(scans) <= most
+    windows = [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window ")]
+    assert all("], [], [" not in w for w in windows)

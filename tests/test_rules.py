@@ -211,3 +211,15 @@ def test_streaming_ingest_matches_batch_ingest(spark, tiny_dir, tmp_path):
     streamed = spark.read.parquet(str(tmp_path / "valid"))
     batch, _ = ingest.validate_call_log(TableSource(spark, tiny_dir).calls())
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_cohorts_split_by_roster_and_logs_union(spark, tiny_dir):
+    from dialtone.operators.roster import split_cohorts, union_logs
+    from dialtone.sources.readers import TableSource
+
+    src = TableSource(spark, tiny_dir)
+    parts = split_cohorts(runners.call_activity_counts(spark, tiny_dir), src.subscribers())
+    assert sorted(r["uid"] for r in parts["test_b"].collect()) == ["u4", "u5"]
+    assert "split" not in parts["train"].columns
+    calls = src.calls()
+    assert union_logs(calls, calls).count() == 2 * calls.count()
