@@ -8,6 +8,7 @@ an ordinary distributed Spark job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -84,9 +85,23 @@ def probability_of_one(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("proba", vector_to_array("probability").getItem(1))
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Fewer partitions for a small training set, one per ``rows_per_partition`` rows.
+
+    Tree learners run several Spark jobs per boosting round; on a small
+    labelled set, dozens of near-empty partitions per job cost more than
+    the work itself, while a large set keeps a partition per slice.
+    """
+    target = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
 def out_of_fold(estimator, data: DataFrame, folds: DataFrame, k: int = 5, parallelism: int | None = None) -> DataFrame:
     """``uid, label, fold, proba``: every user scored by the model fitted without its fold."""
-    d = data.join(folds.select("uid", "fold"), "uid").persist()
+    d = size_partitions(data.join(folds.select("uid", "fold"), "uid")).persist()
 
     def fit_fold(f: int) -> DataFrame:
         model = estimator.fit(d.where(F.col("fold") != f))
@@ -101,6 +116,12 @@ def out_of_fold(estimator, data: DataFrame, folds: DataFrame, k: int = 5, parall
     return out
 
 
+def out_of_fold_many(estimators: Sequence, data: DataFrame, folds: DataFrame, k: int = 5) -> list[DataFrame]:
+    """Out-of-fold scores of several estimators on the same folds, all fits submitted together."""
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        return list(pool.map(lambda e: out_of_fold(e, data, folds, k), estimators))
+
+
 def importance_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """``feature, score, rank`` from a fitted tree model (rank by score desc, then name).
 
@@ -125,7 +146,7 @@ def fit_all(estimator, data: DataFrame):
 
 def fit_concurrently(estimators: Sequence, data: DataFrame) -> list:
     """Fit several estimators on the same data from a thread pool; returns the models in order."""
-    data = data.persist()
+    data = size_partitions(data).persist()
     with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
         fitted = list(pool.map(lambda e: e.fit(data), estimators))
     data.unpersist()
@@ -138,8 +159,7 @@ def score_with(model, data: DataFrame) -> DataFrame:
 
 def oof_blend(data: DataFrame, folds: DataFrame, max_iter: int = 100, weights=BLEND_WEIGHTS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Out-of-fold scores of the weighted and default boosters and their blend."""
-    w = out_of_fold(weighted_boosted_trees(max_iter), data, folds)
-    d = out_of_fold(boosted_trees(max_iter), data, folds)
+    w, d = out_of_fold_many([weighted_boosted_trees(max_iter), boosted_trees(max_iter)], data, folds)
     blend = weighted_blend(w, d, weights).select("uid", "label", "proba")
     return w, d, blend
 

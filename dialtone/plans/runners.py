@@ -7,6 +7,8 @@ save output write under the shared folder named by ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -310,11 +312,16 @@ def stratified_folds(spark, base_dir):
 def feature_set_evaluation_job(spark, base_dir):
     """Cross-validate the blend, write its report and the feature ranking, return the metrics row."""
     src, _, names, data = _training(spark, base_dir)
-    _, _, blend = models.oof_blend(data, models.make_folds(src.labels()))
+    # The model on all training users (for the feature ranking) does not depend on the folds, so it
+    # is fitted while the fold models train.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        full = pool.submit(lambda: models.weighted_boosted_trees().fit(data))
+        _, _, blend = models.oof_blend(data, models.make_folds(src.labels()))
+        full_model = full.result()
     blend = write_feature_table(blend, table_path(spark, "evaluation_oof_scores"))
     report = evaluation.classification_report(evaluation.apply_threshold(blend, evaluation.BLEND_THRESHOLD))
     write_table(report, table_path(spark, "evaluation_report"))
-    ranking = models.importance_table(spark, models.weighted_boosted_trees().fit(data), names)
+    ranking = models.importance_table(spark, full_model, names)
     write_table(ranking, table_path(spark, "evaluation_feature_ranking"))
     return evaluation.composite_score(blend, evaluation.BLEND_THRESHOLD)
 
@@ -323,9 +330,10 @@ def model_comparison_job(spark, base_dir):
     """One metrics row per model on shared folds, and one for their mean."""
     src, _, _, data = _training(spark, base_dir)
     folds = models.make_folds(src.labels())
-    _, _, blend = models.oof_blend(data, folds)
-    shallow = models.out_of_fold(models.shallow_boosted_trees(), data, folds)
-    forest = models.out_of_fold(models.random_forest(), data, folds)
+    weighted, default, shallow, forest = models.out_of_fold_many(
+        [models.weighted_boosted_trees(), models.boosted_trees(), models.shallow_boosted_trees(),
+         models.random_forest()], data, folds)
+    blend = evaluation.weighted_blend(weighted, default).select("uid", "label", "proba")
     ensemble = evaluation.mean_ensemble([blend, shallow, shallow, forest])
     rows = []
     for name, scores, t in (("blend", blend, evaluation.BLEND_THRESHOLD),
