@@ -5,7 +5,9 @@ site).  A handful of keys (a service number, a popular app) touch most
 users, so the dictionary join splits them off: keys holding at least
 ``1/max_hot_keys`` of the fact rows are few by construction (at most
 ``max_hot_keys``) and go through a broadcast join; the rest use an
-ordinary shuffle join in which no key is hot.
+ordinary shuffle join in which no key holds more than that share, and
+adaptive execution splits any partition that still comes out skewed
+(``spark.sql.adaptive.skewJoin.enabled``, on in the session defaults).
 """
 
 from __future__ import annotations
