@@ -45,9 +45,3 @@ def row_totals(events: DataFrame, *conditions: Column) -> list[Column]:
     aggregate per task, so a denominator never recomputes a dictionary.
     """
     return [events.select(F.sum(F.when(c, 1).otherwise(0)).cast("double")).scalar() for c in conditions]
-
-
-def key_totals(dictionary: DataFrame, *cols: str):
-    """Column sums of a dictionary (share denominators) from one scalar subquery."""
-    packed = dictionary.select(F.struct(*[F.sum(c).cast("double").alias(c) for c in cols])).scalar()
-    return [packed.getField(c) for c in cols]

@@ -45,10 +45,6 @@ def direction_daily_profiles(calls: DataFrame, roster: DataFrame) -> DataFrame:
     return attach_features(roster.select("uid"), [out, inc])
 
 
-def count_profiles(ev: DataFrame, specs) -> DataFrame:
-    return multi_profile(ev, specs)
-
-
 def daily_distinct_profile(ev: DataFrame, col: str, spec: ProfileSpec) -> DataFrame:
     """Distinct values of ``col`` per (user, day), profiled over days."""
     per_day = ev.groupBy("uid", "day").agg(F.count_distinct(col).alias("v"))

@@ -216,10 +216,6 @@ COUNT_RATIOS = [P + "out_in_num_ratio", P + "out_ratio", P + "in_ratio", P + "in
 CONTACT_RATIOS = [P + "different_people_num_ratio", P + "out_in_different_people_num_ratio"]
 
 
-def time_profile_names() -> list[str]:
-    return HOURLY.columns() + DAILY.columns() + DAILY_CONTACTS.columns()
-
-
 def finish(wide: DataFrame, ratio_b_cols: list[str], zero_cols: list[str] = ()) -> DataFrame:
     """Silent users: smoothed ratios become 1.0 and totals 0."""
     return wide.select(*[

@@ -223,3 +223,34 @@ def test_cohorts_split_by_roster_and_logs_union(spark, tiny_dir):
     assert "split" not in parts["train"].columns
     calls = src.calls()
     assert union_logs(calls, calls).count() == 2 * calls.count()
+
+
+def test_headerless_exports_read_with_declared_schema(spark, tiny_dir, tmp_path):
+    from dialtone.sources.readers import TableSource, read_call_log, read_labels
+
+    calls = TableSource(spark, tiny_dir).calls()
+    first, second = str(tmp_path / "calls_a"), str(tmp_path / "calls_b")
+    calls.where("uid = 'u1'").write.option("sep", "\t").csv(first)
+    calls.where("uid != 'u1'").write.option("sep", "\t").csv(second)
+    back = read_call_log(spark, [first, second], fmt="tsv")
+    assert back.schema == calls.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, calls.collect()))
+    # pseudo-labels are written as CSV with a header
+    labels_path = str(tmp_path / "pseudo")
+    spark.createDataFrame([("u9", 1)], "uid string, label int").write.option("header", True).csv(labels_path)
+    assert read_labels(spark, labels_path, fmt="csv", sep=",", header=True).collect()[0]["uid"] == "u9"
+
+
+def test_generated_roster_and_wide_long_round_trip(spark, tiny_dir):
+    from dialtone.operators.roster import melt_features, widen_features
+    from dialtone.sources.ingest import generated_roster
+
+    labels = spark.createDataFrame([("u0001", 1)], "uid string, label int")
+    roster = generated_roster(spark, {"test_a": (5, 8)}, labels)
+    assert sorted((r["uid"], r["split"]) for r in roster.collect()) == [
+        ("u0001", "train"), ("u0005", "test_a"), ("u0006", "test_a"), ("u0007", "test_a")]
+    wide = runners.call_activity_counts(spark, tiny_dir).select("uid", "user_call_num", "user_call_out_num_ratio")
+    back = widen_features(melt_features(wide), ["user_call_num", "user_call_out_num_ratio"])
+    got = {r["uid"]: (r["user_call_num"], r["user_call_out_num_ratio"]) for r in back.collect()}
+    want = {r["uid"]: (r["user_call_num"], r["user_call_out_num_ratio"]) for r in wide.collect()}
+    assert got == {u: (None if a is None else float(a), b) for u, (a, b) in want.items()}
