@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +122,57 @@ def out_of_fold_many(estimators: Sequence, data: DataFrame, folds: DataFrame, k:
         return list(pool.map(lambda e: out_of_fold(e, data, folds, k), estimators))
 
 
+def top_indices(model, names: Sequence[str], k: int = TOP_K) -> list[int]:
+    """Positions of the ``k`` most important features (importance descending, then name), in input order."""
+    imp = model.featureImportances.toArray()
+    ranked = sorted(range(len(names)), key=lambda i: (-float(imp[i]), names[i]))[:k]
+    return sorted(ranked)
+
+
+def out_of_fold_with_selection(estimators: Sequence, data: DataFrame, folds: DataFrame, names: Sequence[str],
+                               k: int = TOP_K, protocol: str = "in_fold", n_folds: int = 5,
+                               ranker=None) -> list[DataFrame]:
+    """Out-of-fold scores of several estimators on the ``k`` most important features.
+
+    ``protocol="in_fold"`` (the default) ranks features with the
+    class-weighted boosted trees fitted on each fold's training part only,
+    so the held-out users never influence which features are kept.
+    ``protocol="before_cv"`` ranks once on all labelled users before
+    cross-validation, the older protocol; its scores are optimistic.
+    Selection slices the assembled feature vector, so no column is
+    re-assembled per fold.  ``ranker`` builds the ranking estimator
+    (default: the class-weighted boosted trees).
+    """
+    ranker = ranker or weighted_boosted_trees
+    if protocol not in ("in_fold", "before_cv"):
+        raise ValueError(f"unknown selection protocol {protocol!r}")
+    d = size_partitions(data.join(folds.select("uid", "fold"), "uid")).persist()
+    shared = top_indices(ranker().fit(d), names, k) if protocol == "before_cv" else None
+
+    def one_fold(f: int) -> list[DataFrame]:
+        train, test = d.where(F.col("fold") != f), d.where(F.col("fold") == f)
+        keep = shared if shared is not None else top_indices(ranker().fit(train), names, k)
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="selected", indices=keep)
+        train_s, test_s = slicer.transform(train), slicer.transform(test)
+        outs = []
+        for est in estimators:
+            model = est.copy().setFeaturesCol("selected").fit(train_s)
+            pred = probability_of_one(model.transform(test_s))
+            outs.append(pred.select("uid", F.col("label").cast("int").alias("label"), F.col("fold").cast("int"),
+                                    "proba"))
+        return outs
+
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        per_fold = list(pool.map(one_fold, range(n_folds)))
+    results = []
+    for i in range(len(estimators)):
+        out = per_fold[0][i]
+        for f in range(1, n_folds):
+            out = out.unionByName(per_fold[f][i])
+        results.append(out)
+    return results
+
+
 def importance_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """``feature, score, rank`` from a fitted tree model (rank by score desc, then name).
 

@@ -309,14 +309,25 @@ def stratified_folds(spark, base_dir):
     return models.make_folds(_src(spark, base_dir).labels())
 
 
-def feature_set_evaluation_job(spark, base_dir):
-    """Cross-validate the blend, write its report and the feature ranking, return the metrics row."""
+def feature_set_evaluation_job(spark, base_dir, selection: str | None = None, k: int = models.TOP_K):
+    """Cross-validate the blend, write its report and the feature ranking, return the metrics row.
+
+    With ``selection`` ("in_fold" or "before_cv") the boosters see only the
+    ``k`` most important features, chosen inside each training fold or once
+    on all labelled users (see ``models.out_of_fold_with_selection``).
+    """
     src, _, names, data = _training(spark, base_dir)
+    folds = models.make_folds(src.labels())
     # The model on all training users (for the feature ranking) does not depend on the folds, so it
     # is fitted while the fold models train.
     with ThreadPoolExecutor(max_workers=2) as pool:
         full = pool.submit(lambda: models.weighted_boosted_trees().fit(data))
-        _, _, blend = models.oof_blend(data, models.make_folds(src.labels()))
+        if selection is None:
+            _, _, blend = models.oof_blend(data, folds)
+        else:
+            w, d = models.out_of_fold_with_selection(
+                [models.weighted_boosted_trees(), models.boosted_trees()], data, folds, names, k, selection)
+            blend = evaluation.weighted_blend(w, d).select("uid", "label", "proba")
         full_model = full.result()
     blend = write_feature_table(blend, table_path(spark, "evaluation_oof_scores"))
     report = evaluation.classification_report(evaluation.apply_threshold(blend, evaluation.BLEND_THRESHOLD))

@@ -133,3 +133,15 @@ def test_importance_ranks_the_signal_first_and_constant_scores_zero(spark, plant
     assert table["f_signal"]["rank"] == 1
     assert table["f_const"]["score"] == 0.0
     assert sorted(r["rank"] for r in table.values()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("protocol", ["in_fold", "before_cv"])
+def test_selection_keeps_the_signal_within_each_fold(spark, planted, protocol):
+    names = ["f_signal", "f_noise1", "f_noise2"]
+    data = models.assemble(planted, names)
+    folds = models.make_folds(planted.select("uid", "label"))
+    (oof,) = models.out_of_fold_with_selection([models.boosted_trees(max_iter=5)], data, folds, names, k=1,
+                                               protocol=protocol, n_folds=5,
+                                               ranker=lambda: models.weighted_boosted_trees(max_iter=5))
+    assert oof.count() == 240
+    assert evaluation.roc_auc(oof).collect()[0]["auc"] > 0.85
