@@ -3,8 +3,6 @@ and lose it when the labels are shuffled."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,13 +11,10 @@ from dialtone.operators.ranking import shuffle_key
 from dialtone.plans import evaluation, matrix, models
 from dialtone.sources.readers import TableSource
 
-from conftest import data_root
-
 
 @pytest.fixture(scope="module")
-def large_training(spark):
-    base = os.path.join(data_root(), "sf0.1")
-    src = TableSource(spark, base)
+def large_training(spark, large_dir):
+    src = TableSource(spark, large_dir)
     m = matrix.materialized_matrix(spark, src)
     names = matrix.feature_names(m)
     return src, m, names

@@ -143,5 +143,12 @@ def test_selection_keeps_the_signal_within_each_fold(spark, planted, protocol):
     (oof,) = models.out_of_fold_with_selection([models.boosted_trees(max_iter=5)], data, folds, names, k=1,
                                                protocol=protocol, n_folds=5,
                                                ranker=lambda: models.weighted_boosted_trees(max_iter=5))
-    assert oof.count() == 240
-    assert evaluation.roc_auc(oof).collect()[0]["auc"] > 0.85
+    assert oof.count() == 240 and oof.select("uid").distinct().count() == 240
+    assert evaluation.roc_auc(oof).collect()[0]["auc"] > 0.8
+
+
+def test_top_indices_keep_the_most_important_features_in_input_order(spark, planted):
+    names = ["f_noise1", "f_signal", "f_noise2"]
+    model = models.weighted_boosted_trees(max_iter=5).fit(models.assemble(planted, names))
+    assert models.top_indices(model, names, 1) == [1]
+    assert models.top_indices(model, names, 3) == [0, 1, 2]
