@@ -48,3 +48,21 @@ def test_shared_aggregates_are_not_rederived(spark, small_dir, build, table, mos
     assert 0 < len(scans) <= most
     windows = [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window ")]
     assert all("], [], [" not in w for w in windows)
+
+
+def test_hot_keys_join_like_a_plain_left_join(spark):
+    from pyspark.sql import functions as F
+
+    from dialtone.operators.popularity import lookup_join
+
+    # made-up facts: one key holds a third of the rows, the rest are spread thin, some keys are unknown
+    facts = spark.range(3000).select(
+        F.concat(F.lit("u"), F.col("id").cast("string")).alias("uid"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
+        .alias("key"))
+    dictionary = (facts.where(F.col("key") != "k7").groupBy("key")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("uid").alias("users")))
+    got = lookup_join(facts, dictionary, "key", "rows", max_hot_keys=100)
+    want = facts.join(dictionary, "key", "left")
+    cols = ["uid", "key", "rows", "users"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
