@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TWO_SPACES = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-WORDS_KEPT = 700_000
+WORDS_KEPT = 1_500_000
 
 
 def _printed_bytes() -> dict[str, int]:
@@ -67,11 +67,11 @@ class TextEncoder:
         self.library = Tokenizer.from_file(tokenizer_file)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         ranks = _byte_ranks(spec)
-        self.words = ranks and WordIds(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
-                                                         special_tokens={}))
+        self.words = None if ranks is None else WordIds(tiktoken.Encoding(
+            "bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
     def __call__(self, text: str) -> bytes:
-        if not self.words or any(s in text for s in self.special):
+        if self.words is None or any(s in text for s in self.special):
             return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = LONE_SPACE.split(text) if TWO_SPACES.search(text) else text.split(" ")
         head = array("I", self.words.encoding.encode_ordinary(first)).tobytes()
