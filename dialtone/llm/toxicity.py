@@ -40,13 +40,13 @@ LIFT = 5
 GAP = 0.6
 SPAN = 5
 LONGEST_WORD = 24
-PIECES_AT_ONCE = 4096
+PIECES_AT_ONCE = 1024
 #: Words count as similar to a landmark from here on; similarities are raised to the power SHARPNESS.
 SIMILAR = 0.5
 SHARPNESS = 2
 #: Weight of a text's best match beside its coordinates.
 BEST = 10.0
-WORDS_KEPT = 700_000
+WORDS_KEPT = 500_000
 NO_LETTERS = re.compile(r"[\W\d_]+")
 TOXIC_FROM = 0.3
 
@@ -117,7 +117,10 @@ class Similarity:
         self.table /= np.sqrt((self.table ** 2).sum(0))
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        """A row per word; a long word is as similar as the most similar of its overlapping pieces."""
+        """A row per word, of zeros if it can't be similar to any landmark.
+
+        A long word is as similar as the most similar of its overlapping pieces.
+        """
         out = np.zeros((len(words), len(self.landmarks)))
         half = LONGEST_WORD // 2
         pieces = [(w[s:s + LONGEST_WORD], i) for i, w in enumerate(words) for s in range(0, max(1, len(w) - half), half)]
@@ -129,6 +132,9 @@ class Similarity:
             norm = np.sqrt(np.bincount(word, weight ** 2, len(texts)) + foreign * GAP ** 6)
             at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
             hit = np.flatnonzero(self.codes[at] == code)
+            # What a word has in common with all landmarks together bounds its similarity to each.
+            most = np.sqrt(np.bincount(word[hit], weight[hit] ** 2, len(texts)))
+            hit = hit[(most >= SIMILAR * norm)[word[hit]]]
             if len(hit):
                 begins = np.flatnonzero(np.diff(word[hit], prepend=-1))
                 shared = np.add.reduceat(self.table[at[hit]] * weight[hit, None], begins, axis=0)
@@ -247,8 +253,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PE
     """A model from about ``per_label`` documents of each value of ``labels.toxic``."""
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     usable = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST))
-    rows = sorted((r["doc_id"], r["text"], r["toxic"]) for r in usable.join(
-        labelled_sample(marked, "toxic", "doc_id", per_label), "doc_id").collect())
+    picked = F.broadcast(labelled_sample(marked, "toxic", "doc_id", per_label))  # bounded by per_label
+    rows = sorted((r["doc_id"], r["text"], r["toxic"]) for r in usable.join(picked, "doc_id").collect())
     toxic = np.array([r[2] == 1 for r in rows], bool)
     model = fit_toxicity([r[1] for r in rows], toxic) if rows else None
     if model:  # the sample has more toxic texts than the table; move the curve back to the table's share
