@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TWO_SPACES = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 900_000
 
 
 def _printed_bytes() -> dict[str, int]:
