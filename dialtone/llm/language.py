@@ -69,7 +69,7 @@ class Chain:
         self.blocks = -(-self.count // BLOCK)
         emit = np.ones((self.blocks * BLOCK, k), np.float32)
         emit[:self.count] = np.exp(emissions - emissions.max(1, keepdims=True))
-        first = np.zeros(self.blocks * BLOCK, bool)
+        first = np.ones(self.blocks * BLOCK, bool)  # so that what fills the last block tells its words nothing
         first[:self.count] = starts
         self.starts = starts
         # By position in the block, then by block: a step reads and writes one piece of memory.
