@@ -1,11 +1,12 @@
 """Gaps between consecutive events and between active days.
 
 Event gaps are found without a window over a user's whole history:
-events are first reduced to distinct ``(user, day, second)`` rows with a
-multiplicity, consecutive times are paired inside each day (a window
-bounded by the seconds of one day), and the first time of a day is
-paired with the previous active day's last time (a window over at most
-one row per day).  Repeated times become zero gaps.
+events are first reduced to distinct ``(user, second)`` rows with a
+multiplicity, consecutive times are paired inside each stretch of 86400
+seconds, and the first time of a stretch is paired with the last time of the
+one before (a window over at most one row per stretch).  Stretches follow from
+the second itself, not from the packed day, because a start such as 23:99:00
+decodes to a second of the next day.  Repeated times become zero gaps.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from dialtone.operators.distribution import histogram_stats
 from dialtone.session import materialize
 
 
-def gap_histogram(events: DataFrame, key: str = "uid", day: str = "day", sec: str = "sec") -> tuple[DataFrame, DataFrame]:
+STRETCH = 86_400
+
+
+def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec") -> tuple[DataFrame, DataFrame]:
     """Return ``(hist, counts)``: gap histogram per user and events per user."""
     # The distinct times feed three branches (pairs within a day, day edges, event counts), so they
     # are stored once rather than re-derived from the log by each.
-    times = materialize(events.groupBy(key, day, sec).agg(F.count(F.lit(1)).alias("c")))
+    day = "stretch"
+    stretch = F.floor(F.col(sec) / STRETCH).alias(day)
+    times = materialize(events.groupBy(key, stretch, sec).agg(F.count(F.lit(1)).alias("c")))
     in_day = Window.partitionBy(key, day).orderBy(sec)
     times = times.withColumn("prev", F.lag(sec).over(in_day))
     edges = times.groupBy(key, day).agg(F.max(sec).alias("last"))
@@ -38,14 +44,14 @@ def gap_histogram(events: DataFrame, key: str = "uid", day: str = "day", sec: st
     return hist, counts
 
 
-def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", day: str = "day", sec: str = "sec") -> DataFrame:
+def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", sec: str = "sec") -> DataFrame:
     """``<prefix>during_{min,max,zero,mean,median,std}`` per user with events.
 
     A one-event user gets -1 in all six; ``during_zero`` is the number of
     zero gaps plus one.  Statistics are population statistics and the
     median is exact.
     """
-    hist, counts = gap_histogram(events, key, day, sec)
+    hist, counts = gap_histogram(events, key, sec)
     stats = histogram_stats(hist, [key], "gap")
     j = counts.join(stats, key, "left")
     one = F.col("events") == 1

@@ -57,9 +57,11 @@ def daily_popularity_profile(ev: DataFrame) -> DataFrame:
     dic = materialize(per.where(F.col("opp").isNotNull()).groupBy("opp")
                       .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("rows")))
     t_rows = dic.select(F.sum("cnt").cast("double")).scalar()
-    enriched = lookup_join(per, dic, "opp", "rows", total=t_rows)
-    per_day = enriched.groupBy("uid", "day").agg(
-        F.coalesce(F.sum(F.col("n") * F.col("cnt")), F.lit(0)).alias("v"))
+    # Calls without a counterparty add nothing; in the join they would all meet in one partition.
+    enriched = lookup_join(per.where(F.col("opp").isNotNull()), dic, "opp", "rows", total=t_rows)
+    unknown = per.where(F.col("opp").isNull()).select("uid", "day", F.lit(0).cast("long").alias("v"))
+    per_day = (enriched.select("uid", "day", (F.col("n") * F.col("cnt")).alias("v")).unionByName(unknown)
+                       .groupBy("uid", "day").agg(F.coalesce(F.sum("v"), F.lit(0)).alias("v")))
     return multi_profile(per_day, [DAILY_POPULARITY])
 
 

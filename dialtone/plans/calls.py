@@ -173,9 +173,9 @@ def popularity_features(agg: CallAggregates) -> DataFrame:
     t_all, t_out, t_in, t_head = agg.totals("opp_rows", "opp_rows_out", "opp_rows_in", "head_rows")
     enriched = lookup_join(agg.pairs, dic, "opp", "users", total=t_all)
     opp = enriched.groupBy("uid").agg(
-        F.sum(F.col("n") * F.col("cnt") / t_all).alias("hot_all"),
-        F.sum(F.col("n") * F.col("cnt_out") / t_out).alias("hot_out"),
-        F.sum(F.col("n") * F.col("cnt_in") / t_in).alias("hot_in"),
+        F.sum(F.try_divide(F.col("n") * F.col("cnt"), t_all)).alias("hot_all"),
+        F.sum(F.try_divide(F.col("n") * F.col("cnt_out"), t_out)).alias("hot_out"),
+        F.sum(F.try_divide(F.col("n") * F.col("cnt_in"), t_in)).alias("hot_in"),
         F.max("days_all").alias("days_all"),
         F.max(F.when(F.col("days_out") > 0, F.col("days_out"))).alias("days_out"),
         F.max(F.when(F.col("days_in") > 0, F.col("days_in"))).alias("days_in"),
@@ -183,9 +183,9 @@ def popularity_features(agg: CallAggregates) -> DataFrame:
     hdic = agg.head_dictionary
     henr = lookup_join(agg.head_pairs, hdic, "head", "users", total=t_head)
     head = henr.groupBy("uid").agg(
-        F.sum(F.col("n") * F.col("cnt") / t_head).alias("h_all"),
-        F.sum(F.col("n_out") * F.col("cnt") / t_head).alias("h_out"),
-        F.sum(F.col("n_in") * F.col("cnt") / t_head).alias("h_in"),
+        F.sum(F.try_divide(F.col("n") * F.col("cnt"), t_head)).alias("h_all"),
+        F.sum(F.try_divide(F.col("n_out") * F.col("cnt"), t_head)).alias("h_out"),
+        F.sum(F.try_divide(F.col("n_in") * F.col("cnt"), t_head)).alias("h_in"),
     )
     u = agg.per_user.select("uid", "num", "out_num", "in_num")
     j = u.join(opp, "uid", "left").join(head, "uid", "left")

@@ -36,7 +36,7 @@ def build_feature_tables(spark: SparkSession, src: TableSource, with_profiles: b
     # The channel tables are independent jobs; submitting them together lets the scheduler fill the
     # cluster with one channel's tasks while another waits on a shuffle.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        written = pool.map(lambda item: (item[0], write_feature_table(item[1], table_path(spark, item[0]))),
+        written = pool.map(lambda item: (item[0], write_feature_table(item[1], table_path(spark, src.base_dir, item[0]))),
                            tables.items())
         return dict(written)
 
@@ -51,7 +51,7 @@ def materialized_matrix(spark: SparkSession, src: TableSource, with_profiles: bo
     """Build, write and read back the zero-filled matrix (lineage cut at the written table)."""
     tables = build_feature_tables(spark, src, with_profiles)
     matrix = user_feature_matrix(src.subscribers(), list(tables.values()))
-    return write_feature_table(matrix, table_path(spark, "user_feature_matrix"))
+    return write_feature_table(matrix, table_path(spark, src.base_dir, "user_feature_matrix"))
 
 
 def training_rows(matrix: DataFrame, labels: DataFrame) -> DataFrame:

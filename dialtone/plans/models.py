@@ -8,7 +8,6 @@ an ordinary distributed Spark job.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from dialtone.plans.evaluation import BLEND_WEIGHTS, stratified_folds, weighted_blend
+from dialtone.session import materialize
 
 SEED = 2018
 POSITIVE_WEIGHT = 20.0
@@ -45,6 +45,12 @@ def shallow_boosted_trees(max_iter: int = 100, seed: int = SEED) -> GBTClassifie
                          seed=seed)
 
 
+def sampled_shallow_boosted_trees(max_iter: int = 100, seed: int = SEED) -> GBTClassifier:
+    """Second shallow setting: as the first, but each tree sees 80% of the rows and a third of the features per split."""
+    return GBTClassifier(featuresCol=FEATURES, labelCol="label", maxIter=max_iter, maxDepth=3, stepSize=0.1,
+                         subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=seed)
+
+
 def random_forest(num_trees: int = 100, seed: int = SEED) -> RandomForestClassifier:
     """Random forest with square-root feature sampling per split."""
     return RandomForestClassifier(featuresCol=FEATURES, labelCol="label", numTrees=num_trees,
@@ -85,23 +91,23 @@ def probability_of_one(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("proba", vector_to_array("probability").getItem(1))
 
 
-ROWS_PER_PARTITION = 200_000
+TRAINING_PARTITIONS = 8
 
 
-def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Fewer partitions for a small training set, one per ``rows_per_partition`` rows.
+def training_set(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Labelled rows dealt out by user and sorted, ready for an iterative fit.
 
-    Tree learners run several Spark jobs per boosting round; on a small
-    labelled set, dozens of near-empty partitions per job cost more than
-    the work itself, while a large set keeps a partition per slice.
+    The shuffle keeps the scan of the whole matrix parallel whatever the number
+    of labelled rows.  Tree learners draw their row samples per partition, so a
+    fixed dealing and order make a fit repeatable.  Raise ``partitions`` to the
+    cluster's cores for large label sets.
     """
-    target = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+    return df.repartition(partitions, "uid").sortWithinPartitions("uid")
 
 
 def out_of_fold(estimator, data: DataFrame, folds: DataFrame, k: int = 5, parallelism: int | None = None) -> DataFrame:
     """``uid, label, fold, proba``: every user scored by the model fitted without its fold."""
-    d = size_partitions(data.join(folds.select("uid", "fold"), "uid")).persist()
+    d = training_set(data.join(folds.select("uid", "fold"), "uid")).persist()
 
     def fit_fold(f: int) -> DataFrame:
         model = estimator.fit(d.where(F.col("fold") != f))
@@ -113,6 +119,8 @@ def out_of_fold(estimator, data: DataFrame, folds: DataFrame, k: int = 5, parall
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = materialize(out)
+    d.unpersist()
     return out
 
 
@@ -146,7 +154,7 @@ def out_of_fold_with_selection(estimators: Sequence, data: DataFrame, folds: Dat
     ranker = ranker or weighted_boosted_trees
     if protocol not in ("in_fold", "before_cv"):
         raise ValueError(f"unknown selection protocol {protocol!r}")
-    d = size_partitions(data.join(folds.select("uid", "fold"), "uid")).persist()
+    d = training_set(data.join(folds.select("uid", "fold"), "uid")).persist()
     shared = top_indices(ranker().fit(d), names, k) if protocol == "before_cv" else None
 
     def one_fold(f: int) -> list[DataFrame]:
@@ -169,7 +177,8 @@ def out_of_fold_with_selection(estimators: Sequence, data: DataFrame, folds: Dat
         out = per_fold[0][i]
         for f in range(1, n_folds):
             out = out.unionByName(per_fold[f][i])
-        results.append(out)
+        results.append(materialize(out))
+    d.unpersist()
     return results
 
 
@@ -193,7 +202,7 @@ def top_features(importance: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def fit_concurrently(estimators: Sequence, data: DataFrame) -> list:
     """Fit several estimators on the same data from a thread pool; returns the models in order."""
-    data = size_partitions(data).persist()
+    data = training_set(data).persist()
     with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
         fitted = list(pool.map(lambda e: e.fit(data), estimators))
     data.unpersist()

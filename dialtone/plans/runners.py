@@ -60,7 +60,7 @@ def call_gap_stats(spark, base_dir):
 def call_features_job(spark, base_dir):
     """Call log to the 54 call features per subscriber, written as a table."""
     src = _src(spark, base_dir)
-    return write_feature_table(calls.call_features(src.calls(), _roster(src)), table_path(spark, "call_features"))
+    return write_feature_table(calls.call_features(src.calls(), _roster(src)), table_path(spark, base_dir, "call_features"))
 
 
 def _profile(which):
@@ -87,7 +87,7 @@ def call_profile_features_job(spark, base_dir):
     """Call log to the 150 profile and day-gap features, written wide and returned as feature rows."""
     src = _src(spark, base_dir)
     wide = write_feature_table(call_profiles.call_profile_features(src.calls(), _roster(src)),
-                               table_path(spark, "call_profile_features"))
+                               table_path(spark, base_dir, "call_profile_features"))
     return melt_features(wide)
 
 
@@ -157,7 +157,7 @@ def sms_daily_direction_profiles(spark, base_dir):
 def sms_features_job(spark, base_dir):
     """SMS log to the 169 SMS features, written wide and returned as feature rows."""
     src = _src(spark, base_dir)
-    wide = write_feature_table(sms.sms_features(src.sms(), _roster(src)), table_path(spark, "sms_features"))
+    wide = write_feature_table(sms.sms_features(src.sms(), _roster(src)), table_path(spark, base_dir, "sms_features"))
     return melt_features(wide)
 
 
@@ -201,7 +201,7 @@ def web_daily_profiles(spark, base_dir):
 def web_features_job(spark, base_dir):
     """Web log to the 371 usage features, written wide and returned as feature rows."""
     src = _src(spark, base_dir)
-    wide = write_feature_table(web.web_features(src.web(), _roster(src)), table_path(spark, "web_features"))
+    wide = write_feature_table(web.web_features(src.web(), _roster(src)), table_path(spark, base_dir, "web_features"))
     return melt_features(wide)
 
 
@@ -217,8 +217,8 @@ def web_site_count_older(spark, base_dir):
 # ---- ingest, roster, storage -----------------------------------------------------------------
 
 def _ingest(spark, name, valid, bad):
-    write_table(bad, table_path(spark, f"{name}_quarantine"))
-    return write_feature_table(valid, table_path(spark, f"{name}_valid"))
+    write_table(bad, table_path(spark, base_dir, f"{name}_quarantine"))
+    return write_feature_table(valid, table_path(spark, base_dir, f"{name}_valid"))
 
 
 def call_log_ingest(spark, base_dir):
@@ -239,9 +239,9 @@ def web_log_ingest(spark, base_dir):
 def risk_label_ingest(spark, base_dir):
     src = _src(spark, base_dir)
     valid, bad = ingest.validate_labels(src.labels(), src.subscribers())
-    write_table(bad, table_path(spark, "risk_labels_quarantine"))
-    out = write_feature_table(valid, table_path(spark, "risk_labels_valid"))
-    write_table(ingest.class_counts(out), table_path(spark, "risk_labels_class_counts"))
+    write_table(bad, table_path(spark, base_dir, "risk_labels_quarantine"))
+    out = write_feature_table(valid, table_path(spark, base_dir, "risk_labels_valid"))
+    write_table(ingest.class_counts(out), table_path(spark, base_dir, "risk_labels_class_counts"))
     return out
 
 
@@ -253,15 +253,18 @@ def subscriber_roster(spark, base_dir):
 def feature_table_roundtrip(spark, base_dir):
     cols = ["uid", "user_call_num", "user_call_out_num", "user_call_in_num", "user_call_out_num_ratio"]
     table = call_activity_counts(spark, base_dir).select(*cols)
-    path = table_path(spark, "call_activity_roundtrip")
+    path = table_path(spark, base_dir, "call_activity_roundtrip")
     write_table(table, path)
     return read_table_back(spark, path, table.schema)
 
 
-def user_feature_matrix_job(spark, base_dir):
-    """Join the three channel feature tables onto the roster, zero-fill, write, return feature rows."""
+def user_feature_matrix_job(spark, base_dir, with_profiles: bool = False):
+    """Join the channel feature tables onto the roster, zero-fill, write, return feature rows.
+
+    ``with_profiles`` adds the 150 call profile features to the 594 of the three channels.
+    """
     src = _src(spark, base_dir)
-    return melt_features(matrix.materialized_matrix(spark, src))
+    return melt_features(matrix.materialized_matrix(spark, src, with_profiles))
 
 
 def training_set_assembly(spark, base_dir):
@@ -295,14 +298,19 @@ oof_scores_random_forest = _oof(models.random_forest)
 oof_scores_logistic = _oof(models.Logistic)
 
 
-def feature_importance_ranking(spark, base_dir):
-    _, _, names, data = _training(spark, base_dir)
-    model = models.weighted_boosted_trees().fit(data)
+def feature_importance_ranking(spark, base_dir, fold: int | None = None):
+    """All features by importance, fitted on all labelled users or, with ``fold``, on those outside that fold."""
+    src, _, names, data = _training(spark, base_dir)
+    if fold is not None:
+        outside = models.make_folds(src.labels()).where(F.col("fold") != fold)
+        data = data.join(outside.select("uid"), "uid", "left_semi")
+    model = models.weighted_boosted_trees().fit(models.training_set(data))
     return models.importance_table(spark, model, names)
 
 
-def top_feature_selection(spark, base_dir, k: int = models.TOP_K):
-    return models.top_features(feature_importance_ranking(spark, base_dir), k)
+def top_feature_selection(spark, base_dir, k: int = models.TOP_K, fold: int | None = None):
+    """The ``k`` most important features; ``fold`` as in ``feature_importance_ranking``."""
+    return models.top_features(feature_importance_ranking(spark, base_dir, fold), k)
 
 
 def stratified_folds(spark, base_dir):
@@ -321,7 +329,7 @@ def feature_set_evaluation_job(spark, base_dir, selection: str | None = None, k:
     # The model on all training users (for the feature ranking) does not depend on the folds, so it
     # is fitted while the fold models train.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        full = pool.submit(lambda: models.weighted_boosted_trees().fit(data))
+        full = pool.submit(lambda: models.weighted_boosted_trees().fit(models.training_set(data)))
         if selection is None:
             _, _, blend = models.oof_blend(data, folds)
         else:
@@ -329,11 +337,11 @@ def feature_set_evaluation_job(spark, base_dir, selection: str | None = None, k:
                 [models.weighted_boosted_trees(), models.boosted_trees()], data, folds, names, k, selection)
             blend = evaluation.weighted_blend(w, d).select("uid", "label", "proba")
         full_model = full.result()
-    blend = write_feature_table(blend, table_path(spark, "evaluation_oof_scores"))
+    blend = write_feature_table(blend, table_path(spark, base_dir, "evaluation_oof_scores"))
     report = evaluation.classification_report(evaluation.apply_threshold(blend, evaluation.BLEND_THRESHOLD))
-    write_table(report, table_path(spark, "evaluation_report"))
+    write_table(report, table_path(spark, base_dir, "evaluation_report"))
     ranking = models.importance_table(spark, full_model, names)
-    write_table(ranking, table_path(spark, "evaluation_feature_ranking"))
+    write_table(ranking, table_path(spark, base_dir, "evaluation_feature_ranking"))
     return evaluation.composite_score(blend, evaluation.BLEND_THRESHOLD)
 
 
@@ -341,17 +349,17 @@ def model_comparison_job(spark, base_dir):
     """One metrics row per model on shared folds, and one for their mean."""
     src, _, _, data = _training(spark, base_dir)
     folds = models.make_folds(src.labels())
-    weighted, default, shallow, forest = models.out_of_fold_many(
+    weighted, default, shallow, sampled, forest = models.out_of_fold_many(
         [models.weighted_boosted_trees(), models.boosted_trees(), models.shallow_boosted_trees(),
-         models.random_forest()], data, folds)
+         models.sampled_shallow_boosted_trees(), models.random_forest()], data, folds)
     blend = evaluation.weighted_blend(weighted, default).select("uid", "label", "proba")
-    ensemble = evaluation.mean_ensemble([blend, shallow, shallow, forest])
+    ensemble = evaluation.mean_ensemble([blend, shallow, sampled, forest])
     rows = []
     for name, scores, t in (("blend", blend, evaluation.BLEND_THRESHOLD),
                             ("shallow_boosted_trees", shallow, evaluation.MODEL_THRESHOLD),
                             ("random_forest", forest, evaluation.MODEL_THRESHOLD),
                             ("ensemble", ensemble, evaluation.MODEL_THRESHOLD)):
-        scores = write_feature_table(scores, table_path(spark, f"comparison_{name}"))
+        scores = write_feature_table(scores, table_path(spark, base_dir, f"comparison_{name}"))
         m = evaluation.composite_score(scores, t)
         rows.append(m.select(F.lit(name).alias("model"), "f1", "auc", "score"))
     out = rows[0]
@@ -369,16 +377,16 @@ def _fit_blend_and_score(spark, train_data, cohort_data):
 def risk_scoring_job(spark, base_dir):
     """Select the top features, fit both boosters on labelled users, blend, threshold and rank test B."""
     src, m, names, data = _training(spark, base_dir)
-    ranking = models.importance_table(spark, models.weighted_boosted_trees().fit(data), names)
+    ranking = models.importance_table(spark, models.weighted_boosted_trees().fit(models.training_set(data)), names)
     top = [r["feature"] for r in models.top_features(ranking).orderBy("rank").collect()]
     train = models.assemble(matrix.training_rows(m, src.labels()), top)
     cohort_users = src.subscribers().where(F.col("split") == "test_b").select("uid")
     cohort = models.assemble(m.join(cohort_users, "uid", "left_semi"), top)
     scores = _fit_blend_and_score(spark, train, cohort).select("uid", "proba")
     ranked = write_feature_table(evaluation.rank_by_risk(scores, evaluation.FINAL_THRESHOLD),
-                                 table_path(spark, "risk_ranking"))
-    write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, "risk_submission"))
-    write_table(evaluation.label_distribution(ranked, "label"), table_path(spark, "risk_predicted_classes"))
+                                 table_path(spark, base_dir, "risk_ranking"))
+    write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, base_dir, "risk_submission"))
+    write_table(evaluation.label_distribution(ranked, "label"), table_path(spark, base_dir, "risk_predicted_classes"))
     return ranked
 
 
@@ -388,12 +396,12 @@ def pseudo_label_retraining_job(spark, base_dir):
     unlabelled = src.subscribers().where(F.col("split").isin("test_a", "test_b")).select("uid", "split")
     pool = models.assemble(m.join(unlabelled.select("uid"), "uid", "left_semi"), names)
     round1 = write_feature_table(_fit_blend_and_score(spark, data, pool).select("uid", "proba"),
-                                 table_path(spark, "pseudo_round1_scores"))
+                                 table_path(spark, base_dir, "pseudo_round1_scores"))
     pseudo = evaluation.select_pseudo_labels(round1)
     pseudo = pseudo.join(src.labels().select("uid"), "uid", "left_anti")
-    write_table(pseudo.select("uid", "label"), table_path(spark, "pseudo_labels"), fmt="csv")
-    pseudo = read_table_back(spark, table_path(spark, "pseudo_labels"), "uid string, label int", fmt="csv")
-    write_table(pseudo.agg(F.count(F.lit(1)).alias("pseudo_labels")), table_path(spark, "pseudo_label_count"))
+    write_table(pseudo.select("uid", "label"), table_path(spark, base_dir, "pseudo_labels"), fmt="csv")
+    pseudo = read_table_back(spark, table_path(spark, base_dir, "pseudo_labels"), "uid string, label int", fmt="csv")
+    write_table(pseudo.agg(F.count(F.lit(1)).alias("pseudo_labels")), table_path(spark, base_dir, "pseudo_label_count"))
     augmented = evaluation.augment_labels(src.labels(), pseudo)
     train2 = models.assemble(matrix.training_rows(m, augmented.select("uid", "label")), names)
     test_b = src.subscribers().where(F.col("split") == "test_b").select("uid")
@@ -402,7 +410,7 @@ def pseudo_label_retraining_job(spark, base_dir):
     flagged = scores.join(pseudo.select("uid", F.lit(1).alias("is_pseudo")), "uid", "left")
     out = flagged.select("uid", "proba", (F.col("proba") >= evaluation.FINAL_THRESHOLD).cast("int").alias("label"),
                          F.coalesce(F.col("is_pseudo"), F.lit(0)).cast("int").alias("is_pseudo"))
-    out = write_feature_table(out, table_path(spark, "pseudo_final_scores"))
+    out = write_feature_table(out, table_path(spark, base_dir, "pseudo_final_scores"))
     ranked = evaluation.rank_by_risk(out.select("uid", "proba"), evaluation.FINAL_THRESHOLD)
-    write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, "pseudo_submission"))
+    write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, base_dir, "pseudo_submission"))
     return out

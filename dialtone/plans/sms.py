@@ -151,7 +151,7 @@ def contact_features(a: SmsAggregates) -> DataFrame:
               .groupBy("uid").agg(F.max("days").alias("max_days")))
     opp_u = opp.groupBy("uid").agg(
         *_distinct_key_share(opp, "opp_num_hot_value"),
-        F.max(F.when(F.col("n_len") > 0, F.col("n_len"))).alias("max_len_n"),
+        F.max("n_len").alias("max_len_n"),
         F.count(F.lit(1)).alias("dp"), F.count("n_out").alias("dp_out"), F.count("n_in").alias("dp_in"))
     head = a.share_enriched(a.head_pairs, "head")
     head_u = head.groupBy("uid").agg(*_distinct_key_share(head, "opp_head_hot_value"))
@@ -242,11 +242,8 @@ def sms_block(sms: DataFrame, roster: DataFrame, which: str) -> DataFrame:
 
 
 def carrier_tagging(sms: DataFrame, carriers: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Messages per (user, carrier of the counterparty prefix); unknown prefixes are carrier 0.
-
-    The prefix table is a fixed reference list of a few dozen rows, so it is broadcast.
-    """
-    tagged = (sms.join(F.broadcast(carriers), sms["sms_opp_head"] == carriers["prefix"], "left")
+    """Messages per (user, carrier of the counterparty prefix); unknown prefixes are carrier 0."""
+    tagged = (sms.join(carriers, sms["sms_opp_head"] == carriers["prefix"], "left")
                  .select("uid", F.coalesce(F.col("carrier"), F.lit(0)).cast("int").alias("carrier"), "sms_in_out"))
     agg = tagged.groupBy("uid", "carrier").agg(
         F.count(F.lit(1)).alias("messages"),

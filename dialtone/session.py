@@ -7,6 +7,7 @@ only a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -69,10 +70,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Folder under the shared storage where the job writes table ``name``."""
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Folder under the shared storage for table ``name`` of a job on the tables in ``base_dir``.
+
+    Each input folder has outputs of its own; a rerun on the same input replaces them.
+    """
     root = ensure_checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/{TABLES_SUBDIR}/{name}"
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{TABLES_SUBDIR}/{source}/{name}"
 
 
 def materialize(df):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.timecode import packed_day, packed_hour, packed_minute, packed_second
 
-UID_PATTERN = r"^u[0-9]+$"
+UID_PATTERN = r"^u[0-9]+\z"
 
 
 def _time_ok(t: Column, max_day: int) -> Column:

@@ -35,7 +35,7 @@ def read_log_stream(spark: SparkSession, name: str, folder: str, fmt: str = "par
 
 def ingest_stream(spark: SparkSession, name: str, folder: str, valid_path: str, quarantine_path: str,
                   checkpoint_path: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
-    """Start a query that validates new files of ``name`` and appends them to the two tables.
+    """Start a query that validates new files of ``name`` and adds them to the two tables, a folder per batch.
 
     With ``available_now`` the query processes every file present and
     stops; otherwise it keeps polling the folder.
@@ -44,8 +44,9 @@ def ingest_stream(spark: SparkSession, name: str, folder: str, valid_path: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         valid, bad = validate(batch)
-        valid.write.mode("append").parquet(valid_path)
-        bad.write.mode("append").parquet(quarantine_path)
+        # A batch that is replayed after a failure replaces what its first attempt wrote.
+        valid.write.mode("overwrite").parquet(f"{valid_path}/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
     writer = (read_log_stream(spark, name, folder, fmt).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path))

@@ -69,7 +69,7 @@ def test_ingest_splits_every_row(spark, odd_dir):
     from dialtone.session import table_path
     from dialtone.sources.schemas import CALL_LOG
     valid = runners.call_log_ingest(spark, odd_dir)
-    bad = spark.read.parquet(table_path(spark, "call_log_quarantine"))
+    bad = spark.read.parquet(table_path(spark, odd_dir, "call_log_quarantine"))
     total = TableSource(spark, odd_dir).calls().count()
     assert valid.count() + bad.count() == total
     assert bad.where(F.col("reason").isNull()).count() == 0

@@ -208,7 +208,7 @@ def test_streaming_ingest_matches_batch_ingest(spark, tiny_dir, tmp_path):
     query = ingest_stream(spark, "call_log", f"{tiny_dir}/call_log.parquet", str(tmp_path / "valid"),
                           str(tmp_path / "bad"), str(tmp_path / "checkpoint"))
     query.awaitTermination(120)
-    streamed = spark.read.parquet(str(tmp_path / "valid"))
+    streamed = spark.read.parquet(str(tmp_path / "valid")).drop("batch")
     batch, _ = ingest.validate_call_log(TableSource(spark, tiny_dir).calls())
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 

@@ -74,7 +74,7 @@ def test_rank_is_dense_and_ties_break_by_uid(spark):
 def test_ordered_file_reads_back_in_order(spark):
     rows = [(f"u{i:04d}", i % 2) for i in range(2000)]
     df = spark.createDataFrame(rows, "uid string, label int").repartition(6)
-    path = table_path(spark, "ordered_file_test")
+    path = table_path(spark, "ordered", "file_test")
     write_delimited(df.orderBy(F.col("uid").desc()), path)
     back = [r["uid"] for r in read_delimited_in_file_order(spark, path, "uid string, label int").collect()]
     assert back == sorted((u for u, _ in rows), reverse=True)
