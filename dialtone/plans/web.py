@@ -7,6 +7,8 @@ and Unicode form all make names distinct.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,47 +27,66 @@ def _measure(c: str):
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def usage_features(web: DataFrame) -> DataFrame:
+class WebAggregates:
+    """The two reductions of the log that all web features read, each computed once on first use.
+
+    ``by_day`` has a row per (user, type, date) and ``by_name`` one per
+    (user, type, name), with rows ``n`` and the totals of visits ``c``,
+    duration ``d``, download ``f`` and upload ``u``.  Missing types, dates
+    and names are groups of their own.
+    """
+
+    def __init__(self, web: DataFrame):
+        self.web = web
+
+    def _reduce(self, key: str) -> DataFrame:
+        return materialize(self.web.groupBy("uid", "wa_type", key).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(_measure("visit_cnt")).alias("c"),
+            F.sum(_measure("visit_dura")).alias("d"), F.sum(_measure("down_flow")).alias("f"),
+            F.sum(_measure("up_flow")).alias("u")))
+
+    @cached_property
+    def by_day(self) -> DataFrame:
+        return self._reduce("date")
+
+    @cached_property
+    def by_name(self) -> DataFrame:
+        return self._reduce("wa_name")
+
+
+def usage_features(a: WebAggregates) -> DataFrame:
     """The 28 scalar usage features per user with web rows."""
-    t, date = F.col("wa_type"), F.col("date")
-    u = web.groupBy("uid").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(date).alias("num"),
-        F.count_distinct("date").alias("day_num"),
-        F.count_distinct("wa_name").alias("wa_cate_num"),
-        *[e for s, v in SCOPES.items() for e in (
-            F.sum(F.when(t == v, 1)).alias(f"{s}_rows"),
-            F.count(F.when(t == v, date)).alias(f"{s}_num"),
-            F.sum(F.when(t == v, _measure("visit_cnt"))).alias(f"{s}_total_cnt"),
-            F.sum(F.when(t == v, _measure("visit_dura"))).alias(f"{s}_total_time"),
-            F.sum(F.when(t == v, _measure("down_flow"))).alias(f"{s}_down_flow"),
-            F.sum(F.when(t == v, _measure("up_flow"))).alias(f"{s}_up_flow"),
-        )],
-    )
-    # Distinct dates and names per type come from a small (user, type, name, date) reduction.
-    typed = web.where(t.isin(WEB, APP)).groupBy("uid", "wa_type").agg(
-        F.count_distinct("date").alias("days"), F.count_distinct("wa_name").alias("names"))
-    typed_u = typed.groupBy("uid").agg(*[e for s, v in SCOPES.items() for e in (
-        F.max(F.when(F.col("wa_type") == v, F.col("days"))).alias(f"{s}_day_num"),
-        F.max(F.when(F.col("wa_type") == v, F.col("names"))).alias(f"{s}_cate_num"))])
-    per_name = materialize(web.where(t.isin(WEB, APP) & F.col("wa_name").isNotNull())
-                           .groupBy("uid", "wa_type", "wa_name").agg(
-                               F.sum(_measure("visit_cnt")).alias("c"), F.sum(_measure("visit_dura")).alias("d"),
-                               F.sum(_measure("down_flow")).alias("f"), F.count(F.lit(1)).alias("n")))
-    peaks = per_name.groupBy("uid").agg(*[e for s, v in SCOPES.items() for e in (
-        F.max(F.when(F.col("wa_type") == v, F.col("c"))).alias(f"{s}_max_cnt"),
-        F.max(F.when(F.col("wa_type") == v, F.col("d"))).alias(f"{s}_max_time"),
-        F.max(F.when(F.col("wa_type") == v, F.col("f"))).alias(f"{s}_max_down_flow"))])
-    hot = name_hot_values(web, per_name)
-    j = u.join(typed_u, "uid", "left").join(peaks, "uid", "left").join(hot, "uid", "left")
+    t = F.col("wa_type")
+    per_date = a.by_day.groupBy("uid", "date").agg(
+        F.sum("n").alias("rows"),
+        *[F.sum(F.when(t == v, F.col(m))).alias(f"{s}_{m}") for s, v in SCOPES.items() for m in "ncdfu"])
+    dated = F.col("date").isNotNull()
+    days = per_date.groupBy("uid").agg(
+        F.coalesce(F.sum(F.when(dated, F.col("rows"))), F.lit(0)).alias("num"),
+        F.count("date").alias("day_num"),
+        *[e for s in SCOPES for e in (
+            F.sum(f"{s}_n").alias(f"{s}_rows"),
+            F.coalesce(F.sum(F.when(dated, F.col(f"{s}_n"))), F.lit(0)).alias(f"{s}_num"),
+            F.count(F.when(dated, F.col(f"{s}_n"))).alias(f"{s}_day_num"),
+            F.sum(f"{s}_c").alias(f"{s}_total_cnt"), F.sum(f"{s}_d").alias(f"{s}_total_time"),
+            F.sum(f"{s}_f").alias(f"{s}_down_flow"), F.sum(f"{s}_u").alias(f"{s}_up_flow"))])
+    named = a.by_name.where(F.col("wa_name").isNotNull()).groupBy("uid", "wa_name").agg(
+        F.sum("n").alias("rows"),
+        *[F.sum(F.when(t == v, F.col(m))).alias(f"{s}_{m}") for s, v in SCOPES.items() for m in "ncdf"])
+    names = named.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("wa_cate_num"),
+        *[e for s in SCOPES for e in (
+            F.count(f"{s}_n").alias(f"{s}_cate_num"), F.max(f"{s}_c").alias(f"{s}_max_cnt"),
+            F.max(f"{s}_d").alias(f"{s}_max_time"), F.max(f"{s}_f").alias(f"{s}_max_down_flow"))])
+    j = days.join(names, "uid", "left").join(name_hot_values(named), "uid", "left")
 
     def scoped(s, c):
-        return F.when(F.col(f"{s}_rows").isNotNull(), F.col(c))
+        return F.when(F.col(f"{s}_rows").isNotNull(), F.coalesce(F.col(c), F.lit(0)))
 
     sel = [
         scoped("web", "web_cate_num").alias(P + "web_cate_num"),
         scoped("app", "app_cate_num").alias(P + "app_cate_num"),
-        F.col("wa_cate_num").alias(P + "wa_cate_num"),
+        F.coalesce(F.col("wa_cate_num"), F.lit(0)).alias(P + "wa_cate_num"),
         F.col("num").alias(P + "num"),
         scoped("app", "app_num").alias(P + "app_num"),
         scoped("web", "web_num").alias(P + "web_num"),
@@ -73,36 +94,30 @@ def usage_features(web: DataFrame) -> DataFrame:
         scoped("web", "web_day_num").alias(P + "web_day_num"),
         F.col("day_num").alias(P + "day_num"),
     ]
-    for m in ("total_cnt", "total_time", "down_flow", "up_flow"):
-        for s in ("app", "web"):
-            sel.append(F.col(f"{s}_{m}").alias(f"{P}{s}_{m}"))
-    for m in ("max_cnt", "max_time", "max_down_flow"):
+    for m in ("total_cnt", "total_time", "down_flow", "up_flow", "max_cnt", "max_time", "max_down_flow"):
         for s in ("app", "web"):
             sel.append(F.col(f"{s}_{m}").alias(f"{P}{s}_{m}"))
-    out = j.select("uid", *[c.cast("bigint") for c in sel],
-                   ratio_b(scoped("web", "web_num"), "num").alias(P + "web_num_ratio"),
-                   F.coalesce(F.col("app_hot"), F.lit(0.0)).alias(P + "app_hot_value"),
-                   F.coalesce(F.col("web_hot"), F.lit(0.0)).alias(P + "web_hot_value"),
-                   ratio_b("app_total_time", "app_total_cnt").alias(P + "app_mean_time"),
-                   ratio_b("web_total_time", "web_total_cnt").alias(P + "web_mean_time"))
-    return out
+    return j.select("uid", *[c.cast("bigint") for c in sel],
+                    ratio_b(scoped("web", "web_num"), "num").alias(P + "web_num_ratio"),
+                    F.coalesce(F.col("app_hot"), F.lit(0.0)).alias(P + "app_hot_value"),
+                    F.coalesce(F.col("web_hot"), F.lit(0.0)).alias(P + "web_hot_value"),
+                    ratio_b("app_total_time", "app_total_cnt").alias(P + "app_mean_time"),
+                    ratio_b("web_total_time", "web_total_cnt").alias(P + "web_mean_time"))
 
 
-def name_hot_values(web: DataFrame, per_name: DataFrame) -> DataFrame:
+def name_hot_values(named: DataFrame) -> DataFrame:
     """Sum over all of a user's rows of the name's row share within each type.
 
-    A row contributes its name's share in the app (web) dictionary, or 0
-    when the name never occurs as an app (web) row; the type of the row
-    itself does not matter.
+    ``named`` has a row per (user, name).  A row of the log contributes its
+    name's share in the app (web) dictionary, or 0 when the name never
+    occurs as an app (web) row; the type of the row itself does not matter.
     """
-    dic = materialize(per_name.groupBy("wa_name").agg(*[e for s, v in SCOPES.items() for e in (
-        F.sum(F.when(F.col("wa_type") == v, F.col("n"))).alias(f"{s}_cnt"),)],
+    dic = materialize(named.groupBy("wa_name").agg(
+        F.sum("app_n").alias("app_cnt"), F.sum("web_n").alias("web_cnt"), F.sum("rows").alias("all_cnt"),
         F.count(F.lit(1)).alias("pairs")))
-    # Denominators: named rows per type; their sum bounds the pair count that decides hot names.
-    t_app, t_web, t_pairs = [per_name.select(F.sum(e).cast("double")).scalar() for e in (
-        F.when(F.col("wa_type") == APP, F.col("n")), F.when(F.col("wa_type") == WEB, F.col("n")), F.col("n"))]
-    rows = web.where(F.col("wa_name").isNotNull()).groupBy("uid", "wa_name").agg(F.count(F.lit(1)).alias("rows"))
-    e = lookup_join(rows, dic, "wa_name", "pairs", total=t_pairs)
+    # Share denominators; the number of named rows bounds the pair count that decides hot names.
+    t_app, t_web, t_pairs = [dic.select(F.sum(c).cast("double")).scalar() for c in ("app_cnt", "web_cnt", "all_cnt")]
+    e = lookup_join(named.select("uid", "wa_name", "rows"), dic, "wa_name", "pairs", total=t_pairs)
     return e.groupBy("uid").agg(
         F.sum(F.col("rows") * F.coalesce(F.col("app_cnt"), F.lit(0)) / t_app).alias("app_hot"),
         F.sum(F.col("rows") * F.coalesce(F.col("web_cnt"), F.lit(0)) / t_web).alias("web_hot"))
@@ -111,10 +126,10 @@ def name_hot_values(web: DataFrame, per_name: DataFrame) -> DataFrame:
 def _daily_specs():
     specs = []
     for scope in (WEB, APP):
-        specs.append((scope, ProfileSpec("date", None, DAYS, f"{P}{scope}_num_at_day")))
-        specs.append((scope, ProfileSpec("date", "coalesce(visit_dura, 0)", DAYS, f"{P}{scope}_time_at_day")))
-        specs.append((scope, ProfileSpec("date", "coalesce(down_flow, 0)", DAYS, f"{P}{scope}_flow_at_day")))
-    specs.append((None, ProfileSpec("date", "coalesce(up_flow, 0)", DAYS, f"{P}2_up_flow_at_day")))
+        specs.append((scope, ProfileSpec("date", "n", DAYS, f"{P}{scope}_num_at_day")))
+        specs.append((scope, ProfileSpec("date", "d", DAYS, f"{P}{scope}_time_at_day")))
+        specs.append((scope, ProfileSpec("date", "f", DAYS, f"{P}{scope}_flow_at_day")))
+    specs.append((None, ProfileSpec("date", "u", DAYS, f"{P}2_up_flow_at_day")))
     return specs
 
 
@@ -127,13 +142,13 @@ def daily_profile_names() -> list[str]:
     return names
 
 
-def daily_profiles(web: DataFrame) -> DataFrame:
+def daily_profiles(a: WebAggregates) -> DataFrame:
     """Per-day rows, time and download by type, and upload over all rows.
 
     Only rows with a date count; a user with no dated row in a scope is
     NULL in that scope's profiles.
     """
-    dated = web.where(F.col("date").isNotNull())
+    dated = a.by_day.where(F.col("date").isNotNull())
     blocks = []
     for scope in (WEB, APP, None):
         specs = [s for sc, s in _daily_specs() if sc == scope]
@@ -145,21 +160,22 @@ def daily_profiles(web: DataFrame) -> DataFrame:
 
 def web_features(web: DataFrame, roster: DataFrame) -> DataFrame:
     """The 371 web features per roster user (NULLs kept, ratios smoothed)."""
-    wide = attach_features(roster.select("uid"), [usage_features(web), daily_profiles(web)])
+    a = WebAggregates(web)
+    wide = attach_features(roster.select("uid"), [usage_features(a), daily_profiles(a)])
     ratios = [P + "web_num_ratio", P + "app_mean_time", P + "web_mean_time"]
     return wide.select(*[F.coalesce(F.col(c), F.lit(1.0)).alias(c) if c in ratios else F.col(c)
                          for c in wide.columns])
 
 
 def usage_block(web: DataFrame, roster: DataFrame) -> DataFrame:
-    wide = attach_features(roster.select("uid"), [usage_features(web)])
+    wide = attach_features(roster.select("uid"), [usage_features(WebAggregates(web))])
     ratios = [P + "web_num_ratio", P + "app_mean_time", P + "web_mean_time"]
     return wide.select(*[F.coalesce(F.col(c), F.lit(1.0)).alias(c) if c in ratios else F.col(c)
                          for c in wide.columns])
 
 
 def profiles_block(web: DataFrame, roster: DataFrame) -> DataFrame:
-    return attach_features(roster.select("uid"), [daily_profiles(web)])
+    return attach_features(roster.select("uid"), [daily_profiles(WebAggregates(web))])
 
 
 def name_popularity(web: DataFrame) -> DataFrame:

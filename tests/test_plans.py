@@ -38,7 +38,6 @@ def test_direction_filter_reaches_the_scan(spark, small_dir):
 @pytest.mark.parametrize("build, table, most", [
     (lambda src: calls.call_features(src.calls(), src.subscribers()), "call_log.parquet", 8),
     (lambda src: sms.sms_features(src.sms(), src.subscribers()), "sms_log.parquet", 10),
-    (lambda src: web.web_features(src.web(), src.subscribers()), "web_log.parquet", 9),
 ])
 def test_shared_aggregates_are_not_rederived(spark, small_dir, build, table, most):
     df = build(TableSource(spark, small_dir))
@@ -50,6 +49,21 @@ def test_shared_aggregates_are_not_rederived(spark, small_dir, build, table, mos
     assert all("], [], [" not in w for w in windows)
 
 
+def test_web_features_reduce_the_raw_log_twice(spark, small_dir, monkeypatch):
+    plans = []
+
+    def recorded(df, keep=web.materialize):
+        plans.append(_plan(df))
+        return keep(df)
+
+    monkeypatch.setattr(web, "materialize", recorded)
+    src = TableSource(spark, small_dir)
+    plans.append(_plan(web.web_features(src.web(), src.subscribers())))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "web_log.parquet" in line]
+    assert len(scans) == 2
+    assert not any("Expand" in plan for plan in plans)
+
+
 def test_hot_keys_join_like_a_plain_left_join(spark):
     from pyspark.sql import functions as F
 
