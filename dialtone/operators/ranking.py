@@ -12,7 +12,7 @@ many small windows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,24 +36,36 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return ranked.select(*df.columns, (F.col("_offset") + local + 1).cast("bigint").alias(name))
 
 
-def total_before(df: DataFrame, order: str, measure: str, name: str) -> DataFrame:
-    """Add ``name`` = sum of ``measure`` over all rows that come strictly before each row by ``order``.
+def totals_before(df: DataFrame, order: str, measures: Mapping[str, str], following: str | None = None) -> DataFrame:
+    """Add, per ``name: measure`` of ``measures``, the sum of ``measure`` over all rows strictly before each row.
 
     ``order`` must be unique per row.  The rows are range-partitioned and
     sorted (sampling keeps the partitions even), materialized once; each
-    partition's total becomes an offset (a window over one row per
-    partition) and a running sum inside the partition does the rest.
+    partition's totals become offsets (a window over one row per partition)
+    and running sums inside the partition do the rest.  ``following`` names
+    a column that takes the next row's ``order`` value (NULL in the last row).
     """
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(order).checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"))
-    totals = tagged.groupBy("_pid").agg(F.sum(measure).alias("_part"))
-    offsets = totals.select("_pid", F.coalesce(F.sum("_part").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.select("*", F.coalesce(F.sum(measure).over(inside), F.lit(0)).alias("_inside"))
-    return (ranked.join(F.broadcast(offsets), "_pid")
-                  .select(*df.columns, (F.col("_offset") + F.col("_inside")).alias(name)))
+    parts = Window.orderBy("_pid")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").agg(
+        F.min(order).alias("_first"), *[F.sum(m).alias(f"_part_{n}") for n, m in measures.items()])
+    offsets = offsets.select("_pid", F.lead("_first").over(parts).alias("_next"), *[
+        F.coalesce(F.sum(f"_part_{n}").over(earlier), F.lit(0)).alias(f"_offset_{n}") for n in measures])
+    rows = Window.partitionBy("_pid").orderBy(order)
+    before = rows.rowsBetween(Window.unboundedPreceding, -1)
+    inside = tagged.select("*", F.lead(order).over(rows).alias("_lead"), *[
+        F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_inside_{n}") for n, m in measures.items()])
+    after = [F.coalesce("_lead", "_next").alias(following)] if following else []
+    return inside.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, *[(F.col(f"_offset_{n}") + F.col(f"_inside_{n}")).alias(n) for n in measures], *after)
+
+
+def total_before(df: DataFrame, order: str, measure: str, name: str) -> DataFrame:
+    """``totals_before`` for a single measure."""
+    return totals_before(df, order, {name: measure})
 
 
 def hash_bucket(*parts: Column | str, buckets_bits: int = 16) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import null_safe_total, ratio_a
-from dialtone.operators.events import MINUTES, call_events
+from dialtone.operators.events import MINUTES, call_events, decode_call_times
 from dialtone.operators.popularity import lookup_join
+from dialtone.operators.profiles import WEEKDAYS, ProfileSpec, multi_profile
 from dialtone.operators.roster import attach_features
 from dialtone.session import materialize
 
@@ -27,9 +28,8 @@ def _key_pairs(ev: DataFrame, key: str) -> DataFrame:
                    F.sum(F.when(io == IN, 1)).alias("n_in")))
 
 
-def raw_count_popularity(ev: DataFrame, key: str, name: str) -> DataFrame:
+def raw_count_popularity(pairs: DataFrame, key: str, name: str) -> DataFrame:
     """``<name>``, ``out_<name>``, ``in_<name>``: sums of global key counts over distinct keys per scope."""
-    pairs = materialize(_key_pairs(ev, key))
     dic = materialize(pairs.groupBy(key).agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("users")))
     t_rows = pairs.select(F.sum("n").cast("double")).scalar()
     e = lookup_join(pairs, dic, key, "users", total=t_rows)
@@ -42,20 +42,18 @@ def raw_count_popularity(ev: DataFrame, key: str, name: str) -> DataFrame:
 
 def popularity_raw_counts(calls: DataFrame, roster: DataFrame) -> DataFrame:
     ev = call_events(calls)
-    blocks = [raw_count_popularity(ev, "opp", "opp_num_hot_value"),
-              raw_count_popularity(ev, "head", "opp_head_hot_value")]
+    blocks = [raw_count_popularity(materialize(_key_pairs(ev, "opp")), "opp", "opp_num_hot_value"),
+              raw_count_popularity(materialize(_key_pairs(ev, "head")), "head", "opp_head_hot_value")]
     return attach_features(roster.select("uid"), blocks)
 
 
 def _older_user_block(ev: DataFrame) -> DataFrame:
+    """Counts, days and minutes per user, from one row per (user, day)."""
     io, ln, t, d = F.col("io"), F.col("len"), F.col("ctype"), F.col("duration")
-    per_user = ev.groupBy("uid").agg(
+    per_day = ev.groupBy("uid", "day").agg(
         F.count(F.lit(1)).alias("num"),
         F.sum(F.when(io == OUT, 1)).alias("out_num"),
         F.sum(F.when(io == IN, 1)).alias("in_num"),
-        F.count_distinct("day").alias("day_num"),
-        F.count_distinct(F.when(io == OUT, F.col("day"))).alias("out_day_num_raw"),
-        F.count_distinct(F.when(io == IN, F.col("day"))).alias("in_day_num_raw"),
         F.sum(F.when(io == OUT, d)).alias("out_total_time"),
         F.sum(F.when(io == IN, d)).alias("in_total_time"),
         F.sum(F.when(t == 1, 1)).alias("type_1"),
@@ -74,11 +72,13 @@ def _older_user_block(ev: DataFrame) -> DataFrame:
         F.sum(F.when((io == IN) & (ln == 12), 1)).alias("in_opp_len_12"),
         F.sum(F.when((io == IN) & (ln.isNull() | ~ln.isin(11, 12)), 1)).alias("in_opp_len_other"),
     )
-    return per_user
+    totals = [F.sum(c).alias(c) for c in per_day.columns if c not in ("uid", "day")]
+    return per_day.groupBy("uid").agg(
+        *totals, F.count("day").alias("day_num"),
+        F.count("out_num").alias("out_day_num_raw"), F.count("in_num").alias("in_day_num_raw"))
 
 
-def _distinct_block(ev: DataFrame, key: str, prefix: str) -> DataFrame:
-    pairs = _key_pairs(ev, key)
+def _distinct_block(pairs: DataFrame, prefix: str) -> DataFrame:
     return pairs.groupBy("uid").agg(
         F.count(F.lit(1)).alias(prefix + "all"),
         F.count("n_out").alias(prefix + "out"),
@@ -88,9 +88,8 @@ def _distinct_block(ev: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 OLDER_BASE = [
-    "opp_num_hot_value", "out_opp_num_hot_value", "in_opp_num_hot_value",
-    "different_people_num", "out_different_people_num", "in_different_people_num",
-    "in_opp_num_hot_value_ratio", "in_different_people_num_ratio",
+    "opp_num_hot_value", "out_opp_num_hot_value", "in_opp_num_hot_value", "in_opp_num_hot_value_ratio",
+    "different_people_num", "out_different_people_num", "in_different_people_num", "in_different_people_num_ratio",
     "num", "out_num",
     "opp_head_hot_value", "out_opp_head_hot_value", "in_opp_head_hot_value",
     "opp_head_cate_num", "out_opp_head_cate_num",
@@ -113,10 +112,11 @@ def older_call_features(calls: DataFrame, roster: DataFrame, extended: bool = Fa
     """The older recipe's 28 call features (46 with ``extended``), durations in minutes."""
     ev = call_events(calls, unit=MINUTES)
     u = _older_user_block(ev)
-    opp = _distinct_block(ev, "opp", "o_")
-    head = _distinct_block(ev, "head", "h_")
-    pop_opp = raw_count_popularity(ev, "opp", "opp_num_hot_value")
-    pop_head = raw_count_popularity(ev, "head", "opp_head_hot_value")
+    opp_pairs, head_pairs = materialize(_key_pairs(ev, "opp")), materialize(_key_pairs(ev, "head"))
+    opp = _distinct_block(opp_pairs, "o_")
+    head = _distinct_block(head_pairs, "h_")
+    pop_opp = raw_count_popularity(opp_pairs, "opp", "opp_num_hot_value")
+    pop_head = raw_count_popularity(head_pairs, "head", "opp_head_hot_value")
     j = attach_features(roster.select("uid"), [u, opp, head, pop_opp, pop_head])
 
     def present(flag, value):
@@ -179,26 +179,25 @@ def older_call_features(calls: DataFrame, roster: DataFrame, extended: bool = Fa
 def direction_ratios(calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Older recipe's outgoing-versus-incoming ratios; never NULL (0 for silent users)."""
     ev = call_events(calls, unit=MINUTES)
-    io, d = F.col("io"), F.col("duration")
-    u = ev.groupBy("uid").agg(
-        F.count(F.lit(1)).alias("num"),
-        F.sum(F.when(io == OUT, 1)).alias("out_num"),
-        F.sum(F.when(io == IN, 1)).alias("in_num"),
-        F.count_distinct(F.when(io == OUT, F.col("day"))).alias("out_days"),
-        F.count_distinct(F.when(io == IN, F.col("day"))).alias("in_days"),
-        F.sum(d).alias("total"),
-        F.sum(F.when(io == OUT, d)).alias("out_time"),
-        F.sum(F.when(io == IN, d)).alias("in_time"),
-    )
-    opp = _distinct_block(ev, "opp", "o_")
+    u = _older_user_block(ev)
+    opp = _distinct_block(_key_pairs(ev, "opp"), "o_")
     j = attach_features(roster.select("uid"), [u, opp])
     return j.select(
         "uid",
         ratio_a("out_num", "num").alias(P + "out_num_ratio"),
         ratio_a("out_num", "in_num").alias(P + "out_in_ratio"),
-        ratio_a("out_days", "in_days").alias(P + "out_in_day_num_ratio"),
-        ratio_a("out_time", "in_time").alias(P + "out_in_total_time_ratio"),
+        ratio_a("out_day_num_raw", "in_day_num_raw").alias(P + "out_in_day_num_ratio"),
+        ratio_a("out_total_time", "in_total_time").alias(P + "out_in_total_time_ratio"),
         ratio_a("o_out", "o_in").alias(P + "out_in_different_people_num_ratio"),
         ratio_a("o_in", "o_all").alias(P + "in_different_people_num_ratio"),
-        ratio_a("total", "num").alias(P + "mean_time"),
+        ratio_a(null_safe_total("out_total_time", "in_total_time"), "num").alias(P + "mean_time"),
     )
+
+
+WEEKDAY_CALLS = ProfileSpec("weekday", None, WEEKDAYS, P + "nums_at_weekday", ("max", "min", "mean", "std"))
+
+
+def weekday_profile(calls: DataFrame, roster: DataFrame) -> DataFrame:
+    """Calls per weekday 1..7 with max, min, mean and std; calls of day 0 belong to no weekday."""
+    ev = decode_call_times(calls, day0_weekday=None)
+    return attach_features(roster.select("uid"), [multi_profile(ev, [WEEKDAY_CALLS])])

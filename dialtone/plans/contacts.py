@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.timecode import packed_day
 from dialtone.operators.events import decode_call_times, decode_sms_times
-from dialtone.operators.popularity import row_totals
+from dialtone.operators.popularity import lookup_join, row_totals
+from dialtone.operators.roster import attach_features
+from dialtone.session import materialize
 
 
 def counterparty_popularity(calls: DataFrame) -> DataFrame:
@@ -72,3 +74,30 @@ def user_contact_edges(calls: DataFrame, sms: DataFrame, subscribers: DataFrame)
         F.max("day").cast("int").alias("last_day"),
         F.count(F.lit(1)).cast("bigint").alias("active_days"))
     return edges.join(subscribers.select("uid"), "uid", "left_semi")
+
+
+def contact_risk_exposure(calls: DataFrame, sms: DataFrame, roster: DataFrame, labels: DataFrame) -> DataFrame:
+    """How far each subscriber's counterparties are shared with other subscribers known to be risky.
+
+    A contact counts once per subscriber, whichever log it is in.  Labels are
+    first summed per contact; a subscriber's own label is then taken off
+    again, so no pairs of subscribers are formed and nobody's own label
+    affects their own row.  ``exposure`` is the mean, over contacts with
+    another labelled subscriber, of the share of those who are risky (NULL
+    without such contacts).
+    """
+    both = calls.select("uid", F.col("call_opp_num").alias("contact")).unionByName(
+        sms.select("uid", F.col("sms_opp_num").alias("contact")))
+    known = labels.select("uid", F.lit(1).alias("own"), (F.col("label") == 1).cast("int").alias("own_risky"))
+    pairs = materialize(both.where(F.col("contact").isNotNull()).distinct().join(known, "uid", "left")
+                        .na.fill(0, ["own", "own_risky"]))
+    per_contact = materialize(pairs.groupBy("contact").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("own").alias("labelled"), F.sum("own_risky").alias("risky")))
+    shared = lookup_join(pairs, per_contact, "contact", "users")
+    others, risky = F.col("labelled") - F.col("own"), F.col("risky") - F.col("own_risky")
+    block = shared.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count(F.when(others > 0, 1)).alias("labelled_contacts"),
+        F.count(F.when(risky > 0, 1)).alias("risky_contacts"),
+        F.avg(F.when(others > 0, risky / others)).alias("exposure"))
+    counts = ["contacts", "labelled_contacts", "risky_contacts"]
+    return attach_features(roster.select("uid"), [block]).na.fill(0, counts)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtone.operators.ranking import global_rank, hash_bucket, shuffle_key, total_before
+from dialtone.operators.ranking import global_rank, hash_bucket, shuffle_key, total_before, totals_before
 
 BLEND_WEIGHTS = (0.55, 0.45)
 BLEND_THRESHOLD = 0.5
@@ -84,6 +84,28 @@ def roc_auc(scores: DataFrame, col: str = "proba") -> DataFrame:
     return agg.select(auc.alias("auc"), "positives", "negatives")
 
 
+def threshold_curve(scores: DataFrame) -> DataFrame:
+    """Precision, recall and F1 at every distinct probability, taken as an inclusive threshold.
+
+    ``is_best`` marks the highest F1; among ties, the highest threshold.
+    Recall is NULL when no user has label 1.
+    """
+    per_score = scores.groupBy((-F.col("proba")).alias("_order")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum((F.col("label") == 1).cast("int")).alias("_pos"))
+    above = totals_before(per_score, "_order", {"_n_above": "_n", "_pos_above": "_pos"})
+    positives = per_score.select(F.coalesce(F.sum("_pos"), F.lit(0))).scalar()
+    predicted, hits = F.col("predicted_positives"), F.col("true_positives")
+    curve = above.select(
+        (F.col("_n_above") + F.col("_n")).cast("bigint").alias("predicted_positives"),
+        (-F.col("_order")).alias("threshold"),
+        (F.col("_pos_above") + F.col("_pos")).cast("bigint").alias("true_positives"))
+    curve = curve.select("*", (hits / predicted).alias("precision"),
+                         F.when(positives > 0, hits / positives).alias("recall"),
+                         (2 * hits / (predicted + positives)).alias("f1"))
+    best = curve.select(F.max(F.struct("f1", "threshold"))["threshold"]).scalar()
+    return curve.select("*", (F.col("threshold") == best).alias("is_best"))
+
+
 def composite_score(scores: DataFrame, t: float = BLEND_THRESHOLD) -> DataFrame:
     """One row: F1 at ``t``, AUC, ``0.4*F1 + 0.6*AUC`` and predicted positives."""
     scored = apply_threshold(scores, t)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -137,51 +138,60 @@ def top_indices(model, names: Sequence[str], k: int = TOP_K) -> list[int]:
     return sorted(ranked)
 
 
-def out_of_fold_with_selection(estimators: Sequence, data: DataFrame, folds: DataFrame, names: Sequence[str],
-                               k: int = TOP_K, protocol: str = "in_fold", n_folds: int = 5,
-                               ranker=None) -> list[DataFrame]:
-    """Out-of-fold scores of several estimators on the ``k`` most important features.
+def kept_per_fold(data: DataFrame, folds: DataFrame, names: Sequence[str], k: int = TOP_K, protocol: str = "in_fold",
+                  n_folds: int = 5, ranker=None) -> list[list[int]]:
+    """Positions of the ``k`` features to use for each held-out fold.
 
     ``protocol="in_fold"`` (the default) ranks features with the
     class-weighted boosted trees fitted on each fold's training part only,
     so the held-out users never influence which features are kept.
     ``protocol="before_cv"`` ranks once on all labelled users before
     cross-validation, the older protocol; its scores are optimistic.
-    Selection slices the assembled feature vector, so no column is
-    re-assembled per fold.  ``ranker`` builds the ranking estimator
-    (default: the class-weighted boosted trees).
+    ``ranker`` builds the ranking estimator (default: the class-weighted
+    boosted trees).
     """
     ranker = ranker or weighted_boosted_trees
     if protocol not in ("in_fold", "before_cv"):
         raise ValueError(f"unknown selection protocol {protocol!r}")
     d = training_set(data.join(folds.select("uid", "fold"), "uid")).persist()
-    shared = top_indices(ranker().fit(d), names, k) if protocol == "before_cv" else None
+    if protocol == "before_cv":
+        kept = [top_indices(ranker().fit(d), names, k)] * n_folds
+    else:
+        with ThreadPoolExecutor(max_workers=n_folds) as pool:
+            kept = list(pool.map(lambda f: top_indices(ranker().fit(d.where(F.col("fold") != f)), names, k),
+                                 range(n_folds)))
+    d.unpersist()
+    return kept
+
+
+def out_of_fold_on(estimators: Sequence, data: DataFrame, folds: DataFrame, kept: Sequence[Sequence[int]]) -> list[DataFrame]:
+    """Out-of-fold scores of several estimators, each fold with its own ``kept`` feature positions.
+
+    The assembled feature vector is sliced, so no column is assembled anew per fold.
+    """
+    d = training_set(data.join(folds.select("uid", "fold"), "uid")).persist()
 
     def one_fold(f: int) -> list[DataFrame]:
-        train, test = d.where(F.col("fold") != f), d.where(F.col("fold") == f)
-        keep = shared if shared is not None else top_indices(ranker().fit(train), names, k)
-        slicer = VectorSlicer(inputCol=FEATURES, outputCol="selected", indices=keep)
-        train_s, test_s = slicer.transform(train), slicer.transform(test)
-        outs = []
-        for est in estimators:
-            model = est.copy().setFeaturesCol("selected").fit(train_s)
-            pred = probability_of_one(model.transform(test_s))
-            outs.append(pred.select("uid", F.col("label").cast("int").alias("label"), F.col("fold").cast("int"),
-                                    "proba"))
-        return outs
-
-    with ThreadPoolExecutor(max_workers=n_folds) as pool:
-        per_fold = list(pool.map(one_fold, range(n_folds)))
-    results = []
-    for i in range(len(estimators)):
-        out = per_fold[0][i]
-        for f in range(1, n_folds):
-            out = out.unionByName(per_fold[f][i])
-        results.append(materialize(out))
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="selected", indices=list(kept[f]))
+        train, test = [slicer.transform(d.where(part)) for part in (F.col("fold") != f, F.col("fold") == f)]
+        models = [est.copy().setFeaturesCol("selected").fit(train) for est in estimators]
+        return [probability_of_one(m.transform(test)).select(
+            "uid", F.col("label").cast("int").alias("label"), F.col("fold").cast("int"), "proba") for m in models]
+
+    with ThreadPoolExecutor(max_workers=len(kept)) as pool:
+        per_fold = list(pool.map(one_fold, range(len(kept))))
+    results = [materialize(reduce(DataFrame.unionByName, parts)) for parts in zip(*per_fold)]
     d.unpersist()
     return results
 
 
+def out_of_fold_with_selection(estimators: Sequence, data: DataFrame, folds: DataFrame, names: Sequence[str],
+                               k: int = TOP_K, protocol: str = "in_fold", n_folds: int = 5,
+                               ranker=None) -> list[DataFrame]:
+    """Out-of-fold scores of several estimators on the ``k`` features that ``kept_per_fold`` chooses."""
+    return out_of_fold_on(estimators, data, folds, kept_per_fold(data, folds, names, k, protocol, n_folds, ranker))
+
+
 def importance_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """``feature, score, rank`` from a fitted tree model (rank by score desc, then name).
 

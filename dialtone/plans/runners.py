@@ -8,17 +8,19 @@ save output write under the shared folder named by ``spark.checkpoint.dir``
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events, sms_events
 from dialtone.operators.roster import attach_features, melt_features
-from dialtone.plans import call_older, call_profiles, calls, contacts, evaluation, matrix, models, sms, web
+from dialtone.plans import call_older, call_profiles, calls, contacts, drift, evaluation, matrix, models, sms, web
 from dialtone.session import table_path
 from dialtone.sources import ingest
 from dialtone.sources.readers import TableSource
 from dialtone.sources.tables import read_table_back, write_delimited, write_feature_table, write_table
+from dialtone.streaming import daily_activity
 
 
 def _src(spark: SparkSession, base_dir: str) -> TableSource:
@@ -112,6 +114,12 @@ def call_features_older_extended(spark, base_dir):
     return call_older.older_call_features(src.calls(), _roster(src), extended=True)
 
 
+def call_weekday_profile_older(spark, base_dir):
+    """The older recipe's calls per weekday with max, min, mean and std, day 0 left uncounted."""
+    src = _src(spark, base_dir)
+    return call_older.weekday_profile(src.calls(), _roster(src))
+
+
 def call_direction_daily_profiles(spark, base_dir):
     """Outgoing and incoming calls per day 1..45 per subscriber, summarized, as feature rows."""
     src = _src(spark, base_dir)
@@ -131,6 +139,12 @@ def user_contact_edges(spark, base_dir):
     return contacts.user_contact_edges(src.calls(), src.sms(), src.subscribers())
 
 
+def contact_risk_exposure(spark, base_dir):
+    """How far each subscriber's counterparties are shared with others already labelled risky."""
+    src = _src(spark, base_dir)
+    return contacts.contact_risk_exposure(src.calls(), src.sms(), _roster(src), src.labels())
+
+
 # ---- SMS features ----------------------------------------------------------------------------
 
 def _sms_block(which):
@@ -144,6 +158,7 @@ sms_counts_and_ratios = _sms_block("counts")
 sms_contact_features = _sms_block("contacts")
 sms_peak_counts = _sms_block("peaks")
 sms_gap_stats = _sms_block("gaps")
+sms_hourly_contacts_profile = _sms_block("hourly_contacts")
 
 
 def sms_time_profiles(spark, base_dir):
@@ -216,24 +231,24 @@ def web_site_count_older(spark, base_dir):
 
 # ---- ingest, roster, storage -----------------------------------------------------------------
 
-def _ingest(spark, name, valid, bad):
+def _ingest(spark, base_dir, name, valid, bad):
     write_table(bad, table_path(spark, base_dir, f"{name}_quarantine"))
     return write_feature_table(valid, table_path(spark, base_dir, f"{name}_valid"))
 
 
 def call_log_ingest(spark, base_dir):
     valid, bad = ingest.validate_call_log(_src(spark, base_dir).calls())
-    return _ingest(spark, "call_log", valid, bad)
+    return _ingest(spark, base_dir, "call_log", valid, bad)
 
 
 def sms_log_ingest(spark, base_dir):
     valid, bad = ingest.validate_sms_log(_src(spark, base_dir).sms())
-    return _ingest(spark, "sms_log", valid, bad)
+    return _ingest(spark, base_dir, "sms_log", valid, bad)
 
 
 def web_log_ingest(spark, base_dir):
     valid, bad = ingest.validate_web_log(_src(spark, base_dir).web())
-    return _ingest(spark, "web_log", valid, bad)
+    return _ingest(spark, base_dir, "web_log", valid, bad)
 
 
 def risk_label_ingest(spark, base_dir):
@@ -267,6 +282,26 @@ def user_feature_matrix_job(spark, base_dir, with_profiles: bool = False):
     return melt_features(matrix.materialized_matrix(spark, src, with_profiles))
 
 
+def cohort_drift_report(spark, base_dir):
+    """Compare every feature's distribution in each cohort to be scored with the training cohort's."""
+    src = _src(spark, base_dir)
+    drift_rows = drift.cohort_drift(matrix.materialized_matrix(spark, src), src.subscribers())
+    return write_feature_table(drift_rows, table_path(spark, base_dir, "cohort_drift"))
+
+
+def daily_activity_stream_job(spark, base_dir):
+    """Bring the table of daily activity up to date with the logs in ``base_dir`` and return it.
+
+    A later run reads only the files that arrived since.
+    """
+    # A pattern that fits one name matches a single file as well as a folder of files.
+    folders = {name: f"{base_dir.rstrip('/')}/{name}.parque[t]" for name in ("call_log", "sms_log", "web_log")}
+    table = table_path(spark, base_dir, "daily_activity")
+    daily_activity.daily_activity_stream(
+        spark, folders, table, table_path(spark, base_dir, "daily_activity_checkpoint")).awaitTermination()
+    return daily_activity.current_activity(spark, table)
+
+
 def training_set_assembly(spark, base_dir):
     src = _src(spark, base_dir)
     m = matrix.materialized_matrix(spark, src)
@@ -345,6 +380,67 @@ def feature_set_evaluation_job(spark, base_dir, selection: str | None = None, k:
     return evaluation.composite_score(blend, evaluation.BLEND_THRESHOLD)
 
 
+def selected_feature_evaluation(spark, base_dir, k: int = models.TOP_K):
+    """Cross-validate the blend on the ``k`` best features, chosen in each training fold or once beforehand.
+
+    The difference between the two rows shows how much the second protocol
+    flatters the score.  Scores and kept features of both are written too.
+    """
+    src, _, names, data = _training(spark, base_dir)
+    folds = models.make_folds(src.labels())
+    estimators = [models.weighted_boosted_trees(), models.boosted_trees()]
+
+    def evaluate(protocol: str) -> DataFrame:
+        kept = models.kept_per_fold(data, folds, names, k, protocol)
+        chosen = [(f, names[i]) for f, positions in enumerate(kept) for i in positions]
+        write_table(spark.createDataFrame(chosen, "fold int, feature string"),
+                    table_path(spark, base_dir, f"selected_features_{protocol}"))
+        blend = evaluation.weighted_blend(*models.out_of_fold_on(estimators, data, folds, kept))
+        scores = write_feature_table(blend.select("uid", "label", "proba"),
+                                     table_path(spark, base_dir, f"selected_features_{protocol}_scores"))
+        return evaluation.composite_score(scores, evaluation.BLEND_THRESHOLD).select(
+            F.lit(protocol).alias("protocol"), "f1", "auc", "score", "predicted_positives")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        in_fold, before_cv = pool.map(evaluate, ("in_fold", "before_cv"))
+    return in_fold.unionByName(before_cv)
+
+
+def feature_channel_comparison_job(spark, base_dir):
+    """Cross-validate one model on each log's features, on all together and with the call profiles added.
+
+    One metrics row per feature set, on the same folds.  Scores, per-class
+    report and feature ranking of each set are written too.
+    """
+    src = _src(spark, base_dir)
+    tables = matrix.build_feature_tables(spark, src, with_profiles=True)
+    wide = write_feature_table(matrix.user_feature_matrix(src.subscribers(), list(tables.values())),
+                               table_path(spark, base_dir, "user_feature_matrix_with_profiles"))
+    call, sms_names, web_names, profiles = [matrix.feature_names(tables[t]) for t in (
+        *matrix.FEATURE_TABLES, "call_profile_features")]
+    together = call + sms_names + web_names
+    sets = {"call": call, "sms": sms_names, "web": web_names, "all": together, "all_with_profiles": together + profiles}
+    train = write_feature_table(matrix.training_rows(wide, src.labels()), table_path(spark, base_dir, "channel_training"))
+    folds = models.make_folds(train.select("uid", "label"))
+
+    def evaluate(item) -> DataFrame:
+        name, features = item
+        data = models.assemble(train, features)
+        scores = write_feature_table(models.out_of_fold(models.boosted_trees(), data, folds),
+                                     table_path(spark, base_dir, f"channel_{name}_scores"))
+        write_table(evaluation.classification_report(evaluation.apply_threshold(scores, evaluation.BLEND_THRESHOLD)),
+                    table_path(spark, base_dir, f"channel_{name}_report"))
+        ranking = models.importance_table(spark, models.boosted_trees().fit(models.training_set(data)), features)
+        write_table(ranking, table_path(spark, base_dir, f"channel_{name}_ranking"))
+        users = scores.select(F.count(F.lit(1))).scalar()
+        return evaluation.composite_score(scores, evaluation.BLEND_THRESHOLD).select(
+            F.lit(name).alias("feature_set"), F.lit(len(features)).cast("bigint").alias("features"),
+            users.alias("users"), "f1", "auc", "score", "predicted_positives")
+
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(evaluate, sets.items()))
+
+
 def model_comparison_job(spark, base_dir):
     """One metrics row per model on shared folds, and one for their mean."""
     src, _, _, data = _training(spark, base_dir)

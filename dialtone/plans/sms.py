@@ -28,6 +28,7 @@ OUT, IN = 0, 1
 HOURLY = ProfileSpec("hour", None, HOURS, P + "2_num_at_hour")
 DAILY = ProfileSpec("day", None, DAYS, P + "2_num_at_day")
 DAILY_CONTACTS = ProfileSpec("day", "v", DAYS, P + "2_different_people_num_at_day")
+HOURLY_CONTACTS = ProfileSpec("hour", "v", HOURS, P + "2_different_people_num_at_hour")
 SENT_DAILY = ProfileSpec("day", None, DAYS, P + "0_num_at_day")
 RECEIVED_DAILY = ProfileSpec("day", None, DAYS, P + "1_num_at_day")
 
@@ -202,6 +203,12 @@ def time_profiles(a: SmsAggregates) -> DataFrame:
     return counts.join(contacts, "uid")
 
 
+def hourly_contacts_profile(a: SmsAggregates) -> DataFrame:
+    """Distinct counterparties in each hour of day, over all days; a counterparty counts in every hour it occurs."""
+    met = a.ev.select("uid", "hour", "opp").distinct()
+    return multi_profile(met.groupBy("uid", "hour").agg(F.count("opp").alias("v")), [HOURLY_CONTACTS])
+
+
 def direction_profiles(a: SmsAggregates) -> DataFrame:
     sent = multi_profile(a.ev.where(F.col("io") == OUT), [SENT_DAILY])
     received = multi_profile(a.ev.where(F.col("io") == IN), [RECEIVED_DAILY])
@@ -236,7 +243,8 @@ def sms_features(sms: DataFrame, roster: DataFrame) -> DataFrame:
 def sms_block(sms: DataFrame, roster: DataFrame, which: str) -> DataFrame:
     a = SmsAggregates(sms_events(sms))
     builders = {"counts": counts_and_ratios, "contacts": contact_features, "peaks": peak_counts,
-                "time_profiles": time_profiles, "direction_profiles": direction_profiles, "gaps": gap_stats}
+                "time_profiles": time_profiles, "direction_profiles": direction_profiles, "gaps": gap_stats,
+                "hourly_contacts": hourly_contacts_profile}
     wide = attach_features(roster.select("uid"), [builders[which](a)])
     return finish(wide, COUNT_RATIOS + CONTACT_RATIOS, [P + "num"])
 
@@ -270,7 +278,7 @@ def popularity_raw_counts(sms: DataFrame, roster: DataFrame) -> DataFrame:
         "opp_head_hot_value", "in_opp_head_hot_value", "opp_len_hot_value")])
 
 
-OLDER_BASE = ["out_num", "in_num", "num", "out_in_num_ratio", "in_num_ratio",
+OLDER_BASE = ["out_num", "in_num", "out_in_num_ratio", "num", "in_num_ratio",
               "opp_num_hot_value", "out_opp_num_hot_value", "in_opp_num_hot_value",
               "different_people_num", "out_different_people_num", "in_different_people_num",
               "out_in_different_people_num_ratio", "opp_head_hot_value", "in_opp_head_hot_value",
@@ -294,13 +302,17 @@ def older_sms_features(sms: DataFrame, roster: DataFrame, extended: bool = False
     counts = counts_and_ratios(a)
     j = attach_features(roster.select("uid"), [counts, dp, lens, out_days] + pop)
     num = F.coalesce(F.col(P + "num"), F.lit(0))
+
+    def distinct(rows, count):  # 0 for messages without a counterparty, NULL without messages
+        return F.when(F.col(P + rows) > 0, F.coalesce(F.col(count), F.lit(0))).cast("bigint")
+
     cols = {
         "out_num": F.col(P + "out_num"), "in_num": F.col(P + "in_num"), "num": num.cast("bigint"),
         "out_in_num_ratio": ratio_a(P + "out_num", P + "in_num"),
         "in_num_ratio": ratio_a(P + "in_num", num),
-        "different_people_num": F.col("dp").cast("bigint"),
-        "out_different_people_num": F.when(F.col("dp_out") > 0, F.col("dp_out")).cast("bigint"),
-        "in_different_people_num": F.when(F.col("dp_in") > 0, F.col("dp_in")).cast("bigint"),
+        "different_people_num": distinct("num", "dp"),
+        "out_different_people_num": distinct("out_num", "dp_out"),
+        "in_different_people_num": distinct("in_num", "dp_in"),
         "out_in_different_people_num_ratio": ratio_a("dp_out", "dp_in"),
         "opp_head_cate_num": F.col(P + "opp_head_cate_num"),
         "opp_head_0_num": F.col(P + "opp_head_0_num"),
