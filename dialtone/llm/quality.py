@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.llm.ngram_model import KneserNey, language_models
@@ -58,14 +58,20 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def row_key() -> list[Column]:
+    """What a verdict belongs to: rows that share an id may still differ in text or language."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
+            F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
+
+
 def measured(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
-    """``doc_id, lang``, the five counts and ``log_perplexity`` of every whole text."""
+    """``doc_id, lang, text_hash``, the five counts and ``log_perplexity`` of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for lang, text in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
+            for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
                 text = text or ""
                 raw = text.encode("utf-8", "replace")
                 words = raw.split()
@@ -73,13 +79,14 @@ def measured(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
                              repeated_lines(text), repeated_words(words),
                              shared.value[lang].log_perplexity(raw) if raw else 0.0))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names)
+            yield pa.RecordBatch.from_arrays([*map(part.column, names[:3]), *columns], names)
 
     kinds = [pa.int64()] * 5 + [pa.float64()]
-    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
-    return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, log_perplexity double")
+    names = ["doc_id", "lang", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+             "log_perplexity"]
+    return docs.select(*row_key(), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, "
+             "n_dup_lines long, n_repeat_words long, log_perplexity double")
 
 
 def perplexity_quartiles(scores: DataFrame) -> DataFrame:
@@ -101,10 +108,15 @@ def judge_quality(docs: DataFrame, reach: float = REACH) -> DataFrame:
     return (scores.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
                   .select("doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           F.exp("log_perplexity").alias("perplexity"), "base_failed",
-                          (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept")))
+                          (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"), "text_hash"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge_quality`` keeps; rows without an id stay, as no verdict can be matched to them."""
-    rejected = judge_quality(docs).where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Each row follows its own verdict, also where ids are null or repeat with other texts.
+    """
+    rejected = judge_quality(docs).where(~F.col("kept")).select(F.struct("doc_id", "lang", "text_hash").alias("rejected"))
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(*row_key()).alias("key"))
+    same = [F.col(f"key.{name}").eqNullSafe(F.col(f"rejected.{name}")) for name in ("doc_id", "lang", "text_hash")]
+    return rows.join(rejected, same, "left_anti").select("doc.*")
