@@ -182,6 +182,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = M
     told apart, so they all stay.
     """
     found = near_duplicate_components(docs, shingle, most_bits)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.where(F.col("doc_id").isNull()).unionByName(named)

@@ -92,7 +92,8 @@ def test_copies_nulls_and_repeated_rows(make_docs):
 
 
 def test_rows_without_an_id_stay_and_other_columns_too(make_docs):
-    docs = make_docs((None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e")).withColumn("fingerprint", F.lit("kept"))
+    docs = make_docs((None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e")).select(
+        "text", "doc_id", F.lit("kept").alias("fingerprint"), F.lit(0).alias("kept_id"))
     kept = nd.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["fingerprint"]) for r in kept.collect()) == [(0, "kept"), (0, "kept"), (1, "kept")]
