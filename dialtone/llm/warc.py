@@ -14,7 +14,8 @@ HDFS and object storage.  A task writes under a name of its own attempt and rena
 the file at the end, so repeated attempts leave one whole archive.
 
 Defined results: a null payload is empty; a null URL has no target line; rows that
-repeat a page are records of their own; an empty table gives archives without records.
+repeat a page are records of their own; a page without an id may revisit another but
+is never revisited; an empty table gives archives without records.
 """
 
 from __future__ import annotations
@@ -48,8 +49,9 @@ def mark_revisits(pages: DataFrame, shortest: int = SHORTEST_SHARED) -> DataFram
     rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= shortest, F.sha1("payload")))
     shared = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    other = ~F.col("page_id").eqNullSafe(F.col("keeper"))
     return rows.join(stored(shared.select("digest", "keeper"), "shared-payloads"), "digest", "left").select(
-        "page_id", "url", "payload", F.when(F.col("page_id") < F.col("keeper"), F.col("keeper")).alias("refers_to"))
+        "page_id", "url", "payload", F.when(other, F.col("keeper")).alias("refers_to"))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:

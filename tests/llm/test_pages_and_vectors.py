@@ -57,6 +57,14 @@ def test_archives_give_back_every_page_once(spark, range_bytes):
         assert r["url"] == (None if r["page_id"] == 1 else f"http://h/{r['page_id']}%0D%0AX: y")
 
 
+def test_pages_without_an_id_revisit_equal_payloads(spark):
+    same = "copy " * 400
+    rows = [(None, "u", same), (4, "u", same), (4, "u", same), (None, "u", "x" * 2000), (None, "u", "x" * 2000)]
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    kinds = sorted((r["payload_bytes"], r["page_id"] or 0, r["record_type"], r["refers_to"] or 0) for r in found.collect())
+    assert kinds == [(2000, 0, "response", 0)] * 2 + [(2000, 0, "revisit", 4)] + [(2000, 4, "response", 0)] * 2
+
+
 def test_no_pages(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
