@@ -11,6 +11,7 @@ from dialtone.plans import contacts
 from dialtone.plans.drift import cohort_drift
 from dialtone.sources.schemas import TABLE_SCHEMAS
 from dialtone.streaming.daily_activity import current_activity, daily_activity_stream
+from dialtone.streaming.ingest import ingest_stream
 
 
 def test_drift_equals_the_distance_over_all_values(spark):
@@ -75,3 +76,20 @@ def test_late_rows_correct_their_day_after_a_restart(spark, tmp_path):
     assert (late["u1", 1]["calls"], late["u1", 1]["out_calls"], late["u1", 1]["call_seconds"]) == (3, 2, 60)
     assert late["u1", 2] == first["u1", 2]
     assert update() == late
+
+
+def test_a_replayed_batch_is_stored_once(spark, tmp_path):
+    _add(spark, tmp_path, "sms_log", *[{"uid": f"u{i:08d}", "sms_start_time": 2090000, "sms_in_out": 1} for i in range(5)])
+
+    def ingested():
+        ingest_stream(spark, "sms_log", f"{tmp_path}/sms_log", f"{tmp_path}/valid", f"{tmp_path}/quarantine",
+                      f"{tmp_path}/state").awaitTermination()
+        return sorted(r["uid"] for r in spark.read.parquet(f"{tmp_path}/valid").collect())
+
+    first = ingested()
+    assert len(first) == 5
+    # As if the query had failed after writing the batch, before it was marked as done.
+    for name in ("0", ".0.crc"):
+        (tmp_path / "state" / "commits" / name).unlink()
+    assert ingested() == first
+    assert (tmp_path / "state" / "commits" / "0").exists()
