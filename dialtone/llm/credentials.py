@@ -18,11 +18,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.llm.automata import Automaton
-from dialtone.llm.texts import share_of, slices
+from dialtone.llm.texts import slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
@@ -32,13 +33,16 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+WORD = re.compile(r"[A-Za-z-]{6,}")
 KINDS = ("assign", "access", "hex")
+ORDINARY = "ordinary"
 #: Marks the kind of a span that a learned format found.
 LEARNED = "_like"
 MASK = "[credential]"
 #: Examples per kind and ordinary words that the automata learn from; a fifth of the examples sets the threshold.
 EXAMPLES = 400
 WORDS = 4000
+SEED = 11
 MARGIN = 0.5
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -56,6 +60,16 @@ def rule_spans(text: str) -> list[tuple[Span, str]]:
     return found + [((m.start(), m.end(), "hex"), m[0]) for m in HEX.finditer(text)]
 
 
+def free_tokens(pattern: re.Pattern[str], text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of the pattern's matches that share no character with any of the spans."""
+    spans, at = sorted(spans), 0
+    for m in pattern.finditer(text):
+        while at < len(spans) and spans[at][1] <= m.start():
+            at += 1
+        if at == len(spans) or m.end() <= spans[at][0]:
+            yield m.start(), m.end(), m[0]
+
+
 class Formats:
     """Automata of the credentials' formats and of ordinary words, with the least likelihood per kind."""
 
@@ -79,11 +93,10 @@ class Formats:
     def spans(self, text: str) -> list[Span]:
         """All spans by start, then kind: those of the rules, and further tokens that fit a learned format."""
         found = [span for span, _ in rule_spans(text)]
-        for m in CANDIDATE.finditer(text):
-            if DIGIT.search(m[0]) and all(m.end() <= a or b <= m.start() for a, b, _ in found):
-                kind = self.kind_of(m[0])
-                if kind:
-                    found.append((m.start(), m.end(), kind + LEARNED))
+        for start, end, token in free_tokens(CANDIDATE, text, found):
+            kind = self.kind_of(token) if DIGIT.search(token) else None
+            if kind:
+                found.append((start, end, kind + LEARNED))
         order = {k: i for i, k in enumerate([*KINDS, *(k + LEARNED for k in KINDS)])}
         return sorted(found, key=lambda s: (s[0], order[s[2]]))
 
@@ -98,24 +111,49 @@ def mask_spans(text: str, spans: list[Span], mask: str = MASK) -> str:
     return "".join(out) + text[done:]
 
 
+class _Picks:
+    """For each bucket of a kind's values, the one with the smallest hash: a sample that equal values don't weigh in."""
+
+    def __init__(self, sizes: dict[str, int]):
+        self.sizes, self.least = sizes, {}
+
+    def add(self, kind: str, values: set[str]) -> None:
+        for value in values:
+            number = xxhash.xxh64_intdigest(value.encode("utf-8", "replace"), SEED)
+            key, rank = (kind, number % self.sizes[kind]), (number >> 1, value)
+            if key not in self.least or rank < self.least[key]:
+                self.least[key] = rank
+
+
 def learn_formats(docs: DataFrame, examples: int = EXAMPLES, words: int = WORDS) -> Formats:
-    """Formats from a bounded, hash-picked sample of the distinct credentials that the rules find in all texts."""
+    """Formats from hash-picked samples of the distinct credentials that the rules find, and of the distinct words.
+
+    All texts take part.  The hash decides which values stay, so a sample's
+    values begin and end as variedly as those of the whole table.
+    """
+    sizes = dict.fromkeys(KINDS, examples) | {ORDINARY: words}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        picks = _Picks(sizes)
         for part in slices(batches):
-            found = sorted({(kind, value) for text in part.column(0).to_pylist() if text
-                            for (_, _, kind), value in rule_spans(text)})
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)],
-                                             ["kind", "value"])
-
-    values = docs.select(F.col("text").cast("string")).mapInArrow(run, "kind string, value string").distinct()
-    # The kinds share one pass: each kind's first values by hash are the smallest of its hash buckets.
-    picked = values.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(examples)).alias("bucket")).agg(
-        F.min("value").alias("value")).orderBy("kind", "bucket").collect()
-    by_kind = {kind: [r["value"] for r in picked if r["kind"] == kind] for kind in KINDS}
-    ordinary = (docs.where(F.length("text") > 0).where(share_of(F.col("doc_id")) < 0.01)
-                    .select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z-]{6,})"))).alias("word"))
-                    .groupBy(F.pmod(F.xxhash64("word"), F.lit(words)).alias("bucket")).agg(F.min("word").alias("word")))
-    return Formats(by_kind, sorted(r["word"] for r in ordinary.collect()))
+            found: dict[str, set[str]] = {kind: set() for kind in sizes}
+            for text in filter(None, part.column(0).to_pylist()):
+                ruled = rule_spans(text)
+                for (_, _, kind), value in ruled:
+                    found[kind].add(value)
+                found[ORDINARY].update(word for _, _, word in free_tokens(WORD, text, [span for span, _ in ruled]))
+            for kind, values in found.items():
+                picks.add(kind, values)
+        rows = [(kind, bucket, *rank) for (kind, bucket), rank in picks.least.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+            (pa.string(), pa.int64(), pa.int64(), pa.string()))], ["kind", "bucket", "rank", "value"])
+
+    picked = (docs.select(F.col("text").cast("string"))
+                  .mapInArrow(run, "kind string, bucket long, rank long, value string")
+                  .groupBy("kind", "bucket").agg(F.min(F.struct("rank", "value")).alias("first"))
+                  .select("kind", "bucket", "first.value").orderBy("kind", "bucket").collect())
+    by_kind = {kind: [r["value"] for r in picked if r["kind"] == kind] for kind in sizes}
+    return Formats(by_kind, sorted(by_kind[ORDINARY]))
 
 
 def find_credentials(docs: DataFrame, formats: Formats) -> DataFrame:

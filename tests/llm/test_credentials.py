@@ -80,6 +80,19 @@ def test_learned_formats_add_spans_and_leave_clean_texts_alone(make_docs):
         assert plain_spans(text) <= set(formats.spans(text))
 
 
+def test_formats_of_many_values_know_every_beginning(make_docs):
+    rng = random.Random(12)
+
+    def value():
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=24))
+
+    docs = make_docs(*[(i, "\n".join(f"garden summer token = {value()}" for _ in range(200))) for i in range(100)])
+    formats = credentials.learn_formats(docs)
+    bare = [v for v in (value() for _ in range(400)) if credentials.DIGIT.search(v)]
+    found = sum(formats.spans(f"see {v} there") == [(4, 28, "assign" + credentials.LEARNED)] for v in bare)
+    assert found >= 0.8 * len(bare)
+
+
 def test_masks_replace_credentials_only(make_docs):
     docs, _ = corpus(make_docs)
     formats = credentials.learn_formats(docs)
