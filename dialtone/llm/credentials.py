@@ -3,7 +3,7 @@
 The rules find assignments to names like ``password``, access keys and long
 hexadecimal strings.  Their matches are labelled examples: one automaton per
 kind learns its format (``automata``), another one learns ordinary words.  Every
-other long token with a digit is a candidate.  It counts as a credential of the
+other token as long as an assigned value is a candidate.  It counts as a credential of the
 kind whose format makes it likeliest, if that is as likely as for the examples
 and clearly likelier than as an ordinary word.
 
@@ -31,9 +31,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
-WORD = re.compile(r"[A-Za-z-]{6,}")
+#: Tokens of the characters that assigned values have; shorter ones than a credential also show what is ordinary.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 KINDS = ("assign", "access", "hex")
 ORDINARY = "ordinary"
 #: Marks the kind of a span that a learned format found.
@@ -60,14 +59,17 @@ def rule_spans(text: str) -> list[tuple[Span, str]]:
     return found + [((m.start(), m.end(), "hex"), m[0]) for m in HEX.finditer(text)]
 
 
-def free_tokens(pattern: re.Pattern[str], text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """Start, end and characters of the pattern's matches that share no character with any of the spans."""
+def free_tokens(text: str, spans: list[Span]) -> Iterator[tuple[int, str]]:
+    """Start and characters of the tokens that share no character with any of the spans.
+
+    Full stops at a token's end are taken for the sentence's.
+    """
     spans, at = sorted(spans), 0
-    for m in pattern.finditer(text):
+    for m in TOKEN.finditer(text):
         while at < len(spans) and spans[at][1] <= m.start():
             at += 1
         if at == len(spans) or m.end() <= spans[at][0]:
-            yield m.start(), m.end(), m[0]
+            yield m.start(), m[0].rstrip(".")
 
 
 class Formats:
@@ -93,10 +95,10 @@ class Formats:
     def spans(self, text: str) -> list[Span]:
         """All spans by start, then kind: those of the rules, and further tokens that fit a learned format."""
         found = [span for span, _ in rule_spans(text)]
-        for start, end, token in free_tokens(CANDIDATE, text, found):
-            kind = self.kind_of(token) if DIGIT.search(token) else None
+        for start, token in free_tokens(text, found):
+            kind = self.kind_of(token) if len(token) >= SHORTEST_VALUE else None
             if kind:
-                found.append((start, end, kind + LEARNED))
+                found.append((start, start + len(token), kind + LEARNED))
         order = {k: i for i, k in enumerate([*KINDS, *(k + LEARNED for k in KINDS)])}
         return sorted(found, key=lambda s: (s[0], order[s[2]]))
 
@@ -141,7 +143,7 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES, words: int = WORDS)
                 ruled = rule_spans(text)
                 for (_, _, kind), value in ruled:
                     found[kind].add(value)
-                found[ORDINARY].update(word for _, _, word in free_tokens(WORD, text, [span for span, _ in ruled]))
+                found[ORDINARY].update(word for _, word in free_tokens(text, [span for span, _ in ruled]))
             for kind, values in found.items():
                 picks.add(kind, values)
         rows = [(kind, bucket, *rank) for (kind, bucket), rank in picks.least.items()]

@@ -88,11 +88,28 @@ def test_formats_of_many_values_know_every_beginning(make_docs):
 
     docs = make_docs(*[(i, "\n".join(f"garden summer token = {value()}" for _ in range(200))) for i in range(100)])
     formats = credentials.learn_formats(docs)
-    bare = [v for v in (value() for _ in range(400)) if credentials.DIGIT.search(v)]
+    bare = [value() for _ in range(400)]
     found = sum(formats.spans(f"see {v} there") == [(4, 28, "assign" + credentials.LEARNED)] for v in bare)
     assert found >= 0.8 * len(bare)
 
 
+@pytest.mark.parametrize(("alphabet", "length"), [
+    (string.ascii_letters + string.digits, 12), (string.ascii_letters, 20), (string.ascii_uppercase + string.digits + ".", 24)])
+def test_short_dotted_and_digitless_credentials_are_found(make_docs, alphabet, length):
+    rng = random.Random(13)
+    words = ["summer", "garden", "window-seat", "understanding", "longwinded", "internationalization", "www.example.org/path",
+             "2024-05-17", "192.168.10.250", "responsibilities", "and/or", "well-established"]
+
+    def value():
+        return "x" + "".join(rng.choices(alphabet, k=length - 2)) + "x"
+
+    docs = make_docs(*[(i, f"{' '.join(rng.choices(words, k=20))} secret: {value()}") for i in range(2000)])
+    formats = credentials.learn_formats(docs)
+    found = [formats.spans(f"see {value()}.") == [(4, 4 + length, "assign" + credentials.LEARNED)] for _ in range(200)]
+    assert sum(found) >= 160
+    assert formats.spans(" ".join(words)) == []
+
+
 def test_masks_replace_credentials_only(make_docs):
     docs, _ = corpus(make_docs)
     formats = credentials.learn_formats(docs)
