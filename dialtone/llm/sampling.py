@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from dialtone.llm.texts import share_of
 
-LABELS_MOST = 200
+#: With more labels than this, each gets fewer rows, but never fewer than LEAST_ROWS.
+LABELS_IN_FULL = 200
+LEAST_ROWS = 20
 
 
 def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int, seed: int = 7) -> DataFrame:
     """About ``per_label`` rows of each label (all, if it has fewer), picked by a hash of ``key``.
 
-    Only the ``LABELS_MOST`` commonest labels take part, so the sample's size
-    doesn't grow with the table.
+    Every label takes part.  Where there are many, each gives fewer rows, which
+    keeps the sample small.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(LABELS_MOST)
-    rate = F.lit(0.0)
-    for row in counts.collect():
-        rate = F.when(F.col(label) == F.lit(row[label]), F.lit(per_label / row["count"])).otherwise(rate)
-    return rows.where(share_of(F.col(key), seed) < rate)
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    if not counts:
+        return rows.limit(0)
+    wanted = min(per_label, max(LEAST_ROWS, per_label * LABELS_IN_FULL / len(counts)))
+    rates = F.create_map(*[F.lit(v) for row in counts for v in (row[label], wanted / row["count"])])
+    return rows.where(share_of(F.col(key), seed) < rates[F.col(label)])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from dialtone.llm import language
+from dialtone.llm.sampling import labelled_sample
 
 WORDS = {
     "en": ["the", "house", "stands", "where", "which", "thing", "nothing", "further", "weather", "should"],
@@ -71,6 +72,11 @@ def test_held_out_documents_and_odd_rows(make_docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_every_label_is_sampled(make_docs):
+    docs = make_docs(*[(i, "some text", f"l{i % 250}") for i in range(750)], (999, "no language", None))
+    assert labelled_sample(docs, "lang", "doc_id", 100).select("lang").distinct().count() == 250
+
+
 def test_nothing_to_learn_from(make_docs):
     docs = make_docs((1, "some text", None))
     row, = language.identify_languages(docs, language.learn_languages(docs)).collect()
