@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.llm import credentials, language, mixing, near_duplicates, packing, quality, toxicity
+from dialtone.llm import (credentials, filter_audit, language, mixing, near_duplicates, packing, quality,
+                          source_divergence, spot_signatures, toxicity)
 from dialtone.llm.url_filter import judge_urls
 from dialtone.llm.vector_search import search_vectors
 from dialtone.llm.warc import archive_pages
@@ -106,3 +107,22 @@ def duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates.near_duplicate_components(table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, in every order they could run in."""
+    return filter_audit.filter_interactions(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def source_divergences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each source differs from the others of its language, and the terms that set it apart."""
+    return source_divergence.source_divergence(table(spark, base_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, how well it survives an edit, and how like the next document it is."""
+    found = spot_signatures.compare_with_next(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        spot_signatures.as_text(F.col("signatures")).alias("fingerprint"),
+                        spot_signatures.as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
