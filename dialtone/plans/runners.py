@@ -333,19 +333,22 @@ oof_scores_random_forest = _oof(models.random_forest)
 oof_scores_logistic = _oof(models.Logistic)
 
 
-def feature_importance_ranking(spark, base_dir, fold: int | None = None):
-    """All features by importance, fitted on all labelled users or, with ``fold``, on those outside that fold."""
+def feature_importance_ranking(spark, base_dir, fold: int | None = None, folds: DataFrame | None = None, by: str = "gain"):
+    """All features by importance, fitted on all labelled users or, with ``fold``, on those outside that fold.
+
+    ``folds`` (``uid, fold``) takes the place of folds drawn from the labels.
+    Importance is what a feature's splits gain, or their number (``by="splits"``).
+    """
     src, _, names, data = _training(spark, base_dir)
     if fold is not None:
-        outside = models.make_folds(src.labels()).where(F.col("fold") != fold)
+        outside = (folds or models.make_folds(src.labels())).where(F.col("fold") != fold)
         data = data.join(outside.select("uid"), "uid", "left_semi")
-    model = models.weighted_boosted_trees().fit(models.training_set(data))
-    return models.importance_table(spark, model, names)
+    return models.importance_table(spark, models.weighted_boosted_trees().fit(data), names, by=by)
 
 
-def top_feature_selection(spark, base_dir, k: int = models.TOP_K, fold: int | None = None):
-    """The ``k`` most important features; ``fold`` as in ``feature_importance_ranking``."""
-    return models.top_features(feature_importance_ranking(spark, base_dir, fold), k)
+def top_feature_selection(spark, base_dir, k: int = models.TOP_K, fold: int | None = None, folds: DataFrame | None = None):
+    """The ``k`` most important features; ``fold`` and ``folds`` as in ``feature_importance_ranking``."""
+    return models.top_features(feature_importance_ranking(spark, base_dir, fold, folds), k)
 
 
 def stratified_folds(spark, base_dir):
@@ -361,17 +364,10 @@ def feature_set_evaluation_job(spark, base_dir, selection: str | None = None, k:
     """
     src, _, names, data = _training(spark, base_dir)
     folds = models.make_folds(src.labels())
-    # The model on all training users (for the feature ranking) does not depend on the folds, so it
-    # is fitted while the fold models train.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        full = pool.submit(lambda: models.weighted_boosted_trees().fit(models.training_set(data)))
-        if selection is None:
-            _, _, blend = models.oof_blend(data, folds)
-        else:
-            w, d = models.out_of_fold_with_selection(
-                [models.weighted_boosted_trees(), models.boosted_trees()], data, folds, names, k, selection)
-            blend = evaluation.weighted_blend(w, d).select("uid", "label", "proba")
-        full_model = full.result()
+    kept = models.kept_per_fold(data, folds, names, k, [selection])[0] if selection else None
+    boosters = [models.weighted_boosted_trees(), models.boosted_trees()]
+    scores, (full_model,) = models.cross_validate(data, folds, [(b, kept) for b in boosters], [models.Fit(boosters[0])])
+    blend = evaluation.weighted_blend(*scores).select("uid", "label", "proba")
     blend = write_feature_table(blend, table_path(spark, base_dir, "evaluation_oof_scores"))
     report = evaluation.classification_report(evaluation.apply_threshold(blend, evaluation.BLEND_THRESHOLD))
     write_table(report, table_path(spark, base_dir, "evaluation_report"))
@@ -388,22 +384,19 @@ def selected_feature_evaluation(spark, base_dir, k: int = models.TOP_K):
     """
     src, _, names, data = _training(spark, base_dir)
     folds = models.make_folds(src.labels())
-    estimators = [models.weighted_boosted_trees(), models.boosted_trees()]
-
-    def evaluate(protocol: str) -> DataFrame:
-        kept = models.kept_per_fold(data, folds, names, k, protocol)
-        chosen = [(f, names[i]) for f, positions in enumerate(kept) for i in positions]
+    boosters = [models.weighted_boosted_trees(), models.boosted_trees()]
+    kept = dict(zip(models.PROTOCOLS, models.kept_per_fold(data, folds, names, k), strict=True))
+    scores, _ = models.cross_validate(data, folds, [(b, kept[p]) for p in models.PROTOCOLS for b in boosters])
+    rows = []
+    for number, protocol in enumerate(models.PROTOCOLS):
+        chosen = [(f, names[i]) for f, positions in enumerate(kept[protocol]) for i in positions]
         write_table(spark.createDataFrame(chosen, "fold int, feature string"),
                     table_path(spark, base_dir, f"selected_features_{protocol}"))
-        blend = evaluation.weighted_blend(*models.out_of_fold_on(estimators, data, folds, kept))
-        scores = write_feature_table(blend.select("uid", "label", "proba"),
-                                     table_path(spark, base_dir, f"selected_features_{protocol}_scores"))
-        return evaluation.composite_score(scores, evaluation.BLEND_THRESHOLD).select(
-            F.lit(protocol).alias("protocol"), "f1", "auc", "score", "predicted_positives")
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        in_fold, before_cv = pool.map(evaluate, ("in_fold", "before_cv"))
-    return in_fold.unionByName(before_cv)
+        blend = evaluation.weighted_blend(*scores[2 * number:2 * number + 2]).select("uid", "label", "proba")
+        blend = write_feature_table(blend, table_path(spark, base_dir, f"selected_features_{protocol}_scores"))
+        rows.append(evaluation.composite_score(blend, evaluation.BLEND_THRESHOLD).select(
+            F.lit(protocol).alias("protocol"), "f1", "auc", "score", "predicted_positives"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def feature_channel_comparison_job(spark, base_dir):
@@ -423,22 +416,26 @@ def feature_channel_comparison_job(spark, base_dir):
     train = write_feature_table(matrix.training_rows(wide, src.labels()), table_path(spark, base_dir, "channel_training"))
     folds = models.make_folds(train.select("uid", "label"))
 
-    def evaluate(item) -> DataFrame:
-        name, features = item
-        data = models.assemble(train, features)
-        scores = write_feature_table(models.out_of_fold(models.boosted_trees(), data, folds),
-                                     table_path(spark, base_dir, f"channel_{name}_scores"))
+    names = together + profiles
+    data = models.assemble(train, names)
+    at = {name: [names.index(f) for f in features] for name, features in sets.items()}
+    booster = models.boosted_trees()
+    scores, rankers = models.cross_validate(data, folds, [(booster, [at[name]] * 5) for name in sets],
+                                            [models.Fit(booster, features=tuple(at[name])) for name in sets])
+
+    def evaluate(name: str, scores: DataFrame, ranker) -> DataFrame:
+        scores = write_feature_table(scores, table_path(spark, base_dir, f"channel_{name}_scores"))
         write_table(evaluation.classification_report(evaluation.apply_threshold(scores, evaluation.BLEND_THRESHOLD)),
                     table_path(spark, base_dir, f"channel_{name}_report"))
-        ranking = models.importance_table(spark, models.boosted_trees().fit(models.training_set(data)), features)
+        ranking = models.importance_table(spark, ranker, names, at[name])
         write_table(ranking, table_path(spark, base_dir, f"channel_{name}_ranking"))
         users = scores.select(F.count(F.lit(1))).scalar()
         return evaluation.composite_score(scores, evaluation.BLEND_THRESHOLD).select(
-            F.lit(name).alias("feature_set"), F.lit(len(features)).cast("bigint").alias("features"),
+            F.lit(name).alias("feature_set"), F.lit(len(at[name])).cast("bigint").alias("features"),
             users.alias("users"), "f1", "auc", "score", "predicted_positives")
 
     with ThreadPoolExecutor(max_workers=len(sets)) as pool:
-        return reduce(DataFrame.unionByName, pool.map(evaluate, sets.items()))
+        return reduce(DataFrame.unionByName, pool.map(evaluate, sets, scores, rankers))
 
 
 def model_comparison_job(spark, base_dir):
@@ -449,6 +446,7 @@ def model_comparison_job(spark, base_dir):
         [models.weighted_boosted_trees(), models.boosted_trees(), models.shallow_boosted_trees(),
          models.sampled_shallow_boosted_trees(), models.random_forest()], data, folds)
     blend = evaluation.weighted_blend(weighted, default).select("uid", "label", "proba")
+    write_table(sampled, table_path(spark, base_dir, "comparison_sampled_shallow_boosted_trees"))
     ensemble = evaluation.mean_ensemble([blend, shallow, sampled, forest])
     rows = []
     for name, scores, t in (("blend", blend, evaluation.BLEND_THRESHOLD),
@@ -464,21 +462,19 @@ def model_comparison_job(spark, base_dir):
     return out
 
 
-def _fit_blend_and_score(spark, train_data, cohort_data):
-    """Fit both boosters (concurrently; each fit is a distributed job) and blend their scores."""
-    w, d = models.fit_concurrently([models.weighted_boosted_trees(), models.boosted_trees()], train_data)
-    return evaluation.weighted_blend(models.score_with(w, cohort_data), models.score_with(d, cohort_data))
+def _fit_blend_and_score(train_data, cohort_data, features=None):
+    """Fit both boosters on the labelled users and blend their scores of the cohort."""
+    boosters = [models.weighted_boosted_trees(), models.boosted_trees()]
+    return evaluation.weighted_blend(*models.fit_and_score(boosters, train_data, cohort_data, features))
 
 
 def risk_scoring_job(spark, base_dir):
     """Select the top features, fit both boosters on labelled users, blend, threshold and rank test B."""
     src, m, names, data = _training(spark, base_dir)
-    ranking = models.importance_table(spark, models.weighted_boosted_trees().fit(models.training_set(data)), names)
-    top = [r["feature"] for r in models.top_features(ranking).orderBy("rank").collect()]
-    train = models.assemble(matrix.training_rows(m, src.labels()), top)
+    top = models.top_indices(models.weighted_boosted_trees().fit(data), names)
     cohort_users = src.subscribers().where(F.col("split") == "test_b").select("uid")
-    cohort = models.assemble(m.join(cohort_users, "uid", "left_semi"), top)
-    scores = _fit_blend_and_score(spark, train, cohort).select("uid", "proba")
+    cohort = models.assemble(m.join(cohort_users, "uid", "left_semi"), names)
+    scores = _fit_blend_and_score(data, cohort, top).select("uid", "proba")
     ranked = write_feature_table(evaluation.rank_by_risk(scores, evaluation.FINAL_THRESHOLD),
                                  table_path(spark, base_dir, "risk_ranking"))
     write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, base_dir, "risk_submission"))
@@ -491,7 +487,7 @@ def pseudo_label_retraining_job(spark, base_dir):
     src, m, names, data = _training(spark, base_dir)
     unlabelled = src.subscribers().where(F.col("split").isin("test_a", "test_b")).select("uid", "split")
     pool = models.assemble(m.join(unlabelled.select("uid"), "uid", "left_semi"), names)
-    round1 = write_feature_table(_fit_blend_and_score(spark, data, pool).select("uid", "proba"),
+    round1 = write_feature_table(_fit_blend_and_score(data, pool).select("uid", "proba"),
                                  table_path(spark, base_dir, "pseudo_round1_scores"))
     pseudo = evaluation.select_pseudo_labels(round1)
     pseudo = pseudo.join(src.labels().select("uid"), "uid", "left_anti")
@@ -502,7 +498,7 @@ def pseudo_label_retraining_job(spark, base_dir):
     train2 = models.assemble(matrix.training_rows(m, augmented.select("uid", "label")), names)
     test_b = src.subscribers().where(F.col("split") == "test_b").select("uid")
     cohort = models.assemble(m.join(test_b, "uid", "left_semi"), names)
-    scores = _fit_blend_and_score(spark, train2, cohort).select("uid", "proba")
+    scores = _fit_blend_and_score(train2, cohort).select("uid", "proba")
     flagged = scores.join(pseudo.select("uid", F.lit(1).alias("is_pseudo")), "uid", "left")
     out = flagged.select("uid", "proba", (F.col("proba") >= evaluation.FINAL_THRESHOLD).cast("int").alias("label"),
                          F.coalesce(F.col("is_pseudo"), F.lit(0)).cast("int").alias("is_pseudo"))

@@ -11,6 +11,7 @@ from dialtone.plans import evaluation, matrix, models, runners
 from dialtone.session import table_path
 from dialtone.sources.readers import TableSource
 
+BUILD = matrix.build_feature_tables
 LEARNERS = ("weighted_boosted_trees", "boosted_trees", "shallow_boosted_trees", "sampled_shallow_boosted_trees")
 
 
@@ -55,6 +56,12 @@ def test_comparison_ensemble_is_the_mean_of_different_models(spark, small_dir):
     for name, row in rows.items():
         found = _metrics(_stored(spark, small_dir, f"comparison_{name}"), 0.5 if name == "blend" else 0.4)
         assert (row["f1"], row["auc"]) == pytest.approx((found["f1"], found["auc"]))
+    parts = [_stored(spark, small_dir, f"comparison_{name}") for name in (
+        "blend", "shallow_boosted_trees", "sampled_shallow_boosted_trees", "random_forest")]
+    by_user = [{r["uid"]: r["proba"] for r in part.collect()} for part in parts]
+    assert len({tuple(sorted(scores.items())) for scores in by_user}) > 1
+    for row in _stored(spark, small_dir, "comparison_ensemble").collect():
+        assert row["proba"] == pytest.approx(sum(scores[row["uid"]] for scores in by_user) / 4)
 
 
 def test_selection_protocols_keep_k_features_per_fold(spark, small_dir):
@@ -80,11 +87,24 @@ def test_channels_are_compared_on_their_own_features(spark, small_dir):
         assert row["auc"] == pytest.approx(_metrics(scores, 0.5)["auc"])
 
 
-def test_selection_for_a_fold_ignores_labels_inside_it(spark, small_dir):
-    whole = runners.top_feature_selection(spark, small_dir, k=10).orderBy("rank").collect()
-    assert [r["rank"] for r in whole] == list(range(1, 11))
-    assert [r["score"] for r in whole] == sorted((r["score"] for r in whole), reverse=True)
-    assert runners.top_feature_selection(spark, small_dir, k=10, fold=0).count() == 10
+def test_selection_for_a_fold_ignores_labels_inside_it(spark, mid_dir, monkeypatch):
+    labels = TableSource(spark, mid_dir).labels()
+    folds = models.make_folds(labels).select("uid", "fold")
+
+    def ranking(turned):
+        """The ten best features for fold 0 after the labels of one fold are turned around."""
+        inside = folds.where(F.col("fold") == turned).select("uid", F.lit(1).alias("turn"))
+        changed = labels.join(inside, "uid", "left").select(
+            "uid", F.when(F.col("turn") == 1, 1 - F.col("label")).otherwise(F.col("label")).alias("label"))
+        monkeypatch.setattr(TableSource, "labels", lambda self: changed)
+        return [tuple(r) for r in runners.top_feature_selection(spark, mid_dir, 10, 0, folds).orderBy("rank").collect()]
+
+    monkeypatch.setattr(matrix, "build_feature_tables", BUILD)
+    monkeypatch.setattr(matrix, "materialized_matrix", lambda *_, stored=matrix.materialized_matrix(
+        spark, TableSource(spark, mid_dir)): stored)
+    before = ranking(None)
+    assert [r[2] for r in before] == list(range(1, 11)) and before[0][1] > 0
+    assert ranking(0) == before != ranking(1)
 
 
 def test_scored_cohort_is_ranked_and_filed_in_rank_order(spark, small_dir):
@@ -98,6 +118,8 @@ def test_scored_cohort_is_ranked_and_filed_in_rank_order(spark, small_dir):
 
 def test_pseudo_labels_mark_exactly_the_kept_users(spark, small_dir, monkeypatch):
     monkeypatch.setattr(evaluation, "select_pseudo_labels", partial(evaluation.select_pseudo_labels, lo=0.3, hi=0.7))
+    for name in ("weighted_boosted_trees", "boosted_trees"):  # the smallest table has too few rows for whole leaves
+        monkeypatch.setattr(models, name, partial(models.Boosting, rounds=10, fewest_rows=2))
     out = runners.pseudo_label_retraining_job(spark, small_dir)
     kept = {r["uid"] for r in spark.read.option("header", True).csv(table_path(spark, small_dir, "pseudo_labels")).collect()}
     assert kept
