@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events, sms_events
 from dialtone.operators.roster import attach_features, melt_features
-from dialtone.plans import call_older, call_profiles, calls, contacts, drift, evaluation, matrix, models, sms, web
+from dialtone.plans import (call_older, call_profiles, call_timing, calls, contacts, drift, evaluation, matrix, models,
+                            sms, web)
 from dialtone.session import table_path
 from dialtone.sources import ingest
 from dialtone.sources.readers import TableSource
 from dialtone.sources.tables import read_table_back, write_delimited, write_feature_table, write_table
-from dialtone.streaming import daily_activity
+from dialtone.streaming import contact_sessions, daily_activity
 
 
 def _src(spark: SparkSession, base_dir: str) -> TableSource:
@@ -289,16 +290,38 @@ def cohort_drift_report(spark, base_dir):
     return write_feature_table(drift_rows, table_path(spark, base_dir, "cohort_drift"))
 
 
+def call_back_delay(spark, base_dir):
+    return call_timing.call_back_delay(_src(spark, base_dir).calls())
+
+
+def simultaneous_calls(spark, base_dir):
+    return call_timing.simultaneous_calls(_src(spark, base_dir).calls())
+
+
+def _log_folders(base_dir):
+    # A pattern that fits one name matches a single file as well as a folder of files.
+    return {name: f"{base_dir.rstrip('/')}/{name}.parque[t]" for name in ("call_log", "sms_log", "web_log")}
+
+
+def contact_session_stream_job(spark, base_dir):
+    """Bring the table of contact sessions up to date with the calls and messages in ``base_dir`` and return it.
+
+    A later run reads only the files that arrived since.
+    """
+    table = table_path(spark, base_dir, "contact_sessions")
+    contact_sessions.contact_session_stream(
+        spark, _log_folders(base_dir), table, table_path(spark, base_dir, "contact_sessions_checkpoint")).awaitTermination()
+    return contact_sessions.current_sessions(spark, table)
+
+
 def daily_activity_stream_job(spark, base_dir):
     """Bring the table of daily activity up to date with the logs in ``base_dir`` and return it.
 
     A later run reads only the files that arrived since.
     """
-    # A pattern that fits one name matches a single file as well as a folder of files.
-    folders = {name: f"{base_dir.rstrip('/')}/{name}.parque[t]" for name in ("call_log", "sms_log", "web_log")}
     table = table_path(spark, base_dir, "daily_activity")
     daily_activity.daily_activity_stream(
-        spark, folders, table, table_path(spark, base_dir, "daily_activity_checkpoint")).awaitTermination()
+        spark, _log_folders(base_dir), table, table_path(spark, base_dir, "daily_activity_checkpoint")).awaitTermination()
     return daily_activity.current_activity(spark, table)
 
 

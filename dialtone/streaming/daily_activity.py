@@ -55,6 +55,9 @@ def daily_activity_stream(spark: SparkSession, folders: dict[str, str], table: s
     def write_changed_days(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
+    # The state grows with subscribers and days, so it is kept on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_changed_days)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
