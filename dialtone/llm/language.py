@@ -222,8 +222,13 @@ def label_words(texts: list[list[bytes]], scores: WordScores) -> Iterator[np.nda
 
 
 def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> LanguageField | None:
-    """A field for the values of ``lang``, from about ``per_language`` documents of each; None if there are none."""
-    usable = docs.select("doc_id", "lang", "text").where(F.length("text").between(1, LONGEST))
+    """A field for the values of ``lang``, from about ``per_language`` documents of each; None if there are none.
+
+    Of a text longer than LONGEST it reads a passage of that length, from a place that depends on its id.
+    """
+    size = F.length("text")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(size - LONGEST, F.lit(0)) + 1).cast("int") + 1
+    usable = docs.select("doc_id", "lang", F.substr("text", start, F.lit(LONGEST)).alias("text")).where(size > 0)
     found = labelled_sample(usable, "lang", "doc_id", per_language).select("lang", "text").collect()
     return fit_field([(r["lang"], r["text"]) for r in found if r["text"].split()]) if found else None
 

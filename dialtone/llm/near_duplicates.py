@@ -13,8 +13,9 @@ outside a boundary also goes to the inner side, so that every close pair meets
 in some leaf, where the whole fingerprints are compared.
 
 Defined results: null and empty texts have fingerprint zero and link like any
-other; rows that repeat a doc_id or a text share a component; a component of
-rows without ids has a null id; an empty table gives an empty result.
+other; rows that repeat a text share a component, and different texts with one
+doc_id are documents of their own; a component of rows without ids has a null id;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.llm.components import component_roots
 from dialtone.llm.storage import stored
 from dialtone.llm.texts import share_of, slices
+from dialtone.operators.popularity import lookup_join
 
 SHINGLE = 4
 MOST_BITS = 4
@@ -55,16 +57,21 @@ def simhash(text: str | None, shingle: int = SHINGLE, seed: int = SEED) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
+def _identity() -> list[Column]:
+    """What tells documents apart: ids may repeat with different texts."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
+
+
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE, seed: int = SEED) -> DataFrame:
-    """``doc_id, fingerprint`` of every document; the fingerprint's 64 bits as a signed long."""
+    """``doc_id, text_hash, fingerprint`` of every document; the fingerprint's 64 bits as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            marks = np.array([simhash(t, shingle, seed) for t in part.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(marks.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            marks = np.array([simhash(t, shingle, seed) for t in part.column(2).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(marks.view(np.int64))],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(*_identity(), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, text_hash long, fingerprint long")
 
 
 class VantageTree:
@@ -166,22 +173,34 @@ def close_links(nodes: DataFrame, most_bits: int = MOST_BITS, leaf: int = LEAF,
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id``: the smallest doc_id that a chain of links reaches."""
+    """``doc_id, text_hash, fingerprint, component_id, first`` of every document.
+
+    ``component_id`` is the smallest doc_id that a chain of links reaches, and ``first`` the
+    smallest pair of doc_id and text_hash in the component; both are null if none has an id.
+    """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    # Groups without any id sort behind the others and stay without a component.
-    nodes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    roots = component_roots(close_links(nodes.where(F.col("node").isNotNull()), most_bits))
-    named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(stored(named, "components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    nodes = stored(marked.groupBy("fingerprint").agg(F.min(named).alias("first")), "nodes")
+    roots = component_roots(close_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), most_bits))
+    members = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("component"))
+    members = stored(members, "members")
+    leaders = stored(members.groupBy("component").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("nodes")),
+                     "leaders")
+    found = stored(lookup_join(members.drop("first"), leaders, "component", "nodes").select("fingerprint", "first"),
+                   "components")
+    return marked.join(found, "fingerprint").select("doc_id", "text_hash", "fingerprint",
+                                                    F.col("first.doc_id").alias("component_id"), "first")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents without their near duplicates: of each component the row with the smallest doc_id stays.
 
-    Of rows that repeat this doc_id one stays.  Rows without an id can't be
-    told apart, so they all stay.
+    Different texts that share an id are judged on their own; of exact repeats of
+    the row that stays there is one.  Rows without an id can't be told apart, so they all stay.
     """
     found = near_duplicate_components(docs, shingle, most_bits)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(named)
+    kept = found.where(F.struct("doc_id", "text_hash") == F.col("first")).select(F.col("first").alias("kept")).distinct()
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("doc"), F.struct(*_identity()).alias("key"))
+    named = rows.join(kept, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"])
+    return docs.where(F.col("doc_id").isNull()).unionByName(named.select("doc.*"))

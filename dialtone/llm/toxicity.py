@@ -250,10 +250,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel | None:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel | None:
-    """A model from about ``per_label`` documents of each value of ``labels.toxic``."""
+    """A model from about ``per_label`` documents of each value of ``labels.toxic``.
+
+    An insult may stand anywhere, so texts are read whole.  Where a label's texts are longer than LONGEST on
+    average, there are fewer of them.
+    """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
-    usable = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST))
-    picked = F.broadcast(labelled_sample(marked, "toxic", "doc_id", per_label))  # bounded by per_label
+    usable = docs.select("doc_id", "text").where(F.length("text") > 0)
+    sized = marked.join(usable.select("doc_id", F.length("text").alias("size")), "doc_id")
+    picked = labelled_sample(sized, "toxic", "doc_id", per_label, size="size", mean_size=LONGEST).select("doc_id", "toxic")
+    picked = F.broadcast(picked.distinct())  # bounded by per_label
     rows = sorted((r["doc_id"], r["text"], r["toxic"]) for r in usable.join(picked, "doc_id").collect())
     toxic = np.array([r[2] == 1 for r in rows], bool)
     model = fit_toxicity([r[1] for r in rows], toxic) if rows else None

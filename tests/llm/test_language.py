@@ -82,3 +82,12 @@ def test_nothing_to_learn_from(make_docs):
     row, = language.identify_languages(docs, language.learn_languages(docs)).collect()
     assert row["lang_pred"] == "und"
     assert language.identify_languages(docs.limit(0), None).count() == 0
+
+
+def test_a_language_with_only_long_texts_is_learned(make_docs):
+    # Invented sentences in two languages; the Spanish ones are repeated to a very long text.
+    english = "the house stands near the river and we walk there every day with our old dog "
+    spanish = "la casa está cerca del río y caminamos allí todos los días con nuestro perro viejo "
+    docs = make_docs(*[(i, english * 3, "en") for i in range(10)], *[(i + 10, spanish * 400, "es") for i in range(5)])
+    found = language.identify_languages(docs, language.learn_languages(docs)).collect()
+    assert all(r["lang_pred"] == ("en" if r["doc_id"] < 10 else "es") for r in found)

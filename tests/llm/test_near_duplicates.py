@@ -91,6 +91,13 @@ def test_copies_nulls_and_repeated_rows(make_docs):
     assert sorted(r["doc_id"] for r in nd.keep_one_of_each(docs).collect()) == [3, 7, 8]
 
 
+def test_different_texts_with_one_id_all_survive(make_docs):
+    texts = [" ".join(f"{kind}{i}" for i in range(80)) for kind in "abc"]
+    docs = make_docs((7, texts[0]), (7, texts[1]), (7, texts[2]), (5, texts[1]), (9, texts[2]))
+    kept = {(r["doc_id"], r["text"]) for r in nd.keep_one_of_each(docs).collect()}
+    assert kept == {(7, texts[0]), (5, texts[1]), (7, texts[2])}
+
+
 def test_rows_without_an_id_stay_and_other_columns_too(make_docs):
     docs = make_docs((None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e")).select(
         "text", "doc_id", F.lit("kept").alias("fingerprint"), F.lit(0).alias("kept_id"))

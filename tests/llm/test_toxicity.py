@@ -76,3 +76,14 @@ def test_nothing_to_learn_from(spark, make_docs):
     assert toxicity.learn_toxicity(docs, labels.limit(0)) is None
     assert {r["score"] for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
     assert toxicity.score_toxicity(docs.limit(0), None).count() == 0
+
+
+def test_toxic_texts_that_are_all_long_are_learned_from(spark, make_docs):
+    rng = random.Random(6)
+    docs = make_docs(*[(i, sentence(rng, i % 5 == 0, 4000 if i % 5 == 0 else 30)) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert docs.where("doc_id % 5 = 0 and length(text) > 20000").count() == 40
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(
+        make_docs((1, sentence(rng, True)), (2, sentence(rng, False))), model).collect()}
+    assert scores[1] >= toxicity.TOXIC_FROM > scores[2]
