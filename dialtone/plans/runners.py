@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events, sms_events
 from dialtone.operators.roster import attach_features, melt_features
-from dialtone.plans import (call_older, call_profiles, call_timing, calls, contacts, drift, evaluation, matrix, models,
-                            sms, web)
+from dialtone.plans import (activity, call_older, call_profiles, call_timing, calls, contact_sets, contacts, drift, evaluation,
+                            matrix, models, sms, web)
 from dialtone.session import table_path
 from dialtone.sources import ingest
 from dialtone.sources.readers import TableSource
@@ -146,6 +146,40 @@ def contact_risk_exposure(spark, base_dir):
     return contacts.contact_risk_exposure(src.calls(), src.sms(), _roster(src), src.labels())
 
 
+def contact_risk_propagation(spark, base_dir):
+    """Known risk labels spread through shared contacts over any number of hops."""
+    src = _src(spark, base_dir)
+    return contact_sets.spread_risk(src.calls(), src.sms(), _roster(src), src.labels())
+
+
+def rolling_week_contacts(spark, base_dir):
+    """Distinct contacts of the last seven days, per subscriber and day."""
+    src = _src(spark, base_dir)
+    return contact_sets.rolling_contacts(src.calls(), src.sms(), _roster(src))
+
+
+def similar_contact_sets(spark, base_dir):
+    """Pairs of subscribers who share at least half of their contacts, as one person with two subscriptions would."""
+    src = _src(spark, base_dir)
+    return contact_sets.similar_contact_sets(src.calls(), src.sms())
+
+
+# ---- activity totals -------------------------------------------------------------------------
+
+def activity_cube(spark, base_dir):
+    """Calls, messages and active subscribers by cohort, direction, weekday and carrier, with all subtotals."""
+    src = _src(spark, base_dir)
+    return activity.activity_cube(src.calls(), src.sms(), src.subscribers(), src.carriers())
+
+
+def contact_sketch_table(spark, base_dir):
+    """Store a summary per subscriber and day, and answer every range of days from the stored summaries."""
+    src, path = _src(spark, base_dir), table_path(spark, base_dir, "contact_sketches")
+    sketches = activity.contact_sketches(src.calls())
+    write_table(sketches, path, partition_by="day")
+    return activity.contacts_of_all_ranges(read_table_back(spark, path, sketches.schema), src.subscribers())
+
+
 # ---- SMS features ----------------------------------------------------------------------------
 
 def _sms_block(which):

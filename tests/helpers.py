@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ("subscribers", "risk_labels", "call_log", "sms_log", "web_log", "carrier_prefixes")
 KEY_CANDIDATES = ("uid", "day", "feature", "call_opp_num", "opp_num", "carrier", "wa_type", "wa_name", "class", "pred",
-                  "session_start", "call_start_time", "call_end_time")
+                  "session_start", "call_start_time", "call_end_time", "uid_a", "uid_b", "level", "split", "in_out", "weekday")
 
 
 def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
