@@ -10,16 +10,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtone.operators.events import call_events, sms_events
+from dialtone.operators.boosting import rows_of
+from dialtone.operators.contributions import contributions, node_scores
 from dialtone.operators.roster import attach_features, melt_features
-from dialtone.plans import (activity, call_older, call_profiles, call_timing, calls, contact_sets, contacts, drift, evaluation,
-                            matrix, models, sms, web)
+from dialtone.plans import (activity, call_older, call_profiles, call_timing, calls, contact_sets, contacts, documents, drift,
+                            evaluation, matrix, models, sms, web)
 from dialtone.session import table_path
 from dialtone.sources import ingest
-from dialtone.sources.readers import TableSource
+from dialtone.sources.readers import FirstDays, TableSource
 from dialtone.sources.tables import read_table_back, write_delimited, write_feature_table, write_table
 from dialtone.streaming import contact_sessions, daily_activity
 
@@ -359,6 +361,17 @@ def daily_activity_stream_job(spark, base_dir):
     return daily_activity.current_activity(spark, table)
 
 
+def subscriber_documents(spark, base_dir):
+    """Store one nested document of all features per subscriber and return the documents as JSON text."""
+    src = _src(spark, base_dir)
+    tables = matrix.build_feature_tables(spark, src)
+    members = dict(zip(("calls", "messages", "web"), [tables[t] for t in matrix.FEATURE_TABLES], strict=True))
+    stored = write_feature_table(documents.feature_documents(_roster(src), members),
+                                 table_path(spark, base_dir, "subscriber_documents"))
+    return stored.select("uid", F.to_json("document").alias("document"), F.col("calls_values").alias("call_values"),
+                         F.col("messages_values").alias("sms_values"), "web_values")
+
+
 def training_set_assembly(spark, base_dir):
     src = _src(spark, base_dir)
     m = matrix.materialized_matrix(spark, src)
@@ -563,3 +576,45 @@ def pseudo_label_retraining_job(spark, base_dir):
     ranked = evaluation.rank_by_risk(out.select("uid", "proba"), evaluation.FINAL_THRESHOLD)
     write_delimited(ranked.orderBy("rank").select("uid", "label"), table_path(spark, base_dir, "pseudo_submission"))
     return out
+
+
+def risk_reason_report_job(spark, base_dir):
+    """Score the test B users and say which features raised or lowered each one's risk, and by how much."""
+    src, m, names, data = _training(spark, base_dir)
+    model = models.weighted_boosted_trees().fit(data)
+    cohort = m.join(src.subscribers().where(F.col("split") == "test_b").select("uid"), "uid", "left_semi")
+    found = contributions(rows_of(models.assemble(cohort, names), "uid"), model, node_scores(rows_of(data), model), names)
+    order = Window.partitionBy("uid").orderBy(F.desc("contribution"), "feature")
+    report = found.select("uid", "feature", "value", "contribution",
+                          F.row_number().over(order).cast("bigint").alias("reason_rank"), "proba")
+    return write_feature_table(report, table_path(spark, base_dir, "risk_reasons"))
+
+
+def early_detection_job(spark, base_dir, last_days=(7, 14, 28, 45)):
+    """Cross-validate the class-weighted trees on only the first days of the logs, one metrics row per ``last_days``.
+
+    Every feature is rebuilt from the rows up to that day.  The folds are the same for all, and all models are
+    fitted together.  Out-of-fold scores are written too.
+    """
+    src = _src(spark, base_dir)
+    labels = src.labels().join(_roster(src), "uid", "left_semi")
+    early = [FirstDays(src, last_day) for last_day in last_days]
+    with ThreadPoolExecutor(max_workers=len(early)) as pool:
+        matrices = list(pool.map(lambda part: matrix.materialized_matrix(spark, part), early))
+    wide, at, active = labels.select("uid", "label"), [], []
+    for part, m in zip(early, matrices, strict=True):
+        features = matrix.feature_names(m)
+        at.append(range(len(at) * len(features), (len(at) + 1) * len(features)))
+        wide = wide.join(m.select("uid", *[F.col(f).alias(f"{f}_until_{part.last_day}") for f in features]), "uid")
+        seen = reduce(DataFrame.union, [log.select("uid") for log in (part.calls(), part.sms(), part.web())])
+        active.append(labels.join(seen, "uid", "left_semi").select(F.count(F.lit(1))).scalar())
+    wide = write_feature_table(wide, table_path(spark, base_dir, "early_detection_training"))
+    data = models.assemble(wide, matrix.feature_names(wide))
+    scores, _ = models.cross_validate(data, models.make_folds(labels), [(models.weighted_boosted_trees(), [own] * 5) for own in at])
+    rows = []
+    for last_day, found, users in zip(last_days, scores, active, strict=True):
+        found = write_feature_table(found, table_path(spark, base_dir, f"early_detection_scores_{last_day}"))
+        rows.append(evaluation.composite_score(found, evaluation.BLEND_THRESHOLD).select(
+            F.lit(last_day).alias("last_day"), found.select(F.count(F.lit(1))).scalar().alias("users"), users.alias("active_users"),
+            "f1", "auc", "score", "predicted_positives"))
+    return reduce(DataFrame.unionByName, rows)

@@ -9,9 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dialtone.functions.timecode import packed_day
 from dialtone.sources.schemas import TABLE_SCHEMAS
 
+DATE_COLUMNS = {"call_log": "call_start_time", "sms_log": "sms_start_time", "web_log": "date"}
+
 
 def table_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
     ext = {"parquet": "parquet", "csv": "csv", "tsv": "tsv"}.get(fmt, fmt)
@@ -66,6 +70,21 @@ class TableSource:
         return self.read("carrier_prefixes")
 
 
+class FirstDays(TableSource):
+    """The tables of ``source`` with only those log rows that are dated up to ``last_day``."""
+
+    def __init__(self, source: TableSource, last_day: int):
+        # The folder name keeps tables derived from these rows apart from those of the whole logs.
+        super().__init__(source.spark, f"{source.base_dir}/first-{last_day}-days", source.fmt)
+        self.source, self.last_day = source, last_day
+
+    def read(self, name: str) -> DataFrame:
+        rows, date = self.source.read(name), DATE_COLUMNS.get(name)
+        if date is None:
+            return rows
+        return rows.where((F.col(date) if name == "web_log" else packed_day(date)) <= self.last_day)
+
+
 def read_call_log(spark, paths, fmt="parquet", sep="\t"):
     return read_table(spark, "call_log", paths, fmt, sep)
 
