@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dialtone.operators.ranking import shuffle_key
-from dialtone.plans import evaluation, matrix, models
+from dialtone.plans import evaluation, matrix, models, runners
 from dialtone.sources.readers import TableSource
 
 
@@ -37,3 +37,11 @@ def test_shuffled_labels_carry_no_signal(spark, large_training):
     data = models.assemble(matrix.training_rows(m, shuffled), names)
     oof = models.out_of_fold(models.weighted_boosted_trees(), data, models.make_folds(shuffled))
     assert evaluation.roc_auc(oof).collect()[0]["auc"] < 0.65
+
+
+def test_users_who_mostly_call_out_score_higher(spark, mid_dir):
+    shares = TableSource(spark, mid_dir).calls().groupBy("uid").agg((1 - F.avg("call_in_out")).alias("share"))
+    scored = runners.risk_scoring_job(spark, mid_dir).join(shares, "uid", "left")
+    means = {r["high"]: r["proba"] for r in scored.groupBy(F.coalesce(F.col("share") > 0.8, F.lit(False)).alias("high")).agg(
+        F.avg("proba").alias("proba")).collect()}
+    assert means[True] > means[False]
