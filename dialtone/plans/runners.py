@@ -178,7 +178,8 @@ def contact_sketch_table(spark, base_dir):
     """Store a summary per subscriber and day, and answer every range of days from the stored summaries."""
     src, path = _src(spark, base_dir), table_path(spark, base_dir, "contact_sketches")
     sketches = activity.contact_sketches(src.calls())
-    write_table(sketches, path, partition_by="day")
+    # A day's summaries go to a few files of even size instead of one from every task.
+    write_table(sketches.hint("rebalance", "day"), path, partition_by="day")
     return activity.contacts_of_all_ranges(read_table_back(spark, path, sketches.schema), src.subscribers())
 
 
