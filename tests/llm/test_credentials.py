@@ -5,6 +5,7 @@ All credentials in this file are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
@@ -37,17 +38,48 @@ def test_rules_equal_a_plain_version_on_random_mixes():
         assert {s for s, _ in credentials.rule_spans(text)} == plain_spans(text), text
 
 
-def test_automata_keep_prefixes_and_alphabets():
+def test_automata_keep_prefixes_alphabets_and_lengths():
     rng = random.Random(2)
 
-    def make():
-        return "KEY-" + "".join(rng.choices("0123456789", k=20))
+    def make(length=20):
+        return "KEY-" + "".join(rng.choices("0123456789", k=length))
 
     known = Automaton([make() for _ in range(200)])
-    assert known.states < 12
+    assert known.states == 25  # one for each place, and the end
     good, letters, cut = (known.likelihood(t) for t in (make(), "KEY-" + "abcdefghijklmnopqrst", make()[4:]))
     assert good > letters + 1
     assert good > cut
+    least = sorted(known.likelihood(make()) for _ in range(200))[20]  # a tenth is below, as for a kind's threshold
+    for length in (12, 19, 21, 30):
+        assert max(known.likelihood(make(length)) for _ in range(50)) < least
+
+
+def test_parts_of_any_length_become_loops():
+    rng = random.Random(3)
+
+    def make():
+        text = "id:"
+        while len(text) < 5 or rng.random() < 0.9:
+            text += rng.choice("abcdef")
+        return text
+
+    known = Automaton([make() for _ in range(400)])
+    assert known.states < 12
+    longest = "id:" + "".join(rng.choices("abcdef", k=200))  # far longer than any example
+    assert known.likelihood(longest) > known.likelihood("id:" + "x" * 10)
+
+
+def test_likelihood_equals_a_plain_computation():
+    known = Automaton(["ab"] * 60 + ["ac"] * 40)  # three states: start, after a, end
+    shares = {"a": 100 / 300, "b": 60 / 300, "c": 40 / 300, "": 100 / 300}
+
+    def chance(symbol, seen, visits=100):
+        return math.log((seen + 5 * shares[symbol]) / (visits + 5))
+
+    assert known.states == 3
+    assert known.likelihood("ab") == pytest.approx((chance("a", 100) + chance("b", 60) + chance("", 100)) / 3)
+    assert known.likelihood("a") == pytest.approx((chance("a", 100) + chance("", 0)) / 2)
+    assert known.likelihood("abc") == pytest.approx((chance("a", 100) + chance("b", 60) + chance("c", 0) + chance("", 100)) / 4)
 
 
 def corpus(make_docs):
