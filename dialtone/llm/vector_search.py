@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtone.llm.storage import stored
+from dialtone.llm.storage import new_folder, stored
 
 SCALE = 256
 QUERIES_AT_ONCE = 1024
 CANDIDATES_AT_ONCE = 4096
 DIMENSIONS_AT_ONCE = 16
-#: Query blocks go to every task up to so many bytes; beyond, they are joined by their number.
+#: Bytes of queries that go to every task at a time.
 BROADCAST_BYTES = 64 << 20
+MATCHES = "query_id long, vec_id long, score long"
 
 
 def _packed(number: np.ndarray, vectors: list[list[float]]) -> pa.RecordBatch:
@@ -92,34 +93,75 @@ def best_candidates(query: np.ndarray, block: np.ndarray, ids: np.ndarray, own:
         yield alive[order], score[order]
 
 
+def _first_of_each(place: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The ``count`` best entries of each query, by its place in the block."""
+    order = np.lexsort((ids, -scores, place))
+    place = place[order]
+    best = np.arange(len(place)) - np.searchsorted(place, place) < count
+    return place[best], ids[order][best], scores[order][best]
+
+
 def _searcher(count: int) -> Callable:
+    """Compares all blocks of a task and returns each query's best matches among them once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, tuple[np.ndarray, ...]]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
+                mark = batch.column("mark")[row].as_py()
                 own, ids = (np.frombuffer(batch.column(c)[row].as_py(), "<i8") for c in ("own", "ids"))
                 query, block = (np.frombuffer(batch.column(c)[row].as_py(), float).reshape(-1, len(n))
                                 for c, n in (("queries", own), ("columns", ids)))
                 found = list(best_candidates(query, block, ids, own, count))
-                at = np.concatenate([a for a, _ in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(own, [len(a) for a, _ in found])), pa.array(ids[at]),
-                     pa.array(np.concatenate([s for _, s in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                new = (np.repeat(np.arange(len(own)), [len(a) for a, _ in found]), ids[np.concatenate([a for a, _ in found])],
+                       np.concatenate([s for _, s in found]))
+                if mark in best:
+                    new = _first_of_each(*(np.concatenate(pair) for pair in zip(best[mark][1], new, strict=True)), count)
+                best[mark] = own, new
+        for own, (place, ids, scores) in best.values():
+            yield pa.RecordBatch.from_arrays([pa.array(own[place]), pa.array(ids), pa.array(scores.astype(np.int64))],
+                                             ["query_id", "vec_id", "score"])
     return run
 
 
-def search_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each row of ``queries`` its best matches among all ``vectors``."""
+def _rounds(sizes: list[tuple[int, int]], most: int) -> list[list[int]]:
+    """Deal the marks of (mark, bytes) into rounds of at most ``most`` bytes, or of one block."""
+    rounds, room = [], 0
+    for mark, size in sizes:
+        if not rounds or size > room:
+            rounds.append([])
+            room = most
+        rounds[-1].append(mark)
+        room -= size
+    return rounds
+
+
+def search_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``query_id, rank, vec_id, score``: for each row of ``queries`` its best matches among all ``vectors``.
+
+    The queries go to all tasks, up to ``broadcast_bytes`` at a time.  If they are larger, the packed
+    vectors are stored and read once for each such part of the queries; vectors are never shuffled.
+    """
+    spark = vectors.sparkSession
     groups = max(1, math.ceil(queries.count() / QUERIES_AT_ONCE))
     asked = stored(pack_vectors(queries.repartition(groups), 2 * QUERIES_AT_ONCE).select(
         F.monotonically_increasing_id().alias("mark"), F.col("ids").alias("own"), F.col("columns").alias("queries")),
         "query-blocks")
-    # One entry per block of queries: their marks are a thousandth of the query set.
-    marks = [r["mark"] for r in asked.select("mark").collect()]
-    size = asked.agg(F.sum(F.octet_length("own") + F.octet_length("queries"))).first()[0] or 0
-    blocks = pack_vectors(vectors, CANDIDATES_AT_ONCE).withColumn(
-        "mark", F.explode(F.array(*map(F.lit, marks)).cast("array<long>")))
-    pairs = blocks.join(F.broadcast(asked) if size <= BROADCAST_BYTES else asked, "mark")
-    found = pairs.select("own", "queries", "ids", "columns").mapInArrow(
-        _searcher(count), "query_id long, vec_id long, score long")
+    # One entry per block of queries: a thousandth of the query set.
+    sizes = asked.select("mark", F.octet_length("own") + F.octet_length("queries")).orderBy("mark").collect()
+    rounds = _rounds([tuple(r) for r in sizes], broadcast_bytes)
+    blocks = pack_vectors(vectors, CANDIDATES_AT_ONCE)
+
+    def matches(blocks: DataFrame, marks: list[int]) -> DataFrame:
+        each = blocks.withColumn("mark", F.explode(F.array(*map(F.lit, marks)).cast("array<long>")))
+        pairs = each.join(F.broadcast(asked.where(F.col("mark").isin(marks))), "mark")
+        return pairs.select("mark", "own", "queries", "ids", "columns").mapInArrow(_searcher(count), MATCHES)
+
+    if len(rounds) <= 1:
+        found = matches(blocks, rounds[0] if rounds else [])
+    else:
+        blocks, path = stored(blocks, "vector-blocks"), new_folder(spark, "vector-matches")
+        for marks in rounds:
+            matches(blocks, marks).write.mode("append").parquet(path)
+        found = spark.read.schema(MATCHES).parquet(path)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

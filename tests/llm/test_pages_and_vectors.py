@@ -88,6 +88,26 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_queries_that_exceed_one_broadcast_get_the_same_matches(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 20)
+    monkeypatch.setattr(vector_search, "CANDIDATES_AT_ONCE", 64)
+    rng = np.random.default_rng(4)
+    whole = rng.integers(-3, 4, (500, 24))
+    table = spark.createDataFrame(list(enumerate((whole / 256).tolist())), "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 5 = 0")
+    found = vector_search.search_vectors(table, queries, 3, broadcast_bytes=12_000)  # about two blocks at a time
+    scores, ids = whole @ whole.T, np.arange(500)
+    expected = {(q, rank, int(j), int(scores[q, j])) for q in range(0, 500, 5)
+                for rank, j in enumerate([j for j in np.lexsort((ids, -scores[q])) if j != q][:3], 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+    assert "vector-matches" in found.inputFiles()[0]
+
+
+def test_rounds_take_every_block_once():
+    assert vector_search._rounds([(1, 5), (2, 5), (3, 1), (4, 30), (5, 2)], 10) == [[1, 2], [3], [4], [5]]
+    assert vector_search._rounds([], 10) == []
+
+
 def test_few_or_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0]), (0, [2.0]), (3, [1.0])], "vec_id long, embedding array<float>")
     found = vector_search.search_vectors(table, table.where("vec_id = 3"), 5)
