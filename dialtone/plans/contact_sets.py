@@ -112,22 +112,43 @@ def similar_contact_sets(calls: DataFrame, sms: DataFrame) -> DataFrame:
         (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("similarity"))
 
 
-def spread_risk(calls: DataFrame, sms: DataFrame, roster: DataFrame, labels: DataFrame, rounds: int = 21) -> DataFrame:
+def spread_risk(calls: DataFrame, sms: DataFrame, roster: DataFrame, labels: DataFrame, tolerance: float = 5e-7) -> DataFrame:
     """Per subscriber ``contacts``, ``seed`` and ``risk``, spread from known labels through shared contacts.
 
     A contact's risk is the mean of its subscribers'; a subscriber's is half the own seed and half
-    the mean of the contacts'.  Each round halves the distance to the solution, so 21 rounds
-    bring it below one millionth.  The seed of an unlabelled subscriber is the share of risky labels.
+    the mean of the contacts'.  The seed of an unlabelled subscriber is the share of risky labels.
+    One such update at least halves the distance to the solution, so the distance after it is at most the
+    largest change it makes; rounds end when that is below ``tolerance``.  Chebyshev steps take about half
+    as many rounds as repeating the update.  A contact of a single subscriber returns that
+    subscriber's own risk, so only shared contacts are joined, by number instead of by text.
     """
     known = roster.select("uid").join(labels.select("uid", "label"), "uid", "left")
     share = F.coalesce(known.select(F.avg((F.col("label") == 1).cast("double"))).scalar(), F.lit(0.0))
     users = known.select("uid", F.coalesce((F.col("label") == 1).cast("double"), share).alias("seed"))
-    pairs = materialize(contact_days(calls, sms).select("uid", "contact").distinct().join(users, "uid"))
-    total, risks = pairs.count(), users.select("uid", F.col("seed").alias("risk"))
-    for _ in range(rounds):
-        rated = pairs.join(risks, "uid").groupBy("contact").agg(F.avg("risk").alias("mean"), F.count(F.lit(1)).alias("users"))
-        shared = lookup_join(pairs, materialize(rated), "contact", "users", total=F.lit(total))
-        risks = materialize(shared.groupBy("uid").agg((F.first("seed") / 2 + F.avg("mean") / 2).alias("risk")))
-    sizes = pairs.groupBy("uid").agg(F.count(F.lit(1)).alias("contacts"))
-    return users.join(sizes, "uid", "left").join(risks, "uid", "left").select(
+    pairs = materialize(contact_days(calls, sms).select("uid", "contact").distinct().join(roster.select("uid"), "uid", "left_semi"))
+    numbers = materialize(pairs.groupBy("contact").agg(F.count(F.lit(1)).alias("users")).select(
+        "*", F.monotonically_increasing_id().alias("c")))
+    met = materialize(lookup_join(pairs, numbers, "contact", "users", total=F.lit(pairs.count())).select("uid", "c", "users"))
+    sizes = met.groupBy("uid").agg(F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("users") == 1).alias("own"))
+    people = materialize(users.join(sizes, "uid", "left").select("*", F.monotonically_increasing_id().alias("u")))
+    links = materialize(met.where(F.col("users") > 1).join(people.select("uid", "u"), "uid").select("u", "c"))
+    total = links.count()
+
+    def updated(state: DataFrame) -> DataFrame:
+        rated = links.join(state.select("u", "risk"), "u").groupBy("c").agg(F.avg("risk").alias("mean"), F.count(F.lit(1)).alias("users"))
+        others = lookup_join(links, materialize(rated), "c", "users", total=F.lit(total)).groupBy("u").agg(F.sum("mean").alias("others"))
+        mean = (F.col("own") * F.col("risk") + F.coalesce("others", F.lit(0.0))) / F.col("contacts")
+        return materialize(state.join(others, "u", "left").select(*state.columns, (F.col("seed") / 2 + mean / 2).alias("next")))
+
+    # The update's matrix has its eigenvalues between 0 and 1/2, which fixes the step lengths.
+    state = people.where("contacts > 0").select("u", "seed", "contacts", "own", F.col("seed").alias("risk"), F.lit(0.0).alias("step"))
+    keep, weight, change = 0.0, 4 / 3, F.col("next") - F.col("risk")
+    factor = 1 / 3
+    while ((found := updated(state)).agg(F.max(F.abs(change))).first()[0] or 0.0) > tolerance:
+        step = keep * F.col("step") + weight * change
+        state = found.select("u", "seed", "contacts", "own", (F.col("risk") + step).alias("risk"), step.alias("step"))
+        following = 1 / (6 - factor)
+        keep, weight, factor = following * factor, 8 * following, following
+    risk = F.least(F.greatest("next", F.lit(0.0)), F.lit(1.0))
+    return people.join(found.select("u", risk.alias("risk")), "u", "left").select(
         "uid", F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts"), "seed", F.coalesce("risk", "seed").alias("risk"))

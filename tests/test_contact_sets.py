@@ -127,3 +127,16 @@ def test_ranges_without_calls(spark):
              activity.contacts_of_all_ranges(sketches, users(spark, "u1")).collect()}
     assert len(found) == 1035
     assert found[1, 1] == (0, 0, None) and found[2, 3] == (1, 0, 30.0) and found[3, 45] == (1, 1, 10.0)
+
+
+def test_risk_spreads_in_few_rounds(spark, monkeypatch):
+    """A chain of subscribers, each sharing one contact with the next, with labels at its ends."""
+    stored = []
+    monkeypatch.setattr(contact_sets, "materialize", lambda df, keep=contact_sets.materialize: stored.append(df) or keep(df))
+    chain = [(f"u{i}", f"c{i + side}", 1) for i in range(12) for side in (0, 1)]
+    labels = spark.createDataFrame([("u0", 1), ("u11", 0)], "uid string, label int")
+    found = contact_sets.spread_risk(log(spark, "call_log", *chain), log(spark, "sms_log"),
+                                     users(spark, *[f"u{i}" for i in range(12)]), labels)
+    risk = {r["uid"]: r["risk"] for r in found.collect()}
+    assert risk["u0"] + risk["u11"] == pytest.approx(1, abs=1e-6) and risk["u0"] > risk["u1"] > 0.5
+    assert len(stored) <= 5 + 2 * 12
