@@ -100,7 +100,10 @@ def test_early_detection_metrics_agree_with_its_scores(spark, mid_dir, monkeypat
 
     monkeypatch.setattr(matrix, "materialized_matrix", counts)
     monkeypatch.setattr(models, "weighted_boosted_trees", lambda: Boosting(rounds=5))
+    widths = []
+    monkeypatch.setattr(models, "assemble", lambda df, names, keep=models.assemble: widths.append(len(names)) or keep(df, names))
     rows = runners.early_detection_job(spark, mid_dir, (3, 45)).collect()
+    assert widths == [2, 2]  # each model gets the features of its own days only
     labelled = TableSource(spark, mid_dir).labels().count()
     assert [r["last_day"] for r in rows] == [3, 45]
     assert rows[0]["active_users"] < rows[1]["active_users"] <= labelled
