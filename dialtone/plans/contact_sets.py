@@ -59,14 +59,17 @@ def join_keys(sets: DataFrame) -> DataFrame:
     Sets of n and m items must share a third of n + m.  Then the first item they share, in
     order of rarity, is at most n minus that many places into the one set, and likewise in
     the other.  Later items are left out, so a very common one matters only to the few
-    sets that have hardly any others.
+    sets that have hardly any others.  The first ``alone`` items, if there is such a
+    column, are in no other set and are left out too.
     """
-    placed = sets.select("id", F.size("items").cast("long").alias("n"), F.posexplode("items").alias("place", "item"))
-    keys = placed.select("id", "n", "place", "item", _size_class(F.col("n")).alias("own"),
-                         F.explode(_partner_classes(F.col("n"))).alias("other"))
+    alone = F.col("alone") if "alone" in sets.columns else F.lit(0)
+    sized = sets.select("id", "items", alone.alias("alone"), F.size("items").cast("long").alias("n"))
+    # Classes follow from the size alone, so they are listed once for each set and not for each of its items.
+    classes = sized.select("*", _size_class(F.col("n")).alias("own"), F.explode(_partner_classes(F.col("n"))).alias("other"))
     # Of a class, the smallest size that can match asks for the least.
     needed = F.ceil((F.col("n") + F.greatest(F.col("other"), F.ceil(F.col("n") / 2))) / 3)
-    return keys.where(F.col("place") <= F.col("n") - needed).select("id", "item", "own", "other")
+    count = F.greatest(F.col("n") - needed + 1 - F.col("alone"), F.lit(0)).cast("int")
+    return classes.select("id", F.explode(F.slice("items", F.col("alone") + 1, count)).alias("item"), "own", "other")
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -91,10 +94,10 @@ def similar_contact_sets(calls: DataFrame, sms: DataFrame) -> DataFrame:
     known_by = materialize(pairs.groupBy("contact").agg(F.count(F.lit(1)).alias("users")))
     ranked = lookup_join(pairs, known_by, "contact", "users")
     by_user = ranked.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("users", "contact"))).alias("s")).select(
-        "uid", F.col("s.contact").alias("items"))
-    users = materialize(by_user.select("uid", F.sha2(F.to_json("items"), 256).alias("id"), "items"))
+        "uid", F.col("s.contact").alias("items"), F.size(F.filter("s", lambda c: c["users"] == 1)).alias("alone"))
+    users = materialize(by_user.select("uid", F.sha2(F.to_json("items"), 256).alias("id"), "items", "alone"))
     members = users.select("id", "uid", F.size("items").alias("n"))
-    similar = similar_sets(users.groupBy("id").agg(F.min("items").alias("items")))
+    similar = similar_sets(users.groupBy("id").agg(F.min("items").alias("items"), F.min("alone").alias("alone")))
     between = (similar.join(members.select(F.col("id").alias("id_a"), F.col("uid").alias("one")), "id_a")
                       .join(members.select(F.col("id").alias("id_b"), F.col("uid").alias("two")), "id_b")
                       .select((F.col("one") < F.col("two")).alias("ordered"), "one", "two", "shared", "n_a", "n_b"))

@@ -69,6 +69,21 @@ def test_a_common_number_joins_only_the_sets_that_need_it(spark):
     assert kept.where(F.col("item") == "hot").count() == 0
 
 
+def test_join_keys_leave_out_what_no_other_set_has(spark):
+    sets = spark.createDataFrame([("a", ["x", "y", "p", "q"], 2), ("b", ["z", "p", "q", "r"], 1)], "id string, items array<string>, alone int")
+    keys = contact_sets.join_keys(sets)
+    assert {(r["id"], r["item"]) for r in keys.collect()} == {("a", "p"), ("b", "p"), ("b", "q")}
+    everything = contact_sets.join_keys(sets.drop("alone"))
+    assert {(r["id"], r["item"]) for r in everything.collect()} == {("a", i) for i in "xyp"} | {("b", i) for i in "zpq"}
+
+
+def test_size_classes_are_listed_once_for_each_set(spark):
+    sets = spark.createDataFrame([("a", ["x", "y"])], "id string, items array<string>")
+    generators = [line for line in contact_sets.join_keys(sets)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                  if "Generate explode" in line]
+    assert len(generators) == 2 and "sequence" in generators[1] and "sequence" not in generators[0]
+
+
 def test_risk_solves_the_equations(spark):
     pick = random.Random(5)
     pairs = sorted({(f"u{pick.randrange(40)}", f"c{int(pick.paretovariate(0.5)) % 30}") for _ in range(150)})
