@@ -21,13 +21,13 @@ from dialtone.session import materialize
 STRETCH = 86_400
 
 
-def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec") -> tuple[DataFrame, DataFrame]:
+def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec", store=materialize) -> tuple[DataFrame, DataFrame]:
     """Return ``(hist, counts)``: gap histogram per user and events per user."""
     # The distinct times feed three branches (pairs within a day, day edges, event counts), so they
     # are stored once rather than re-derived from the log by each.
     day = "stretch"
     stretch = F.floor(F.col(sec) / STRETCH).alias(day)
-    times = materialize(events.groupBy(key, stretch, sec).agg(F.count(F.lit(1)).alias("c")))
+    times = store(events.groupBy(key, stretch, sec).agg(F.count(F.lit(1)).alias("c")))
     in_day = Window.partitionBy(key, day).orderBy(sec)
     times = times.withColumn("prev", F.lag(sec).over(in_day))
     edges = times.groupBy(key, day).agg(F.max(sec).alias("last"))
@@ -44,14 +44,14 @@ def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec") -> tupl
     return hist, counts
 
 
-def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", sec: str = "sec") -> DataFrame:
+def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", sec: str = "sec", store=materialize) -> DataFrame:
     """``<prefix>during_{min,max,zero,mean,median,std}`` per user with events.
 
     A one-event user gets -1 in all six; ``during_zero`` is the number of
     zero gaps plus one.  Statistics are population statistics and the
-    median is exact.
+    median is exact.  ``store`` keeps the distinct times.
     """
-    hist, counts = gap_histogram(events, key, sec)
+    hist, counts = gap_histogram(events, key, sec, store)
     stats = histogram_stats(hist, [key], "gap")
     j = counts.join(stats, key, "left")
     one = F.col("events") == 1

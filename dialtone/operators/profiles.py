@@ -3,9 +3,10 @@
 A profile has a fixed bucket domain (days 1..45, hours 0..23, ...).
 Events are first reduced to one row per (user, bucket) with map-side
 partial aggregation, so the per-event work is a handful of sums however
-many cells the profiles have.  The cells are then conditional sums over
-those few rows per user, one ``groupBy`` for all profiles together, with
-no separate pivot pass.  Users present in the input get 0 in empty cells;
+many cells the profiles have.  Profiles over one bucket column then look
+their cells up in a map of the user's buckets; over several columns, cells are
+conditional sums over those few rows per user.  Either way it is one ``groupBy``
+for all profiles together, with no separate pivot pass.  Users present in the input get 0 in empty cells;
 users absent from it get NULL after the roster join.
 """
 
@@ -56,6 +57,10 @@ class ProfileSpec:
         return [F.expr(f"CAST(coalesce(sum(CASE WHEN `{self.bucket}` = {b} THEN `{value_col}` END), 0) AS DOUBLE)"
                        f" AS `{self.prefix}_{b}`") for b in self.domain]
 
+    def looked_up(self, position: int) -> list[Column]:
+        """The same cells from a map ``_at`` of the user's buckets, whose entries hold the values of all profiles."""
+        return [F.expr(f"CAST(coalesce(`_at`[{b}].`_v{position}`, 0) AS DOUBLE) AS `{self.prefix}_{b}`") for b in self.domain]
+
     def cell_names(self) -> list[str]:
         return [f"{self.prefix}_{b}" for b in self.domain]
 
@@ -68,8 +73,13 @@ def multi_profile(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "u
     buckets = sorted({s.bucket for s in specs})
     per_bucket = events.groupBy(key, *buckets).agg(
         *[s.value_aggregate().alias(f"_v{i}") for i, s in enumerate(specs)])
-    cells = [c for i, s in enumerate(specs) for c in s.cells(f"_v{i}")]
-    out = per_bucket.groupBy(key).agg(*cells)
+    if len(buckets) == 1:
+        (bucket,) = buckets
+        entry = F.struct(F.col(bucket).cast("long"), F.struct(*[f"_v{i}" for i in range(len(specs))]))
+        found = per_bucket.groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col(bucket).isNotNull(), entry))).alias("_at"))
+        out = found.select(key, *[c for i, s in enumerate(specs) for c in s.looked_up(i)])
+    else:
+        out = per_bucket.groupBy(key).agg(*[c for i, s in enumerate(specs) for c in s.cells(f"_v{i}")])
     out = profile_statistics(out, [(s.cell_names(), s.prefix, s.stats) for s in specs])
     return out.select(key, *[c for s in specs for c in s.columns()])
 

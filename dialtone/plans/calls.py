@@ -31,16 +31,16 @@ def _when(cond, value=1):
 
 
 class CallAggregates:
-    """Shared aggregates over decoded call events (columns of ``call_events``)."""
+    """Shared aggregates over decoded call events (columns of ``call_events``); ``store`` keeps those with a row per user or more."""
 
-    def __init__(self, events: DataFrame):
-        self.ev = events
+    def __init__(self, events: DataFrame, store=materialize):
+        self.ev, self.store = events, store
 
     @cached_property
     def per_user(self) -> DataFrame:
         io, ln, d = F.col("io"), F.col("len"), F.col("duration")
         has_opp = F.col("opp").isNotNull()
-        return materialize(self.ev.groupBy("uid").agg(
+        return self.store(self.ev.groupBy("uid").agg(
             F.count(F.lit(1)).alias("num"),
             F.sum(_when(io == OUT)).alias("out_num"),
             F.sum(_when(io == IN)).alias("in_num"),
@@ -79,7 +79,7 @@ class CallAggregates:
     def pairs(self) -> DataFrame:
         """``(uid, opp)`` with calls in each direction; null numbers dropped."""
         io = F.col("io")
-        return materialize(self.ev.where(F.col("opp").isNotNull())
+        return self.store(self.ev.where(F.col("opp").isNotNull())
                            .groupBy("uid", "opp").agg(
                                F.count(F.lit(1)).alias("n"),
                                F.sum(_when(io == OUT)).alias("n_out"),
@@ -88,7 +88,7 @@ class CallAggregates:
     @cached_property
     def head_pairs(self) -> DataFrame:
         io = F.col("io")
-        return materialize(self.ev.where(F.col("head").isNotNull())
+        return self.store(self.ev.where(F.col("head").isNotNull())
                            .groupBy("uid", "head").agg(
                                F.count(F.lit(1)).alias("n"),
                                F.sum(_when(io == OUT)).alias("n_out"),
@@ -224,7 +224,7 @@ def duration_features(agg: CallAggregates) -> DataFrame:
 
 
 def gap_stats(agg: CallAggregates) -> DataFrame:
-    return inter_event_gaps(agg.ev, P)
+    return inter_event_gaps(agg.ev, P, store=agg.store)
 
 
 def _with_roster(roster: DataFrame, block: DataFrame) -> DataFrame:
@@ -249,9 +249,9 @@ def roster_block(roster: DataFrame, block: DataFrame, ratio_cols: list[str]) ->
     return fill_silent_ratios(_with_roster(roster, block), ratio_cols, RATIO_B_SILENT)
 
 
-def call_features(calls: DataFrame, roster: DataFrame) -> DataFrame:
+def call_features(calls: DataFrame, roster: DataFrame, store=materialize) -> DataFrame:
     """The 54 call features per roster user (NULLs kept, ratios smoothed)."""
-    agg = CallAggregates(call_events(calls))
+    agg = CallAggregates(call_events(calls), store)
     blocks = [activity_counts(agg), contact_diversity(agg), popularity_features(agg),
               duration_features(agg), gap_stats(agg)]
     wide = attach_features(roster.select("uid"), blocks)

@@ -12,7 +12,7 @@ from dialtone.plans.call_profiles import call_profile_features
 from dialtone.plans.calls import call_features
 from dialtone.plans.sms import sms_features
 from dialtone.plans.web import web_features
-from dialtone.session import table_path
+from dialtone.session import materialize_by, table_path
 from dialtone.sources.readers import TableSource
 from dialtone.sources.tables import write_feature_table
 
@@ -24,21 +24,29 @@ def feature_names(df: DataFrame, exclude=("uid", "label", "split")) -> list[str]
 
 
 def build_feature_tables(spark: SparkSession, src: TableSource, with_profiles: bool = False) -> dict[str, DataFrame]:
-    """Compute and write the per-channel feature tables; return them read back from storage."""
+    """Compute and write the per-channel feature tables; return them read back from storage.
+
+    Nearly all features group a log by user, so each log is dealt out by user once and stays that way.
+    """
     roster = src.subscribers().select("uid")
-    tables = {
-        "call_features": call_features(src.calls(), roster),
-        "sms_features": sms_features(src.sms(), roster),
-        "web_features": web_features(src.web(), roster),
-    }
-    if with_profiles:
-        tables["call_profile_features"] = call_profile_features(src.calls(), roster)
-    # The channel tables are independent jobs; submitting them together lets the scheduler fill the
+
+    def by_user(df: DataFrame) -> DataFrame:
+        return materialize_by(df, "uid")
+
+    def write(name: str, features: DataFrame) -> tuple[str, DataFrame]:
+        return name, write_feature_table(features, table_path(spark, src.base_dir, name))
+
+    def call_tables() -> list[tuple[str, DataFrame]]:
+        calls = by_user(src.calls())
+        profiles = [write("call_profile_features", call_profile_features(calls, roster))] if with_profiles else []
+        return [write("call_features", call_features(calls, roster, by_user)), *profiles]
+
+    # The channels are independent; submitting them together lets the scheduler fill the
     # cluster with one channel's tasks while another waits on a shuffle.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        written = pool.map(lambda item: (item[0], write_feature_table(item[1], table_path(spark, src.base_dir, item[0]))),
-                           tables.items())
-        return dict(written)
+    channels = [call_tables, lambda: [write("sms_features", sms_features(by_user(src.sms()), roster, by_user))],
+                lambda: [write("web_features", web_features(by_user(src.web()), roster, by_user))]]
+    with ThreadPoolExecutor(max_workers=len(channels)) as pool:
+        return dict(table for tables in pool.map(lambda build: build(), channels) for table in tables)
 
 
 def user_feature_matrix(roster: DataFrame, tables: list[DataFrame]) -> DataFrame:

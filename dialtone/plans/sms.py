@@ -34,15 +34,17 @@ RECEIVED_DAILY = ProfileSpec("day", None, DAYS, P + "1_num_at_day")
 
 
 class SmsAggregates:
-    def __init__(self, events: DataFrame):
-        self.ev = events
+    """Shared aggregates over decoded messages; ``store`` keeps those with a row per user or more."""
+
+    def __init__(self, events: DataFrame, store=materialize):
+        self.ev, self.store = events, store
 
     @cached_property
     def cube(self) -> DataFrame:
         """Per (user, day, hour): message counts by direction, length and prefix."""
         io, ln, hd = F.col("io"), F.col("len"), F.col("head")
         has_len = ln.isNotNull()
-        return materialize(self.ev.groupBy("uid", "day", "hour").agg(
+        return self.store(self.ev.groupBy("uid", "day", "hour").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.when(io == OUT, 1).otherwise(0)).alias("n_out"),
             F.sum(F.when(io == IN, 1).otherwise(0)).alias("n_in"),
@@ -84,7 +86,7 @@ class SmsAggregates:
 
     def pairs(self, key: str) -> DataFrame:
         io = F.col("io")
-        return materialize(self.ev.where(F.col(key).isNotNull()).groupBy("uid", key).agg(
+        return self.store(self.ev.where(F.col(key).isNotNull()).groupBy("uid", key).agg(
             F.count(F.lit(1)).alias("n"),
             F.count("len").alias("n_len"),
             F.sum(F.when(io == OUT, 1)).alias("n_out"),
@@ -216,7 +218,7 @@ def direction_profiles(a: SmsAggregates) -> DataFrame:
 
 
 def gap_stats(a: SmsAggregates) -> DataFrame:
-    return inter_event_gaps(a.ev, P)
+    return inter_event_gaps(a.ev, P, store=a.store)
 
 
 COUNT_RATIOS = [P + "out_in_num_ratio", P + "out_ratio", P + "in_ratio", P + "in_day_num_ratio"]
@@ -232,9 +234,9 @@ def finish(wide: DataFrame, ratio_b_cols: list[str], zero_cols: list[str] = ())
         for c in wide.columns])
 
 
-def sms_features(sms: DataFrame, roster: DataFrame) -> DataFrame:
+def sms_features(sms: DataFrame, roster: DataFrame, store=materialize) -> DataFrame:
     """The 169 SMS features per roster user (NULLs kept, ratios smoothed)."""
-    a = SmsAggregates(sms_events(sms))
+    a = SmsAggregates(sms_events(sms), store)
     blocks = [counts_and_ratios(a), contact_features(a), peak_counts(a), time_profiles(a), gap_stats(a)]
     wide = attach_features(roster.select("uid"), blocks)
     return finish(wide, COUNT_RATIOS + CONTACT_RATIOS, [P + "num"])

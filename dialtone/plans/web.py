@@ -33,14 +33,14 @@ class WebAggregates:
     ``by_day`` has a row per (user, type, date) and ``by_name`` one per
     (user, type, name), with rows ``n`` and the totals of visits ``c``,
     duration ``d``, download ``f`` and upload ``u``.  Missing types, dates
-    and names are groups of their own.
+    and names are groups of their own.  ``store`` takes the place of ``materialize``.
     """
 
-    def __init__(self, web: DataFrame):
-        self.web = web
+    def __init__(self, web: DataFrame, store=None):
+        self.web, self.store = web, store or materialize
 
     def _reduce(self, key: str) -> DataFrame:
-        return materialize(self.web.groupBy("uid", "wa_type", key).agg(
+        return self.store(self.web.groupBy("uid", "wa_type", key).agg(
             F.count(F.lit(1)).alias("n"), F.sum(_measure("visit_cnt")).alias("c"),
             F.sum(_measure("visit_dura")).alias("d"), F.sum(_measure("down_flow")).alias("f"),
             F.sum(_measure("up_flow")).alias("u")))
@@ -158,9 +158,9 @@ def daily_profiles(a: WebAggregates) -> DataFrame:
     return out.select("uid", *daily_profile_names())
 
 
-def web_features(web: DataFrame, roster: DataFrame) -> DataFrame:
+def web_features(web: DataFrame, roster: DataFrame, store=None) -> DataFrame:
     """The 371 web features per roster user (NULLs kept, ratios smoothed)."""
-    a = WebAggregates(web)
+    a = WebAggregates(web, store)
     wide = attach_features(roster.select("uid"), [usage_features(a), daily_profiles(a)])
     ratios = [P + "web_num_ratio", P + "app_mean_time", P + "web_mean_time"]
     return wide.select(*[F.coalesce(F.col(c), F.lit(1.0)).alias(c) if c in ratios else F.col(c)

@@ -64,6 +64,31 @@ def test_web_features_reduce_the_raw_log_twice(spark, small_dir, monkeypatch):
     assert not any("Expand" in plan for plan in plans)
 
 
+def test_rows_in_buckets_are_grouped_and_joined_without_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from dialtone.session import materialize_by
+
+    rows = spark.range(500).select((F.col("id") % 7).cast("string").alias("uid"), F.col("id").alias("n"))
+    stored = materialize_by(rows, "uid")
+    sums = materialize_by(stored.groupBy("uid", "n").agg(F.count(F.lit(1)).alias("c")), "uid").groupBy("uid").agg(F.sum("c").alias("c"))
+    joined = stored.groupBy("uid").agg(F.max("n").alias("n")).hint("merge").join(sums, "uid")
+    assert "Exchange" not in _plan(joined)
+    assert sorted(map(tuple, joined.collect())) == [(str(i), 497 + i if i < 3 else 490 + i, 72 if i < 3 else 71) for i in range(7)]
+
+
+def test_features_take_each_log_once_from_storage(spark, small_dir, monkeypatch):
+    """All features of a log come from one copy that is dealt out by user."""
+    from dialtone.plans import matrix
+
+    dealt = []
+    monkeypatch.setattr(matrix, "materialize_by", lambda df, key, keep=matrix.materialize_by: dealt.append(_plan(df)) or keep(df, key))
+    tables = matrix.build_feature_tables(spark, TableSource(spark, small_dir), with_profiles=True)
+    assert list(tables) == ["call_features", "call_profile_features", "sms_features", "web_features"]
+    for log in ("call_log", "sms_log", "web_log"):
+        assert sum(f"{log}.parquet" in plan for plan in dealt) == 1
+
+
 def test_hot_keys_join_like_a_plain_left_join(spark):
     from pyspark.sql import functions as F
 
