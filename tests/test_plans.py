@@ -77,6 +77,20 @@ def test_rows_in_buckets_are_grouped_and_joined_without_a_shuffle(spark):
     assert sorted(map(tuple, joined.collect())) == [(str(i), 497 + i if i < 3 else 490 + i, 72 if i < 3 else 71) for i in range(7)]
 
 
+def test_few_rows_fill_few_buckets(spark):
+    from dialtone.session import buckets_for
+
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 500)
+    try:
+        assert buckets_for(spark.range(10), "id") == ("id", cores)
+        assert buckets_for(spark.range(30_000_000), "id") == ("id", 300)
+        assert buckets_for(spark.range(900_000_000), "id") == ("id", 500)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_features_take_each_log_once_from_storage(spark, small_dir, monkeypatch):
     """All features of a log come from one copy that is dealt out by user."""
     from dialtone.plans import matrix
