@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SUPPORTED = ("mean", "max", "min", "median", "std", "var", "sum")
 
@@ -67,3 +68,35 @@ def cell_statistics(df: DataFrame, cells: Sequence[str], prefix: str,
                     stats: Sequence[str] = ("mean", "max", "std", "var")) -> DataFrame:
     """Append ``<prefix>_<stat>`` columns computed across ``cells``."""
     return profile_statistics(df, [(cells, prefix, stats)])
+
+
+def array_with_statistics(df: DataFrame, groups: Sequence[tuple[str, int, Sequence[str]]]) -> DataFrame:
+    """Append the statistics to each array column of ``(column, size, stats)``; NULL arrays stay NULL.
+
+    The same values as from ``profile_statistics``, for cells that are kept in an array.
+    """
+    for _, _, stats in groups:
+        unknown = set(stats) - set(SUPPORTED)
+        if unknown:
+            raise ValueError(f"unsupported statistics: {sorted(unknown)}")
+    arrays = {column for column, _, _ in groups}
+    others = [c for c in df.columns if c not in arrays]
+
+    def total(column: str, term=lambda x: x) -> Column:
+        return F.aggregate(column, F.lit(0.0), lambda done, x: done + term(x))
+
+    def squares(column: str) -> Column:
+        mean = F.col(f"__mean_{column}")
+        return total(column, lambda x: (x - mean) * (x - mean))
+
+    def statistic(column: str, size: int, stat: str) -> Column:
+        if stat == "median":
+            in_order = F.array_sort(column)
+            return (in_order[(size + 1) // 2 - 1] + in_order[size // 2]) / 2.0
+        return {"mean": F.col(f"__mean_{column}"), "sum": total(column), "max": F.array_max(column),
+                "min": F.array_min(column), "var": F.col(f"__var_{column}"), "std": F.sqrt(f"__var_{column}")}[stat]
+
+    # Each step is a projection of its own, so what several statistics need is computed once.
+    out = df.select("*", *[(total(c) / float(n)).alias(f"__mean_{c}") for c, n, _ in groups])
+    out = out.select("*", *[(squares(c) / float(n)).alias(f"__var_{c}") for c, n, _ in groups])
+    return out.select(*others, *[F.concat(c, F.array(*[statistic(c, n, s) for s in stats])).alias(c) for c, n, stats in groups])

@@ -1,12 +1,10 @@
 """Gaps between consecutive events and between active days.
 
-Event gaps are found without a window over a user's whole history:
-events are first reduced to distinct ``(user, second)`` rows with a
-multiplicity, consecutive times are paired inside each stretch of 86400
-seconds, and the first time of a stretch is paired with the last time of the
-one before (a window over at most one row per stretch).  Stretches follow from
-the second itself, not from the packed day, because a start such as 23:99:00
-decodes to a second of the next day.  Repeated times become zero gaps.
+Events are first reduced to distinct ``(user, second)`` rows with a multiplicity,
+and each second is paired with the one before it.  A user has at most as many
+rows there as the logs' days have seconds, however many events fall on them.
+Repeated times become zero gaps.  Every step groups by the user first, so rows
+that are dealt out by user are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,43 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.operators.distribution import histogram_stats
-from dialtone.session import materialize
 
 
-STRETCH = 86_400
-
-
-def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec", store=materialize) -> tuple[DataFrame, DataFrame]:
+def gap_histogram(events: DataFrame, key: str = "uid", sec: str = "sec") -> tuple[DataFrame, DataFrame]:
     """Return ``(hist, counts)``: gap histogram per user and events per user."""
-    # The distinct times feed three branches (pairs within a day, day edges, event counts), so they
-    # are stored once rather than re-derived from the log by each.
-    day = "stretch"
-    stretch = F.floor(F.col(sec) / STRETCH).alias(day)
-    times = store(events.groupBy(key, stretch, sec).agg(F.count(F.lit(1)).alias("c")))
-    in_day = Window.partitionBy(key, day).orderBy(sec)
-    times = times.withColumn("prev", F.lag(sec).over(in_day))
-    edges = times.groupBy(key, day).agg(F.max(sec).alias("last"))
-    by_day = Window.partitionBy(key).orderBy(day)
-    edges = edges.select(key, day, F.lag("last").over(by_day).alias("prev_last"))
-    linked = (times.join(edges, [key, day], "left")
-                   .select(key, sec, "c", F.coalesce("prev", "prev_last").alias("prev")))
-    between = linked.where(F.col("prev").isNotNull()).select(
-        key, (F.col(sec) - F.col("prev")).alias("gap"), F.lit(1).cast("long").alias("w"))
-    repeats = linked.where(F.col("c") > 1).select(
-        key, F.lit(0).cast("long").alias("gap"), (F.col("c") - 1).cast("long").alias("w"))
-    hist = between.unionByName(repeats).groupBy(key, "gap").agg(F.sum("w").alias("w"))
-    counts = times.groupBy(key).agg(F.sum("c").alias("events"))
-    return hist, counts
+    times = events.groupBy(key, sec).agg(F.count(F.lit(1)).alias("c"))
+    gap = F.col(sec) - F.lag(sec).over(Window.partitionBy(key).orderBy(sec))
+    gaps = times.select(key, "c", gap.cast("long").alias("gap"))
+    found = F.array(F.when(F.col("gap").isNotNull(), F.struct("gap", F.lit(1).cast("long").alias("w"))),
+                    F.when(F.col("c") > 1, F.struct(F.lit(0).cast("long").alias("gap"), (F.col("c") - 1).alias("w"))))
+    hist = gaps.select(key, F.inline(F.array_compact(found))).groupBy(key, "gap").agg(F.sum("w").alias("w"))
+    return hist, events.groupBy(key).agg(F.count(F.lit(1)).alias("events"))
 
 
-def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", sec: str = "sec", store=materialize) -> DataFrame:
+def inter_event_gaps(events: DataFrame, prefix: str, key: str = "uid", sec: str = "sec") -> DataFrame:
     """``<prefix>during_{min,max,zero,mean,median,std}`` per user with events.
 
     A one-event user gets -1 in all six; ``during_zero`` is the number of
     zero gaps plus one.  Statistics are population statistics and the
-    median is exact.  ``store`` keeps the distinct times.
+    median is exact.
     """
-    hist, counts = gap_histogram(events, key, sec, store)
+    hist, counts = gap_histogram(events, key, sec)
     stats = histogram_stats(hist, [key], "gap")
     j = counts.join(stats, key, "left")
     one = F.col("events") == 1

@@ -3,10 +3,10 @@
 A profile has a fixed bucket domain (days 1..45, hours 0..23, ...).
 Events are first reduced to one row per (user, bucket) with map-side
 partial aggregation, so the per-event work is a handful of sums however
-many cells the profiles have.  Profiles over one bucket column then look
-their cells up in a map of the user's buckets; over several columns, cells are
-conditional sums over those few rows per user.  Either way it is one ``groupBy``
-for all profiles together, with no separate pivot pass.  Users present in the input get 0 in empty cells;
+many cells the profiles have.  A user's buckets then become one map, from which
+each profile takes its cells as an array.  The statistics are folded over that
+array, and single columns appear only in the last projection (``spread``): plans
+with hundreds of columns cost each task more than the rows do.  Users present in the input get 0 in empty cells;
 users absent from it get NULL after the roster join.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.rowstats import profile_statistics
+from dialtone.functions.rowstats import array_with_statistics
 
 DAYS = list(range(1, 46))
 HOURS = list(range(24))
@@ -38,11 +38,15 @@ def bucket_profile(events: DataFrame, bucket: str, value: Column | str | None, d
 
 
 class ProfileSpec:
-    """One profile: bucket column, summed value (None counts rows; a string is a SQL expression), domain, name prefix, statistics."""
+    """One profile: bucket column, summed value (None counts rows; a string is a SQL expression), domain, name prefix, statistics.
+
+    With ``null_without_values`` all columns are NULL for users whose values are all NULL.
+    """
 
     def __init__(self, bucket: str, value: Column | str | None, domain: Sequence[int], prefix: str,
-                 stats: Sequence[str] = DEFAULT_STATS):
+                 stats: Sequence[str] = DEFAULT_STATS, null_without_values: bool = False):
         self.bucket, self.value, self.domain, self.prefix, self.stats = bucket, value, list(domain), prefix, tuple(stats)
+        self.null_without_values = null_without_values
 
     def value_aggregate(self) -> Column:
         """The per-(user, bucket) aggregate feeding the cells: a row count or a sum of the value."""
@@ -52,36 +56,50 @@ class ProfileSpec:
             return F.sum(self.value)
         return F.expr(f"sum({self.value})")
 
-    def cells(self, value_col: str) -> list[Column]:
-        """One cell per bucket: the per-(user, bucket) value of that bucket, 0 when absent."""
-        return [F.expr(f"CAST(coalesce(sum(CASE WHEN `{self.bucket}` = {b} THEN `{value_col}` END), 0) AS DOUBLE)"
-                       f" AS `{self.prefix}_{b}`") for b in self.domain]
-
-    def looked_up(self, position: int) -> list[Column]:
-        """The same cells from a map ``_at`` of the user's buckets, whose entries hold the values of all profiles."""
-        return [F.expr(f"CAST(coalesce(`_at`[{b}].`_v{position}`, 0) AS DOUBLE) AS `{self.prefix}_{b}`") for b in self.domain]
-
-    def cell_names(self) -> list[str]:
-        return [f"{self.prefix}_{b}" for b in self.domain]
-
     def columns(self) -> list[str]:
         return profile_columns(self.prefix, self.domain, self.stats)
 
 
-def multi_profile(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "uid") -> DataFrame:
-    """Several profiles over the same rows from a single aggregation pass."""
+def profile_arrays(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "uid") -> DataFrame:
+    """``key`` and one array per profile, named by its prefix, with the values of ``ProfileSpec.columns``."""
     buckets = sorted({s.bucket for s in specs})
-    per_bucket = events.groupBy(key, *buckets).agg(
-        *[s.value_aggregate().alias(f"_v{i}") for i, s in enumerate(specs)])
+    values = [f"_v{i}" for i in range(len(specs))]
+    rows = events.groupBy(key, *buckets).agg(*[s.value_aggregate().alias(v) for s, v in zip(specs, values, strict=True)])
+    # One map holds the buckets of all columns: bucket b of column number k is found at b * len(buckets) + k.
+    places = [F.col(bucket).cast("long") * len(buckets) + k for k, bucket in enumerate(buckets)]
     if len(buckets) == 1:
-        (bucket,) = buckets
-        entry = F.struct(F.col(bucket).cast("long"), F.struct(*[f"_v{i}" for i in range(len(specs))]))
-        found = per_bucket.groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col(bucket).isNotNull(), entry))).alias("_at"))
-        out = found.select(key, *[c for i, s in enumerate(specs) for c in s.looked_up(i)])
+        rows = rows.select(key, places[0].alias("_place"), *values)
     else:
-        out = per_bucket.groupBy(key).agg(*[c for i, s in enumerate(specs) for c in s.cells(f"_v{i}")])
-    out = profile_statistics(out, [(s.cell_names(), s.prefix, s.stats) for s in specs])
-    return out.select(key, *[c for s in specs for c in s.columns()])
+        rows = rows.select(key, F.explode(F.array(*places)).alias("_place"), *values)
+        rows = rows.groupBy(key, "_place").agg(*[F.sum(v).alias(v) for v in values])
+    entry = F.when(F.col("_place").isNotNull(), F.struct("_place", F.struct(*values)))
+    seen = [F.max(F.col(v).isNotNull()).alias(f"_seen{v}") for s, v in zip(specs, values, strict=True) if s.null_without_values]
+    found = rows.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("_at"), *seen)
+
+    # Profiles over the same buckets share one look into the map.
+    domains = sorted({(buckets.index(s.bucket), tuple(s.domain)) for s in specs})
+    looked_up = [F.transform(F.array(*[F.lit(b * len(buckets) + k).cast("long") for b in domain]), lambda place: F.col("_at")[place])
+                 .alias(f"_in{i}") for i, (k, domain) in enumerate(domains)]
+
+    def cells(spec: ProfileSpec, value: str) -> Column:
+        entries = f"_in{domains.index((buckets.index(spec.bucket), tuple(spec.domain)))}"
+        out = F.transform(entries, lambda entry: F.coalesce(entry[value].cast("double"), F.lit(0.0)))
+        return F.when(F.col(f"_seen{value}"), out) if spec.null_without_values else out
+
+    out = found.select("*", *looked_up).select(key, *[cells(s, v).alias(s.prefix) for s, v in zip(specs, values, strict=True)])
+    return array_with_statistics(out, [(s.prefix, len(s.domain), s.stats) for s in specs])
+
+
+def spread(df: DataFrame, specs: Sequence[ProfileSpec]) -> DataFrame:
+    """``df`` with the arrays of ``profile_arrays`` replaced by one column per value."""
+    by_name = {s.prefix: s.columns() for s in specs}
+    return df.select(*[c for name in df.columns for c in (
+        [F.col(name)[i].alias(column) for i, column in enumerate(by_name[name])] if name in by_name else [F.col(name)])])
+
+
+def multi_profile(events: DataFrame, specs: Sequence[ProfileSpec], key: str = "uid") -> DataFrame:
+    """Several profiles over the same rows from a single aggregation pass."""
+    return spread(profile_arrays(events, specs, key), specs)
 
 
 def profile_columns(prefix: str, domain: Sequence[int], stats: Sequence[str] = DEFAULT_STATS) -> list[str]:

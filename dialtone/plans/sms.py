@@ -18,7 +18,7 @@ from dialtone.functions.ratios import null_safe_total, ratio_a, ratio_b
 from dialtone.operators.events import sms_events
 from dialtone.operators.gaps import inter_event_gaps
 from dialtone.operators.popularity import lookup_join
-from dialtone.operators.profiles import DAYS, HOURS, ProfileSpec, multi_profile
+from dialtone.operators.profiles import DAYS, HOURS, ProfileSpec, multi_profile, profile_arrays, spread
 from dialtone.operators.roster import attach_features
 from dialtone.session import materialize
 
@@ -29,6 +29,7 @@ HOURLY = ProfileSpec("hour", None, HOURS, P + "2_num_at_hour")
 DAILY = ProfileSpec("day", None, DAYS, P + "2_num_at_day")
 DAILY_CONTACTS = ProfileSpec("day", "v", DAYS, P + "2_different_people_num_at_day")
 HOURLY_CONTACTS = ProfileSpec("hour", "v", HOURS, P + "2_different_people_num_at_hour")
+TIME_PROFILES = [HOURLY, DAILY, DAILY_CONTACTS]
 SENT_DAILY = ProfileSpec("day", None, DAYS, P + "0_num_at_day")
 RECEIVED_DAILY = ProfileSpec("day", None, DAYS, P + "1_num_at_day")
 
@@ -198,11 +199,14 @@ def peak_counts(a: SmsAggregates) -> DataFrame:
     )
 
 
-def time_profiles(a: SmsAggregates) -> DataFrame:
-    counts = multi_profile(a.ev, [HOURLY, DAILY])
+def time_profile_arrays(a: SmsAggregates) -> DataFrame:
+    counts = profile_arrays(a.ev, [HOURLY, DAILY])
     per_day = a.ev.groupBy("uid", "day").agg(F.count_distinct("opp").alias("v"))
-    contacts = multi_profile(per_day, [DAILY_CONTACTS])
-    return counts.join(contacts, "uid")
+    return counts.join(profile_arrays(per_day, [DAILY_CONTACTS]), "uid")
+
+
+def time_profiles(a: SmsAggregates) -> DataFrame:
+    return spread(time_profile_arrays(a), TIME_PROFILES)
 
 
 def hourly_contacts_profile(a: SmsAggregates) -> DataFrame:
@@ -218,7 +222,7 @@ def direction_profiles(a: SmsAggregates) -> DataFrame:
 
 
 def gap_stats(a: SmsAggregates) -> DataFrame:
-    return inter_event_gaps(a.ev, P, store=a.store)
+    return inter_event_gaps(a.ev, P)
 
 
 COUNT_RATIOS = [P + "out_in_num_ratio", P + "out_ratio", P + "in_ratio", P + "in_day_num_ratio"]
@@ -237,9 +241,9 @@ def finish(wide: DataFrame, ratio_b_cols: list[str], zero_cols: list[str] = ())
 def sms_features(sms: DataFrame, roster: DataFrame, store=materialize) -> DataFrame:
     """The 169 SMS features per roster user (NULLs kept, ratios smoothed)."""
     a = SmsAggregates(sms_events(sms), store)
-    blocks = [counts_and_ratios(a), contact_features(a), peak_counts(a), time_profiles(a), gap_stats(a)]
+    blocks = [counts_and_ratios(a), contact_features(a), peak_counts(a), time_profile_arrays(a), gap_stats(a)]
     wide = attach_features(roster.select("uid"), blocks)
-    return finish(wide, COUNT_RATIOS + CONTACT_RATIOS, [P + "num"])
+    return finish(spread(wide, TIME_PROFILES), COUNT_RATIOS + CONTACT_RATIOS, [P + "num"])
 
 
 def sms_block(sms: DataFrame, roster: DataFrame, which: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.ratios import ratio_b
 from dialtone.operators.popularity import lookup_join
-from dialtone.operators.profiles import DAYS, ProfileSpec, multi_profile
+from dialtone.operators.profiles import DAYS, ProfileSpec, profile_arrays, spread
 from dialtone.operators.roster import attach_features
 from dialtone.session import materialize
 
@@ -123,45 +123,29 @@ def name_hot_values(named: DataFrame) -> DataFrame:
         F.sum(F.col("rows") * F.coalesce(F.col("web_cnt"), F.lit(0)) / t_web).alias("web_hot"))
 
 
-def _daily_specs():
-    specs = []
-    for scope in (WEB, APP):
-        specs.append((scope, ProfileSpec("date", "n", DAYS, f"{P}{scope}_num_at_day")))
-        specs.append((scope, ProfileSpec("date", "d", DAYS, f"{P}{scope}_time_at_day")))
-        specs.append((scope, ProfileSpec("date", "f", DAYS, f"{P}{scope}_flow_at_day")))
-    specs.append((None, ProfileSpec("date", "u", DAYS, f"{P}2_up_flow_at_day")))
-    return specs
+def _of_scope(scope: int, family: str, total: str) -> ProfileSpec:
+    """A total by date over the rows of one type; NULL for users without such rows."""
+    return ProfileSpec("date", f"CASE WHEN wa_type = {scope} THEN {total} END", DAYS, f"{P}{scope}_{family}_at_day",
+                       null_without_values=True)
 
 
-def daily_profile_names() -> list[str]:
-    names = []
-    for fam in ("num", "time", "flow"):
-        for scope in (WEB, APP):
-            names += ProfileSpec("date", None, DAYS, f"{P}{scope}_{fam}_at_day").columns()
-    names += ProfileSpec("date", None, DAYS, f"{P}2_up_flow_at_day").columns()
-    return names
+DAILY_PROFILES = [*[_of_scope(scope, family, total) for family, total in (("num", "n"), ("time", "d"), ("flow", "f"))
+                    for scope in (WEB, APP)], ProfileSpec("date", "u", DAYS, P + "2_up_flow_at_day")]
 
 
 def daily_profiles(a: WebAggregates) -> DataFrame:
-    """Per-day rows, time and download by type, and upload over all rows.
+    """Arrays of the per-day rows, time and download by type, and upload over all rows.
 
     Only rows with a date count; a user with no dated row in a scope is
     NULL in that scope's profiles.
     """
-    dated = a.by_day.where(F.col("date").isNotNull())
-    blocks = []
-    for scope in (WEB, APP, None):
-        specs = [s for sc, s in _daily_specs() if sc == scope]
-        rows = dated if scope is None else dated.where(F.col("wa_type") == scope)
-        blocks.append(multi_profile(rows, specs))
-    out = blocks[0].join(blocks[1], "uid", "full").join(blocks[2], "uid", "full")
-    return out.select("uid", *daily_profile_names())
+    return profile_arrays(a.by_day.where(F.col("date").isNotNull()), DAILY_PROFILES)
 
 
 def web_features(web: DataFrame, roster: DataFrame, store=None) -> DataFrame:
     """The 371 web features per roster user (NULLs kept, ratios smoothed)."""
     a = WebAggregates(web, store)
-    wide = attach_features(roster.select("uid"), [usage_features(a), daily_profiles(a)])
+    wide = spread(attach_features(roster.select("uid"), [usage_features(a), daily_profiles(a)]), DAILY_PROFILES)
     ratios = [P + "web_num_ratio", P + "app_mean_time", P + "web_mean_time"]
     return wide.select(*[F.coalesce(F.col(c), F.lit(1.0)).alias(c) if c in ratios else F.col(c)
                          for c in wide.columns])
@@ -175,7 +159,7 @@ def usage_block(web: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def profiles_block(web: DataFrame, roster: DataFrame) -> DataFrame:
-    return attach_features(roster.select("uid"), [daily_profiles(WebAggregates(web))])
+    return spread(attach_features(roster.select("uid"), [daily_profiles(WebAggregates(web))]), DAILY_PROFILES)
 
 
 def name_popularity(web: DataFrame) -> DataFrame:

@@ -77,6 +77,25 @@ def test_rows_in_buckets_are_grouped_and_joined_without_a_shuffle(spark):
     assert sorted(map(tuple, joined.collect())) == [(str(i), 497 + i if i < 3 else 490 + i, 72 if i < 3 else 71) for i in range(7)]
 
 
+def test_gaps_of_rows_in_buckets_need_no_shuffle(spark):
+    from dialtone.operators.gaps import inter_event_gaps
+    from dialtone.session import materialize_by
+
+    stored = materialize_by(spark.range(60).selectExpr("cast(id % 3 as string) uid", "id * id sec"), "uid")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "Exchange" not in _plan(inter_event_gaps(stored, "x_"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_web_profiles_read_the_totals_by_date_once(spark, small_dir):
+    log = TableSource(spark, small_dir).web()
+    plan = _plan(web.daily_profiles(web.WebAggregates(log, store=lambda df: df)))
+    assert sum("FileScan" in line for line in plan.splitlines()) == 1
+    assert "Join" not in plan
+
+
 def test_few_rows_fill_few_buckets(spark):
     from dialtone.session import buckets_for
 
