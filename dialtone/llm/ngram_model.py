@@ -146,12 +146,12 @@ class KneserNey:
         return -float(self.log_chances(grams(text)).mean(dtype=np.float64)) if text else 0.0
 
 
-def language_models(docs: DataFrame) -> dict[str | None, KneserNey]:
-    """A model per value of ``lang``, null included, from the counts of all distinct texts.
+def language_models(texts: DataFrame) -> dict[str | None, KneserNey]:
+    """A model of spelling per value of ``lang``, null included, from the counts of all ``texts``.
 
-    Copies count once, so a text is not taken for degenerate because many documents hold it.
+    Give each text once, so that it is not taken for degenerate because many documents hold it.
     """
-    counts = gram_counts(docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).distinct()).toArrow()
+    counts = gram_counts(texts).toArrow()
     lang = np.array(counts.column("lang").to_pylist(), object)
     keys, sums = (counts.column(c).to_numpy() for c in ("gram", "count"))
     models = {}

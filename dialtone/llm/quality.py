@@ -7,6 +7,11 @@ documents' log perplexities by a multiple of their distance; texts below it
 are degenerate, texts above it are not prose.  Each distinct perplexity counts
 once, so that large groups of copies don't narrow a band.
 
+The n-gram model sees spelling but not the order of words, which ``word_order``
+compares with all other texts.  A text fails if its order is worse than chance
+and below the band of its language, so languages without a fixed order lose
+nothing.
+
 Defined results: null and empty texts have no words and fail; null is a
 language of its own; repeated rows get equal results; an empty table gives an
 empty result.
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from dialtone.llm.ngram_model import KneserNey, language_models
 from dialtone.llm.storage import stored
 from dialtone.llm.texts import slices
+from dialtone.llm.word_order import word_order
 
 FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -33,6 +39,8 @@ WINDOW = 3
 REACH = 3.0
 SHORT = 15.0
 LEAST_DISTANCE = 0.02
+#: As SHORT, for the mean over a text's pairs of words.
+FEW_PAIRS = 30.0
 SEPARATORS = " \t\n\v\f\r"
 MARKS = "#*$%&|<>"
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -89,25 +97,53 @@ def measured(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
              "n_dup_lines long, n_repeat_words long, log_perplexity double")
 
 
-def perplexity_quartiles(scores: DataFrame) -> DataFrame:
-    """``band_lang, low, high``: quartiles of the distinct log perplexities of each language."""
-    distinct = scores.select("lang", "log_perplexity").distinct()
-    quartiles = distinct.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
-    return quartiles.select(F.col("lang").alias("band_lang"), F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
+def different_texts(docs: DataFrame) -> DataFrame:
+    """``lang, text_hash, text``: each text of a language once, without null and empty ones.
+
+    Only texts that have copies are shuffled; the others are found by their hashes.
+    """
+    texts = docs.select(*row_key()[1:], F.col("text").cast("string")).where(F.length("text") > 0)
+    copied = stored(texts.groupBy("lang", "text_hash").count().where("count > 1").select(
+        F.col("lang").alias("copied_lang"), F.col("text_hash").alias("copied_hash")), "copied-texts")
+    same = [F.col("lang").eqNullSafe(F.col("copied_lang")), F.col("text_hash") == F.col("copied_hash")]
+    once = texts.join(copied, same, "left_semi").dropDuplicates(["lang", "text_hash"])
+    return texts.join(copied, same, "left_anti").unionByName(stored(once, "texts-with-copies"))
+
+
+def quartiles(scores: DataFrame) -> DataFrame:
+    """``band_lang`` with quartiles of each language: of its distinct log perplexities, and of its texts' word order."""
+    def band(name: str, low: str, high: str) -> DataFrame:
+        found = scores.select("lang", name).distinct().groupBy("lang").agg(
+            F.percentile_approx(name, [0.25, 0.75], 10_000).alias("q"))
+        return found.select(F.col("lang").alias(f"{low}_lang"), F.col("q")[0].alias(low), F.col("q")[1].alias(high))
+
+    return band("log_perplexity", "low", "high").join(
+        band("word_order", "low_order", "high_order"), F.col("low_lang").eqNullSafe(F.col("low_order_lang"))).select(
+        F.col("low_lang").alias("band_lang"), "low", "high", "low_order", "high_order")
 
 
 def judge_quality(docs: DataFrame, reach: float = REACH) -> DataFrame:
-    """The counts of every document with ``perplexity``, ``base_failed`` and ``kept``."""
-    scores = measured(docs, language_models(docs)).withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (
+    """The counts of every document with ``perplexity``, ``word_order``, ``base_failed`` and ``kept``."""
+    texts = different_texts(docs)
+    scores = measured(docs, language_models(texts)).withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (
         F.col("n_repeat_words") > F.col("n_words") * MOST_REPEATED))
+    order = word_order(texts).withColumnRenamed("text_hash", "order_hash")
+    scores = scores.join(order, (F.xxhash64("lang") == F.col("lang_hash")) & (F.col("text_hash") == F.col("order_hash")),
+                         "left").drop("lang_hash", "order_hash").fillna(0, ["n_pairs", "word_order"])
     scores = stored(scores, "quality-scores")
-    bands = stored(perplexity_quartiles(scores.where(~F.col("base_failed"))), "perplexity-quartiles")
-    margin = F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_DISTANCE)) * (
-        F.lit(reach) + F.lit(SHORT) / F.sqrt(F.greatest("word_chars", F.lit(1))))
-    within = F.col("log_perplexity").between(F.col("low") - margin, F.col("high") + margin)
+    bands = stored(quartiles(scores.where(~F.col("base_failed"))), "quality-bands")
+
+    def margin(low: str, high: str, short: float, length: str) -> Column:
+        return F.greatest(F.col(high) - F.col(low), F.lit(LEAST_DISTANCE)) * (
+            F.lit(reach) + F.lit(short) / F.sqrt(F.greatest(length, F.lit(1))))
+
+    spelling = margin("low", "high", SHORT, "word_chars")
+    within = F.col("log_perplexity").between(F.col("low") - spelling, F.col("high") + spelling) & (
+        F.col("word_order") >= F.least(F.col("low_order") - margin("low_order", "high_order", FEW_PAIRS, "n_pairs"),
+                                       F.lit(0)))
     return (scores.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
                   .select("doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          F.exp("log_perplexity").alias("perplexity"), "base_failed",
+                          F.exp("log_perplexity").alias("perplexity"), "word_order", "base_failed",
                           (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"), "text_hash"))
 
 

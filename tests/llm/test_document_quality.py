@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dialtone.llm import ngram_model, quality
+from dialtone.llm import ngram_model, quality, word_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,6 +89,49 @@ def test_a_good_text_with_many_copies_stays(make_docs):
     assert len(kept) >= 295
 
 
+def ordered_prose(rng, words, vocabulary):
+    """Made-up prose in which a few words can follow each word."""
+    at, out = rng.randrange(len(vocabulary)), []
+    for _ in range(words):
+        out.append(vocabulary[at])
+        at = (at * 7 + rng.choice((1, 2, 3, 5, 11))) % len(vocabulary)
+    return out
+
+
+def test_prose_with_shuffled_words_goes(make_docs):
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randrange(3, 9))) for _ in range(300)]
+    texts = [ordered_prose(rng, rng.randrange(80, 300), vocabulary) for _ in range(220)]
+    shuffled = {i: rng.sample(words, len(words)) for i, words in enumerate(texts[:20])}
+    docs = make_docs(*[(i, " ".join(shuffled.get(i, words))) for i, words in enumerate(texts)])
+    kept = {r["doc_id"] for r in quality.judge_quality(docs).collect() if r["kept"]}
+    assert len(kept & shuffled.keys()) <= 1
+    assert len(kept) >= 196
+
+
+def plain_order(texts):
+    """The mean log chance of the order of each text's pairs, by counting all other texts."""
+    pairs = [{p for p in zip(words, words[1:], strict=False) if p[0] != p[1]} for words in map(WORD.findall, texts)]
+    pairs = [{(a, b) for a, b in own if (b, a) not in own} for own in pairs]
+    held = Counter(p for own in pairs for p in own)
+    return [(len(own), sum(np.log(2 * (held[a, b] - 0.5) / (held[a, b] + held[b, a])) for a, b in own) / max(len(own), 1))
+            for own in pairs]
+
+
+@pytest.mark.parametrize("block", [200, 1 << 20])
+def test_word_order_equals_a_plain_count(make_docs, monkeypatch, block):
+    monkeypatch.setattr(word_order, "BYTES_IN_A_BLOCK", block)
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices(["a", "b", "ça", "中文", "x" * 5000, "e"], k=rng.randrange(1, 12))) for _ in range(40)]
+    texts = list(dict.fromkeys([*texts, " a  b\n", "b\ta", "one", " \n ", "a b"]))
+    docs = make_docs(*enumerate(texts), *[(100 + i, t) for i, t in enumerate(texts[:5])], (200, None), (201, ""))
+    found = {r["doc_id"]: r["word_order"] for r in quality.judge_quality(docs).collect()}
+    for i, (_, expected) in enumerate(plain_order(texts)):
+        assert found[i] == pytest.approx(expected, abs=1e-3)
+    assert [found[100 + i] for i in range(5)] == [found[i] for i in range(5)]
+    assert found[200] == found[201] == 0
+
+
 def test_rows_without_language_or_id(make_docs):
     rng = random.Random(9)
     good = [(i, prose(rng, 100), None) for i in range(30)]
