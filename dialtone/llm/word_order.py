@@ -25,7 +25,7 @@ from dialtone.llm.texts import slices
 #: Texts are read in blocks of about this size; a part gets the pairs of about BYTES_IN_A_PART.
 BYTES_IN_A_BLOCK = 1 << 20
 TEXTS_IN_A_BLOCK = 1 << 14
-BYTES_IN_A_PART = 48 << 20
+BYTES_IN_A_PART = 64 << 20
 FEWEST_PARTS, MOST_PARTS = 32, 1 << 16
 #: Added to the count of each order, as is usual for the chance of one of two outcomes.
 PRIOR = 0.5
@@ -116,27 +116,32 @@ def dealt_pairs(texts: DataFrame, parts: int) -> DataFrame:
     return texts.mapInArrow(run, "block long, part int, sizes binary, pairs binary, texts binary")
 
 
-def order_chances(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs, and how much likelier than a coin other texts make their order (log, in steps)."""
-    pairs = np.sort(pairs)
-    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, np.int64)
-    same = np.diff(np.append(starts, len(pairs))).astype(np.float32)
-    pairs, turned = pairs[starts], np.zeros(len(starts), np.float32)
-    twins = np.flatnonzero((pairs[1:] ^ pairs[:-1]) == 1)
+def order_chances(pairs: np.ndarray) -> np.ndarray:
+    """For each pair, how much likelier than a coin the other texts make its order (log, in steps)."""
+    known = np.sort(pairs)
+    starts = np.flatnonzero(np.append(True, known[1:] != known[:-1])) if len(known) else np.zeros(0, np.int64)
+    same = np.diff(np.append(starts, len(known))).astype(np.float32)
+    known, turned = known[starts], np.zeros(len(starts), np.float32)
+    twins = np.flatnonzero((known[1:] ^ known[:-1]) == 1)
     turned[twins], turned[twins + 1] = same[twins + 1], same[twins]
     same -= 1  # the text itself
-    return pairs, np.rint(STEPS * np.log((same + PRIOR) / (same + turned + 2 * PRIOR) * 2)).astype(np.int32)
+    chances = np.rint(STEPS * np.log((same + PRIOR) / (same + turned + 2 * PRIOR) * 2)).astype(np.int16)
+    return chances[np.searchsorted(known, pairs)]
 
 
 def _look_up(part: pa.Table) -> pa.Table:
     """The sum of the log chances of each text's pairs in this part, for all texts of each block."""
     found = [np.frombuffer(p.as_buffer(), np.uint32) for p in part.column("pairs")]
-    pairs, chances = order_chances(np.concatenate(found))
-    sums = []
-    for own, sizes in zip(found, part.column("sizes"), strict=True):
+    pairs = np.concatenate(found)
+    chances, group = np.zeros(len(pairs), np.int16), (pairs >> np.uint32(28)).astype(np.uint8)
+    for number in range(16):  # a sixteenth at a time takes less memory
+        some = np.flatnonzero(group == number)
+        chances[some] = order_chances(pairs[some])
+    sums, ends = [], np.cumsum([len(own) for own in found])
+    for own, sizes in zip(np.split(chances, ends[:-1]), part.column("sizes"), strict=True):
         sizes = np.frombuffer(sizes.as_buffer(), np.uint32)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        sums.append(np.bincount(text, chances[np.searchsorted(pairs, own)], len(sizes)).astype(np.int32).tobytes())
+        sums.append(np.bincount(text, own, len(sizes)).astype(np.int32).tobytes())
     return pa.table({"block": part.column("block"), "sums": pa.array(sums, pa.binary()), "texts": part.column("texts")})
 
 
